@@ -1,0 +1,582 @@
+"""What the jobs return, stated a second time in SQL (DuckDB dialect).
+
+Each constant is a complete query over views named after the source tables
+(``ledger_lines``, ``gl_accounts``, ...), with the jobs' default parameters.
+The tests run them in DuckDB on the same Parquet files and compare the
+results with the Spark jobs.  They are written in a deliberately different
+shape from the DataFrame plans (correlated subqueries instead of semi-joins,
+EXTRACT instead of date ranges, self-joins instead of windows) so that a shared
+mistake is unlikely.
+"""
+
+from __future__ import annotations
+
+_PROTECTED = (
+    "'Headcount', 'T&E', 'SW Licenses', 'Personnel - Base', 'Personnel - Other', 'Omit', "
+    "'Revenue/Commercial Receipts', 'COGS', 'Depreciation', 'Vehicle Leases', 'Allocations'"
+)
+
+
+def _bucket(account_is_cip: str, division: str, mgmt: str, fs: str) -> str:
+    return f"""CASE
+        WHEN {account_is_cip} AND {division} IN ('Workplace', 'Corporate IT') THEN 'Office & Terminals'
+        WHEN {account_is_cip} AND {division} NOT IN ('Workplace', 'Corporate IT') THEN 'Other Capex'
+        WHEN {division} = 'Workplace' AND {mgmt} NOT IN ({_PROTECTED}) AND {fs} <> 'Capex'
+            THEN 'Workplace'
+        WHEN {division} IN ('Operations', 'Vehicle Operations') AND {mgmt} NOT IN ({_PROTECTED})
+            AND {fs} <> 'Capex' THEN 'Operations'
+        ELSE {mgmt} END"""
+
+
+def _sub_category(bucket: str, group: str, location: str, account_sub: str) -> str:
+    return f"""CASE
+        WHEN {bucket} IN ('HW Programs', 'HW Builds - CAPEX', 'Other Capex') AND length({group}) >= 1
+            THEN {group}
+        WHEN {bucket} IN ('HW Programs', 'HW Builds - CAPEX', 'Other Capex') THEN 'Other Projects'
+        WHEN {bucket} IN ('Office & Terminals', 'Placeholder') THEN {location}
+        ELSE {account_sub} END"""
+
+
+CURRENT_LINES = """
+current_lines AS (
+    SELECT DISTINCT l.* FROM ledger_lines l
+    WHERE l.last_modified = (SELECT max(m.last_modified) FROM ledger_lines m
+                             WHERE m.line_id = l.line_id)
+)"""
+
+_LEDGER_COLUMNS = """tran_date, posting_period, accounting_period_end_date, subsidiary_id, subsidiary,
+    department_id, department_child_1, department_child_2, department_child_3, department_child_4,
+    division, location_id, standard_location, nation_state, class_id, class_name, account_id, child,
+    parent_id, parent, expense_type, account_type, fs, fsli, bucket1, bucket2, sub_category,
+    ops_category, ops_sub_category, workplace_category, po_number, po_line_number, vendor,
+    document_number, commodity, project_code, project_group, project_category, memo, item,
+    currency, amount, debit_amount, debit_fx_amount, credit_amount, credit_fx_amount, scenario,
+    team, contact, contact_email, project"""
+
+
+def _actuals_ctes(period_test: str) -> str:
+    return CURRENT_LINES + f""",
+actuals_raw AS (
+    SELECT f.tran_date, f.posting_period, f.accounting_period_end_date,
+        f.subsidiary_no_hierarchy_id AS subsidiary_id, f.subsidiary_no_hierarchy AS subsidiary,
+        f.department_no_hierarchy_id AS department_id, c.department_child_1, c.department_child_2,
+        c.department_child_3, c.department_child_4, c.division,
+        f.location_no_hierarchy_id AS location_id, l.simplified_location AS standard_location,
+        l.state AS nation_state, f.class_no_hierarchy_id AS class_id,
+        f.class_no_hierarchy AS class_name, CAST(f.account_number AS VARCHAR) AS account_id,
+        g.child_gl_account AS child, CAST(g.parent_id AS VARCHAR) AS parent_id,
+        g.parent_gl_account AS parent, f.type AS expense_type, f.account_type, g.fs, c.fsli,
+        {_bucket("f.account_number = 1695", "c.division", "g.mgmt_bucket", "g.fs")} AS bucket1,
+        CAST(NULL AS VARCHAR) AS bucket2, g.sub_category AS account_sub_category,
+        g.ops_category, g.ops_sub_category, g.workplace_category, f.po_number,
+        CAST(f.po_line_num AS VARCHAR) AS po_line_number,
+        COALESCE(NULLIF(f.entity, ''), f.entity_name, f.type || ' - ' || f.tranid) AS vendor,
+        f.tranid AS document_number, f.commodity, trim(f.project_code) AS project_code,
+        p.project_group, p.project_category, f.memo, f.item, f.currency,
+        CAST(CASE WHEN f.account_number IN (4001, 4002, 4003, 4004, 4005, 4006, 7040)
+                  THEN -f.amount ELSE f.amount END AS DOUBLE) AS amount,
+        CAST(f.debit_amount AS DOUBLE) AS debit_amount,
+        CAST(f.debit_fx_amount AS DOUBLE) AS debit_fx_amount,
+        CAST(f.credit_amount AS DOUBLE) AS credit_amount,
+        CAST(f.credit_fx_amount AS DOUBLE) AS credit_fx_amount,
+        'Actuals' AS scenario, CAST(NULL AS VARCHAR) AS team,
+        po.created_by_fullname AS contact, po.created_by_email AS contact_email,
+        CAST(NULL AS VARCHAR) AS project
+    FROM current_lines f
+    LEFT JOIN gl_accounts g ON f.account_number = g.account_id
+    LEFT JOIN cost_centers c ON f.department_no_hierarchy_id = c.department_id
+    LEFT JOIN locations l ON f.location_no_hierarchy_id = l.location_id
+    LEFT JOIN po_headers po ON f.po_number = po.po_id
+    LEFT JOIN projects p ON trim(f.project_code) = p.ledger_description
+    WHERE {period_test}
+),
+actuals AS (
+    SELECT * EXCLUDE (account_sub_category) REPLACE (
+        {_sub_category("bucket1", "project_group", "standard_location", "account_sub_category")}
+        AS sub_category)
+    FROM (SELECT *, account_sub_category AS sub_category FROM actuals_raw)
+)"""
+
+
+ACTUALS_CTES = _actuals_ctes("f.accounting_period_end_date < DATE '2024-08-01'")
+
+RESTATED_CTES = f"""
+restated_raw AS (
+    SELECT CAST(NULL AS DATE) AS tran_date, h.date AS posting_period,
+        h.period AS accounting_period_end_date, 1 AS subsidiary_id, h.subsidiary_name AS subsidiary,
+        c.department_id, h.department_name AS department_child_1, c.department_child_2,
+        c.department_child_3, c.department_child_4, c.division, l.location_id,
+        l.simplified_location AS standard_location, h.state AS nation_state, 1 AS class_id,
+        h.class_name, left(h.child, 4) AS account_id, g.child_gl_account AS child,
+        left(h.parent, 4) AS parent_id, h.parent, h.type AS expense_type,
+        CAST(NULL AS VARCHAR) AS account_type, h.fs, h.fsli,
+        {_bucket("left(h.child, 4) = '1695'", "c.division", "g.mgmt_bucket", "g.fs")} AS bucket1,
+        h.bucket2, g.sub_category AS account_sub_category, g.ops_category, g.ops_sub_category,
+        g.workplace_category, h.po_number, h.po_line_number, h.vendor, h.document_number,
+        h.commodity, h.project_code, p.project_group, p.project_category, h.memo,
+        CAST(NULL AS VARCHAR) AS item, 'USD' AS currency, CAST(h.amount_net_ AS DOUBLE) AS amount,
+        CAST(h.debit AS DOUBLE) AS debit_amount, 0.0 AS debit_fx_amount,
+        CAST(h.credit AS DOUBLE) AS credit_amount, 0.0 AS credit_fx_amount,
+        CASE WHEN h.scenario = 'Budget 24v1_rev2' THEN 'Budget 24v1' ELSE h.scenario END
+            AS scenario,
+        h.team, h.contact, 'format' AS contact_email, h.project
+    FROM scenario_import h
+    LEFT JOIN gl_accounts g ON TRY_CAST(left(h.child, 4) AS INTEGER) = g.account_id
+    LEFT JOIN cost_centers c ON h.department_name = c.department_child_1
+    LEFT JOIN locations l ON h.location1 = l.original_location
+    LEFT JOIN projects p ON h.project_code = p.project_code_child
+),
+restated AS (
+    SELECT * EXCLUDE (account_sub_category) REPLACE (
+        {_sub_category("bucket1", "project_group", "standard_location", "account_sub_category")}
+        AS sub_category)
+    FROM (SELECT *, account_sub_category AS sub_category FROM restated_raw)
+)"""
+
+ACTUALIZED_CTES = """
+actualized AS (
+    SELECT * REPLACE (CASE WHEN scenario = 'Live' THEN '2024 1+11' ELSE scenario END AS scenario)
+    FROM (
+        SELECT """ + _LEDGER_COLUMNS + """ FROM restated
+        UNION ALL
+        SELECT * REPLACE ('Live' AS scenario) FROM (SELECT """ + _LEDGER_COLUMNS + """
+            FROM actuals
+            WHERE EXTRACT(YEAR FROM accounting_period_end_date) = 2024
+              AND EXTRACT(MONTH FROM accounting_period_end_date) <= 1)
+    )
+)"""
+
+_SHARED = """tran_date, posting_period, accounting_period_end_date, subsidiary_id, subsidiary,
+    department_id, department_child_1, department_child_2, department_child_3, department_child_4,
+    division, location_id, standard_location, nation_state, account_id, child, parent_id, parent,
+    fs, fsli, bucket1, sub_category, ops_category, ops_sub_category, workplace_category,
+    po_number, po_line_number, vendor, document_number, commodity, project_code, project_group,
+    project_category, memo, item, currency"""
+
+_TAIL = "scenario, team, contact, contact_email, project"
+
+_CATEGORY = """CASE
+        WHEN bucket1 IN ('Office & Terminals', 'HW Builds - CAPEX', 'Other Capex')
+             AND child = '1670 - placeholder' THEN 'Non-Cash Financials'
+        WHEN bucket1 = 'Revenue/Commercial Receipts' THEN 'Revenue'
+        WHEN bucket1 IN ('Personnel - Base', 'Personnel - Other') THEN 'Personnel'
+        WHEN bucket1 IN ('Office & Terminals', 'HW Builds - CAPEX', 'Other Capex') THEN 'Capex'
+        WHEN bucket1 = 'Depreciation' THEN 'Depreciation'
+        WHEN bucket1 = 'Headcount' THEN 'Headcount'
+        WHEN bucket1 IN ('Vehicle Leases', 'Omit') THEN 'Omitted accounts'
+        WHEN bucket1 = 'Allocations' THEN 'Allocations'
+        ELSE 'Other Opex' END"""
+
+
+def _unified_ctes(master: str) -> str:
+    return f"""
+stacked AS (
+    SELECT *, CASE WHEN category = 'Revenue' THEN '1. Revenue'
+                   WHEN category IN ('Personnel', 'Other Opex') THEN '2. OPEX'
+                   WHEN category = 'Capex' THEN '3. CAPEX'
+                   WHEN category = 'Allocations' THEN '4. Allocations'
+                   ELSE 'Other' END AS p_l_location
+    FROM (
+        SELECT {_SHARED}, amount / 1000 AS amount, {_TAIL}, {_CATEGORY} AS category
+        FROM actuals WHERE bucket1 <> 'Omit'
+        UNION ALL
+        SELECT {_SHARED}, amount / 1000 AS amount, {_TAIL}, {_CATEGORY} AS category
+        FROM {master} WHERE bucket1 <> 'Omit'
+    )
+    UNION ALL
+    SELECT {_SHARED}, CAST(amount AS DOUBLE) AS amount, {_TAIL},
+        'Loads And Miles' AS category, 'Loads And Miles' AS p_l_location
+    FROM ops_archive
+),
+unified AS (
+    SELECT * EXCLUDE (d) REPLACE (
+        CASE WHEN d THEN 'Disposals (Non-Cash)' ELSE bucket1 END AS bucket1,
+        CASE WHEN d THEN 'Disposal' ELSE sub_category END AS sub_category,
+        CASE WHEN d THEN 'Disposals (Non-Cash)' ELSE ops_category END AS ops_category,
+        CASE WHEN d THEN 'Disposals (Non-Cash)' ELSE ops_sub_category END AS ops_sub_category,
+        CASE WHEN d THEN 'Capex' ELSE category END AS category,
+        CASE WHEN d THEN '3. CAPEX' ELSE p_l_location END AS p_l_location
+    )
+    FROM (SELECT *, COALESCE(memo LIKE '%Asset Write%' AND child LIKE '16%', false) AS d
+          FROM stacked)
+)"""
+
+
+UNIFIED_CTES = (
+    ACTUALS_CTES + "," + RESTATED_CTES + "," + ACTUALIZED_CTES + "," + _unified_ctes("actualized")
+)
+
+_SUMMARY_KEYS = """accounting_period_end_date, department_child_1, division, standard_location,
+    vendor, child, parent, fs, fsli, bucket1, sub_category, category, p_l_location,
+    project_group, scenario"""
+
+ACTUALS_ROWS = "WITH" + ACTUALS_CTES + f"\nSELECT {_LEDGER_COLUMNS} FROM actuals"
+
+RESTATED_FORECAST_ROWS = "WITH" + RESTATED_CTES + f"\nSELECT {_LEDGER_COLUMNS} FROM restated"
+
+ACTUALIZED_FORECAST_ROWS = (
+    "WITH" + ACTUALS_CTES + "," + RESTATED_CTES + "," + ACTUALIZED_CTES
+    + "\nSELECT * FROM actualized"
+)
+
+UNIFIED_ROWS = "WITH" + UNIFIED_CTES + "\nSELECT * FROM unified"
+
+SUMMARY_ROWS = (
+    "WITH" + UNIFIED_CTES
+    + f"\nSELECT {_SUMMARY_KEYS}, sum(amount) AS amount FROM unified GROUP BY ALL"
+)
+
+RESTATED_HISTORY_SUMMARY_ROWS = (
+    "WITH" + ACTUALS_CTES + "," + RESTATED_CTES + "," + _unified_ctes("restated")
+    + f"\nSELECT {_SUMMARY_KEYS}, sum(amount) AS amount FROM unified GROUP BY ALL"
+)
+
+BUCKET_MAPPING_ROWS = "WITH" + CURRENT_LINES + f"""
+SELECT f.account_number, f.department_no_hierarchy_id AS department_id, c.division,
+    g.mgmt_bucket, g.fs,
+    {_bucket("f.account_number = 1695", "c.division", "g.mgmt_bucket", "g.fs")} AS bucket1,
+    count(*) AS rows
+FROM current_lines f
+LEFT JOIN gl_accounts g ON f.account_number = g.account_id
+LEFT JOIN cost_centers c ON f.department_no_hierarchy_id = c.department_id
+GROUP BY ALL"""
+
+SUB_CATEGORY_RULE_ROWS = "WITH" + ACTUALS_CTES + f"""
+SELECT bucket1, project_group, standard_location, account_sub_category,
+    {_sub_category("bucket1", "project_group", "standard_location", "account_sub_category")}
+        AS sub_category,
+    count(*) AS rows
+FROM actuals_raw GROUP BY ALL"""
+
+REFRESHED_ACTUALS_ROWS = ACTUALS_ROWS
+
+DISPOSAL_LINES = "WITH" + UNIFIED_CTES + """
+SELECT scenario, accounting_period_end_date, child, count(*) AS lines, sum(amount) AS amount
+FROM unified WHERE bucket1 = 'Disposals (Non-Cash)' GROUP BY ALL"""
+
+CAPEX_BY_PROJECT = "WITH" + UNIFIED_CTES + """
+SELECT scenario, accounting_period_end_date, project_group, sub_category, count(*) AS lines,
+    sum(amount) AS amount
+FROM unified WHERE category = 'Capex' GROUP BY ALL"""
+
+DEPARTMENT_SPEND_BY_MONTH = "WITH" + UNIFIED_CTES + """
+SELECT scenario, accounting_period_end_date, division, department_child_1, count(*) AS lines,
+    sum(amount) AS amount
+FROM unified WHERE p_l_location = '2. OPEX' GROUP BY ALL"""
+
+MONTHLY_PL_BY_LINE = "WITH" + UNIFIED_CTES + """
+SELECT scenario, accounting_period_end_date, p_l_location, category, sum(amount) AS amount,
+    count(*) AS lines
+FROM unified GROUP BY ALL"""
+
+SCENARIO_VARIANCE = "WITH" + UNIFIED_CTES + """
+SELECT accounting_period_end_date, bucket1, actual, plan_amount, actual - plan_amount AS variance
+FROM (
+    SELECT accounting_period_end_date, bucket1,
+        COALESCE(sum(amount) FILTER (WHERE scenario = 'Actuals'), 0) AS actual,
+        COALESCE(sum(amount) FILTER (WHERE scenario = 'Budget 24v1'), 0) AS plan_amount
+    FROM unified WHERE scenario IN ('Actuals', 'Budget 24v1') GROUP BY ALL
+)"""
+
+YTD_BY_BUCKET = "WITH" + UNIFIED_CTES + """,
+monthly AS (
+    SELECT scenario, bucket1, accounting_period_end_date, COALESCE(sum(amount), 0) AS month_amount
+    FROM unified WHERE accounting_period_end_date IS NOT NULL GROUP BY ALL
+)
+SELECT a.scenario, a.bucket1, a.accounting_period_end_date, a.month_amount,
+    sum(b.month_amount) AS ytd_amount
+FROM monthly a JOIN monthly b
+  ON a.scenario IS NOT DISTINCT FROM b.scenario AND a.bucket1 IS NOT DISTINCT FROM b.bucket1
+ AND year(a.accounting_period_end_date) = year(b.accounting_period_end_date)
+ AND b.accounting_period_end_date <= a.accounting_period_end_date
+GROUP BY a.scenario, a.bucket1, a.accounting_period_end_date, a.month_amount"""
+
+TOP_VENDORS_BY_SPEND = "WITH" + UNIFIED_CTES + """,
+spend AS (
+    SELECT CAST(year(accounting_period_end_date) AS INTEGER) AS year, vendor,
+        sum(amount) AS spend
+    FROM unified
+    WHERE scenario = 'Actuals' AND p_l_location IN ('2. OPEX', '3. CAPEX')
+      AND vendor IS NOT NULL AND accounting_period_end_date IS NOT NULL
+    GROUP BY ALL
+)
+SELECT year, rank, vendor, spend FROM (
+    SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY spend DESC NULLS LAST,
+                                                        vendor) AS INTEGER) AS rank,
+        vendor, spend
+    FROM spend
+) WHERE rank <= 10"""
+
+RECONCILE_SUMMARY_TOTALS = "WITH" + UNIFIED_CTES + f""",
+summary AS (SELECT {_SUMMARY_KEYS}, sum(amount) AS amount FROM unified GROUP BY ALL),
+u AS (SELECT scenario, count(*) AS n,
+      COALESCE(sum(CAST(amount AS DECIMAL(38, 7))), 0) AS a FROM unified GROUP BY ALL),
+s AS (SELECT scenario, COALESCE(sum(CAST(amount AS DECIMAL(38, 7))), 0) AS a
+      FROM summary GROUP BY ALL)
+SELECT COALESCE(u.scenario, s.scenario) AS scenario, COALESCE(u.n, 0) AS unified_rows,
+    CAST(COALESCE(u.a, 0) AS DOUBLE) AS unified_amount,
+    CAST(COALESCE(s.a, 0) AS DOUBLE) AS summary_amount,
+    CAST(COALESCE(s.a, 0) - COALESCE(u.a, 0) AS DOUBLE) AS difference
+FROM u FULL OUTER JOIN s ON u.scenario IS NOT DISTINCT FROM s.scenario"""
+
+AMOUNT_MEDIAN_BY_BUCKET = "WITH" + ACTUALS_CTES + """
+SELECT bucket1, count(amount) AS n, median(amount) AS median, min(amount) AS min_amount,
+    max(amount) AS max_amount
+FROM actuals WHERE amount IS NOT NULL GROUP BY ALL"""
+
+DOLLARS_PER_MILE = "WITH" + UNIFIED_CTES + """,
+actual_miles AS (
+    SELECT last_day(start_date) AS period, 'Actuals' AS scenario,
+        round(sum(logged_miles + est_unlogged_miles), 2) AS miles
+    FROM fleet_mileage GROUP BY ALL
+),
+plan_miles AS (
+    SELECT last_day(accounting_period_end_date) AS period, scenario,
+        round(sum(CAST(amount AS DECIMAL(38, 7))), 2) AS miles
+    FROM unified WHERE bucket1 = 'Miles' GROUP BY ALL
+),
+dollars AS (
+    SELECT last_day(accounting_period_end_date) AS period, scenario, bucket1,
+        round(sum(CAST(amount AS DECIMAL(38, 7))) * 1000, 2) AS amount
+    FROM unified WHERE bucket1 <> 'Miles' GROUP BY ALL
+),
+miles AS (SELECT * FROM actual_miles UNION ALL SELECT * FROM plan_miles)
+SELECT d.period, d.scenario, d.bucket1, CAST(d.amount AS DOUBLE) AS amount,
+    CAST(m.miles AS DOUBLE) AS miles,
+    CAST(round(d.amount / NULLIF(m.miles, 0), 2) AS DOUBLE) AS dollar_per_mile
+FROM dollars d JOIN miles m ON d.period = m.period AND d.scenario = m.scenario
+WHERE d.scenario = 'Actuals'"""
+
+MILES_BY_MONTH = """
+SELECT last_day(start_date) AS period, count(*) AS records, count(DISTINCT vehicle_id) AS vehicles,
+    CAST(sum(logged_miles) AS DECIMAL(38, 4)) AS logged_miles,
+    CAST(sum(est_unlogged_miles) AS DECIMAL(38, 4)) AS unlogged_miles,
+    CAST(sum(logged_miles + est_unlogged_miles) AS DECIMAL(38, 4)) AS miles
+FROM fleet_mileage GROUP BY ALL"""
+
+_PO_DECODED = """
+decoded AS (
+    SELECT po.po_number, po.status AS po_status, po.created_at,
+        po.ship_to_user_fullname AS created_by, po.updated_by_fullname AS updated_by,
+        po.supplier_display_name, pl.line_num, pl.status AS line_status, pl.description,
+        pl.currency_code, g.account_id, g.child_gl_account, g.parent_id, g.parent_gl_account,
+        g.mgmt_bucket, g.fs, c.department_child_1, c.division, l.simplified_location,
+        CAST(round(pl.accounting_total, 2) AS DECIMAL(19, 4)) AS total_usd, pl.price,
+        pl.quantity, CAST(round(pl.total, 2) AS DECIMAL(19, 4)) AS total_lcl, pl.received,
+        pl.invoiced,
+        CASE WHEN pl.quantity IS NOT NULL
+             THEN CAST(round(round(pl.invoiced, 2) * round(pl.price, 2), 2) AS DECIMAL(19, 4))
+             ELSE CAST(pl.invoiced AS DECIMAL(19, 4)) END AS total_billed
+    FROM po_lines pl
+    JOIN po_headers po ON pl.order_header_number = po.po_number
+    LEFT JOIN gl_accounts g ON TRY_CAST(split_part(pl.account_code, '-', 4) AS INTEGER) = g.account_id
+    LEFT JOIN cost_centers c
+        ON TRY_CAST(split_part(pl.account_code, '-', 2) AS INTEGER) = c.department_id
+    LEFT JOIN locations l
+        ON TRY_CAST(split_part(pl.account_code, '-', 3) AS INTEGER) = l.location_id
+),
+per_po AS (
+    SELECT po_number,
+        left(string_agg(description, '; ' ORDER BY line_num NULLS LAST, description), 128)
+            AS po_description,
+        bool_or(COALESCE(child_gl_account = '1500 - Prepaids - Automated', false)) AS prepaid
+    FROM decoded GROUP BY po_number
+),
+report AS (
+    SELECT d.po_number, d.po_status, d.created_at, d.created_by, d.updated_by,
+        d.supplier_display_name, p.po_description, d.line_num, d.line_status, d.description,
+        d.currency_code, d.account_id, d.child_gl_account, d.parent_id, d.parent_gl_account,
+        d.mgmt_bucket, d.fs, d.department_child_1, d.division, d.simplified_location,
+        d.total_usd, d.price, d.quantity, d.total_lcl, d.received, d.invoiced, d.total_billed,
+        CAST(d.total_lcl - d.total_billed AS DECIMAL(19, 4)) AS remaining,
+        CASE WHEN p.prepaid THEN 'Prepaids' END AS prepaid_tag
+    FROM decoded d JOIN per_po p ON d.po_number = p.po_number
+)"""
+
+PO_LINE_REPORT = "WITH" + _PO_DECODED + "\nSELECT * FROM report"
+
+PREPAID_POS = "WITH" + _PO_DECODED + """
+SELECT po_number, count(*) AS lines,
+    count(*) FILTER (WHERE child_gl_account = '1500 - Prepaids - Automated') AS prepaid_lines,
+    CAST(sum(total_lcl) AS DECIMAL(38, 4)) AS total_lcl,
+    CAST(sum(remaining) AS DECIMAL(38, 4)) AS remaining
+FROM report WHERE prepaid_tag = 'Prepaids' GROUP BY ALL"""
+
+PO_REMAINING_BY_SUPPLIER = "WITH" + _PO_DECODED + """
+SELECT supplier_display_name, currency_code, count(*) AS lines, count(DISTINCT po_number) AS pos,
+    CAST(sum(total_lcl) AS DECIMAL(38, 4)) AS total_lcl,
+    CAST(sum(total_billed) AS DECIMAL(38, 4)) AS total_billed,
+    CAST(sum(remaining) AS DECIMAL(38, 4)) AS remaining
+FROM report GROUP BY ALL"""
+
+PO_LINE_EXCEPTIONS = """
+WITH flags AS (
+    SELECT po_line_id, order_header_number, account_code,
+        NOT EXISTS (SELECT 1 FROM po_headers h WHERE h.po_number = pl.order_header_number)
+            AS orphan,
+        COALESCE(NOT (account_code IS NOT NULL
+             AND len(string_split(account_code, '-')) = 4
+             AND TRY_CAST(split_part(account_code, '-', 2) AS INTEGER) IS NOT NULL
+             AND TRY_CAST(split_part(account_code, '-', 3) AS INTEGER) IS NOT NULL
+             AND TRY_CAST(split_part(account_code, '-', 4) AS INTEGER) IS NOT NULL), true)
+            AS malformed,
+        TRY_CAST(split_part(account_code, '-', 2) AS INTEGER) AS d,
+        TRY_CAST(split_part(account_code, '-', 3) AS INTEGER) AS l,
+        TRY_CAST(split_part(account_code, '-', 4) AS INTEGER) AS a
+    FROM po_lines pl
+)
+SELECT po_line_id, order_header_number, account_code, orphan, malformed,
+    NOT malformed AND a NOT IN (SELECT account_id FROM gl_accounts WHERE account_id IS NOT NULL)
+        AS unknown_account,
+    NOT malformed AND d NOT IN (SELECT department_id FROM cost_centers
+                                WHERE department_id IS NOT NULL) AS unknown_department,
+    NOT malformed AND l NOT IN (SELECT location_id FROM locations WHERE location_id IS NOT NULL)
+        AS unknown_location
+FROM flags
+WHERE orphan OR malformed
+   OR (NOT malformed AND a NOT IN (SELECT account_id FROM gl_accounts WHERE account_id IS NOT NULL))
+   OR (NOT malformed AND d NOT IN (SELECT department_id FROM cost_centers
+                                   WHERE department_id IS NOT NULL))
+   OR (NOT malformed AND l NOT IN (SELECT location_id FROM locations
+                                   WHERE location_id IS NOT NULL))"""
+
+PO_LEDGER_RECONCILIATION = "WITH" + CURRENT_LINES + """
+SELECT h.po_id, h.po_number,
+    (SELECT count(*) FROM po_lines pl WHERE pl.order_header_number = h.po_number) AS po_lines,
+    (SELECT CAST(sum(total) AS DECIMAL(38, 4)) FROM po_lines pl
+      WHERE pl.order_header_number = h.po_number) AS po_total,
+    (SELECT count(*) FROM current_lines f WHERE f.po_number = h.po_id) AS ledger_lines,
+    (SELECT CAST(sum(amount) AS DECIMAL(38, 4)) FROM current_lines f
+      WHERE f.po_number = h.po_id) AS ledger_amount
+FROM po_headers h"""
+
+HEADCOUNT_BY_LOCATION = """
+SELECT c.division, l.simplified_location AS standard_location, count(w.employeeid) AS headcount
+FROM workers w
+LEFT JOIN buildings b ON w.locationid = b.building_code
+JOIN locations l ON b.location_id = l.location_id
+JOIN cost_centers c ON w.costcenterid = c.department_id
+WHERE left(w.employeeid, 1) <> 'C'
+GROUP BY ALL"""
+
+HEADCOUNT_EXCEPTIONS = """
+SELECT reason, count(*) AS workers FROM (
+    SELECT CASE
+        WHEN employeeid IS NULL THEN 'null_id'
+        WHEN left(employeeid, 1) = 'C' THEN 'contractor'
+        WHEN locationid IS NULL
+             OR NOT EXISTS (SELECT 1 FROM buildings b WHERE b.building_code = w.locationid)
+            THEN 'unknown_building'
+        WHEN NOT EXISTS (SELECT 1 FROM buildings b JOIN locations l ON b.location_id = l.location_id
+                         WHERE b.building_code = w.locationid)
+            THEN 'unknown_location'
+        WHEN costcenterid IS NULL
+             OR NOT EXISTS (SELECT 1 FROM cost_centers c WHERE c.department_id = w.costcenterid)
+            THEN 'unknown_cost_center'
+        END AS reason
+    FROM workers w
+) WHERE reason IS NOT NULL GROUP BY ALL"""
+
+_DAILY_POSTS = """
+posts AS (SELECT CAST(ts AS DATE) AS date, user_id, event_type AS activity FROM events),
+daily AS (
+    SELECT date, user_id, count(activity) AS posts FROM posts
+    WHERE date IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL
+),
+totals AS (
+    SELECT a.date, a.user_id, sum(b.posts) AS total
+    FROM daily a JOIN daily b
+      ON a.user_id = b.user_id AND b.date BETWEEN a.date - INTERVAL 30 DAY AND a.date
+    GROUP BY a.date, a.user_id
+)"""
+
+TRAILING_ACTIVITY_MEDIAN = "WITH" + _DAILY_POSTS + """
+SELECT date, round(median(total), 2) AS median_posts FROM totals GROUP BY date"""
+
+DUPLICATE_LEDGER_LINES = """
+SELECT line_id, count(*) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger_lines d WHERE d.line_id = l.line_id))
+        AS versions,
+    max(last_modified) AS latest_modified
+FROM ledger_lines l GROUP BY line_id HAVING count(*) >= 2"""
+
+LATE_POSTINGS = "WITH" + CURRENT_LINES + """
+SELECT accounting_period_end_date, last_day(tran_date) AS tran_month_end, count(*) AS lines,
+    CAST(sum(amount) AS DECIMAL(38, 4)) AS amount
+FROM current_lines
+WHERE accounting_period_end_date IS NOT NULL AND accounting_period_end_date <> last_day(tran_date)
+GROUP BY ALL"""
+
+UNMAPPED_LEDGER_LINES = "WITH" + CURRENT_LINES + """,
+misses AS (
+    SELECT 'account' AS kind, CAST(account_number AS VARCHAR) AS key_value, amount
+    FROM current_lines f WHERE account_number IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM gl_accounts g WHERE g.account_id = f.account_number)
+    UNION ALL
+    SELECT 'department', CAST(department_no_hierarchy_id AS VARCHAR), amount
+    FROM current_lines f WHERE department_no_hierarchy_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM cost_centers c
+                      WHERE c.department_id = f.department_no_hierarchy_id)
+    UNION ALL
+    SELECT 'location', CAST(location_no_hierarchy_id AS VARCHAR), amount
+    FROM current_lines f WHERE location_no_hierarchy_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM locations l WHERE l.location_id = f.location_no_hierarchy_id)
+    UNION ALL
+    SELECT 'project', trim(project_code), amount
+    FROM current_lines f WHERE project_code IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM projects p WHERE p.ledger_description = trim(f.project_code))
+    UNION ALL
+    SELECT 'po', po_number, amount
+    FROM current_lines f WHERE po_number IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM po_headers h WHERE h.po_id = f.po_number)
+)
+SELECT kind, key_value, count(*) AS lines, CAST(sum(amount) AS DECIMAL(38, 4)) AS amount
+FROM misses GROUP BY ALL"""
+
+SEED_KEY_CHECK = """
+SELECT 'gl_accounts' AS seed, 'account_id' AS key_column, CAST(account_id AS VARCHAR) AS key_value,
+    count(*) AS rows FROM gl_accounts GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'cost_centers', 'department_id', CAST(department_id AS VARCHAR), count(*)
+    FROM cost_centers GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'cost_centers', 'department_child_1', department_child_1, count(*)
+    FROM cost_centers GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'locations', 'location_id', CAST(location_id AS VARCHAR), count(*)
+    FROM locations GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'locations', 'original_location', original_location, count(*)
+    FROM locations GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'projects', 'ledger_description', ledger_description, count(*)
+    FROM projects GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'projects', 'project_code_child', project_code_child, count(*)
+    FROM projects GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'buildings', 'building_code', building_code, count(*)
+    FROM buildings GROUP BY ALL HAVING count(*) >= 2"""
+
+VENDOR_NAME_VARIANTS = "WITH" + CURRENT_LINES + """,
+v AS (
+    SELECT COALESCE(NULLIF(entity, ''), entity_name) AS spelling,
+        lower(trim(COALESCE(NULLIF(entity, ''), entity_name))) AS normalized
+    FROM current_lines
+)
+SELECT normalized, count(DISTINCT spelling) AS spellings, count(*) AS lines
+FROM v WHERE normalized IS NOT NULL AND normalized <> ''
+GROUP BY normalized HAVING count(DISTINCT spelling) >= 2"""
+
+LOADED_LEDGER_BY_PERIOD = """
+SELECT accounting_period_end_date,
+    count(*) FILTER (WHERE accounting_period_end_date IS NOT NULL AND amount IS NOT NULL)
+        AS loaded,
+    count(*) FILTER (WHERE accounting_period_end_date IS NULL OR amount IS NULL) AS quarantined,
+    CAST(sum(amount) FILTER (WHERE accounting_period_end_date IS NOT NULL) AS DECIMAL(38, 4))
+        AS loaded_amount
+FROM ledger_lines GROUP BY ALL"""
+
+STAGED_SCENARIOS = """
+SELECT scenario,
+    count(*) FILTER (WHERE period IS NOT NULL AND amount_net_ IS NOT NULL) AS staged,
+    count(*) FILTER (WHERE period IS NULL OR amount_net_ IS NULL) AS quarantined,
+    CAST(sum(amount_net_) FILTER (WHERE period IS NOT NULL) AS DECIMAL(38, 4)) AS staged_amount,
+    min(period) FILTER (WHERE amount_net_ IS NOT NULL) AS first_period,
+    max(period) FILTER (WHERE amount_net_ IS NOT NULL) AS last_period
+FROM scenario_import GROUP BY ALL"""
+
+CURRENT_LEDGER_ROWS = "WITH" + CURRENT_LINES + "\nSELECT * FROM current_lines"
