@@ -7,8 +7,10 @@ versions.  The current ledger keeps, per ``line_id``, every distinct row whose
 
 Plan shape: exact copies are removed by an aggregate whose partial step runs
 before the shuffle, so a heavily repeated row costs one row per map task on the
-wire.  The greatest version per line is a second small aggregate, and a
-left-semi join on (line, version) keeps the matching rows; a line with very
+wire.  The greatest version per line is a second aggregate (one row per line id, so
+it grows with the ledger and is never broadcast: the join is hinted as a
+shuffled hash join, each task hashing only its share of line ids), and a
+left-semi join on (line, version) keeps the matching rows.  A line with very
 many versions only makes that join skewed, which adaptive execution splits.
 """
 
@@ -23,8 +25,10 @@ def latest_versions(
 ) -> DataFrame:
     """Per ``key``, the distinct rows carrying the greatest ``version``."""
     distinct_rows = rows.dropDuplicates()
-    latest = distinct_rows.groupBy(F.col(key).alias("_latest_key")).agg(
-        F.max(version).alias("_latest_version")
+    latest = (
+        distinct_rows.groupBy(F.col(key).alias("_latest_key"))
+        .agg(F.max(version).alias("_latest_version"))
+        .hint("shuffle_hash")
     )
     return distinct_rows.join(
         latest,
