@@ -25,6 +25,11 @@ from ledgerloom.plans import forecasts as forecasts_plan
 from ledgerloom.sources.inputs import SourceSet
 from ledgerloom.sources.store import TableStore, default_root
 from ledgerloom.sources.tables import read_source
+from ledgerloom.streaming import activity as activity_stream
+from ledgerloom.streaming import fleet as fleet_stream
+from ledgerloom.streaming import ledger as ledger_stream
+from ledgerloom.streaming import purchasing as purchasing_stream
+from ledgerloom.streaming.common import table_stream
 
 # Period rebuilt by ``refresh_actuals_month``: the last month before the cutoff.
 DEFAULT_REFRESH_PERIOD = dt.date(2024, 7, 31)
@@ -292,3 +297,39 @@ def load_scenario_import(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_ledger_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     delivery = read_source(spark, source_dir, "ledger_lines", enforce=True)
     return loads.merge_ledger_corrections(delivery, store_for(spark, source_dir))
+
+
+# -- incremental (streaming) jobs ---------------------------------------------------
+# Each processes the files available now and stops; running it again picks up
+# files added since, from the checkpoint in the source folder's table store.
+def stream_ledger_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    versions = table_stream(spark, source_dir, "ledger_lines")
+    return ledger_stream.stream_ledger_corrections(versions, store_for(spark, source_dir))
+
+
+def stream_actuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    versions = table_stream(spark, source_dir, "ledger_lines")
+    return ledger_stream.stream_actuals(
+        versions, store_for(spark, source_dir), src.seeds, src.po_headers,
+        po_headers_small=src.is_small("po_headers"),
+    )
+
+
+def stream_po_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceSet(spark, source_dir)
+    lines = table_stream(spark, source_dir, "po_lines")
+    return purchasing_stream.stream_po_line_report(
+        lines, store_for(spark, source_dir), src.po_headers, src.seeds,
+        src.is_small("po_headers"),
+    )
+
+
+def stream_mileage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    records = table_stream(spark, source_dir, "fleet_mileage")
+    return fleet_stream.stream_mileage_by_month(records, store_for(spark, source_dir))
+
+
+def stream_activity_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    posts = activity.posts_from_events(table_stream(spark, source_dir, "events"))
+    return activity_stream.stream_activity_median(posts, store_for(spark, source_dir))

@@ -30,13 +30,22 @@ def posts_from_events(events: DataFrame) -> DataFrame:
     )
 
 
-def trailing_totals(posts: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """Per present (user, date): the user's activity count over [date - days, date]."""
-    daily = (
+def daily_posts(posts: DataFrame) -> DataFrame:
+    """One row per present (user, date) with the day's non-NULL activity count."""
+    return (
         posts.filter(F.col("date").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("user_id", "date")
         .agg(F.count("activity").alias("posts"))
     )
+
+
+def trailing_totals(posts: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """Per present (user, date): the user's activity count over [date - days, date]."""
+    return trailing_totals_from_daily(daily_posts(posts), days)
+
+
+def trailing_totals_from_daily(daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """Trailing totals from daily counts (columns user_id, date, posts)."""
     window = (
         Window.partitionBy("user_id")
         .orderBy(F.unix_date("date"))

@@ -112,12 +112,16 @@ def ledger_bucket(account_number: Column | None = None) -> Column:
     )
 
 
-def conform_actuals(enriched: DataFrame, final_sub_category: bool = True) -> DataFrame:
+def conform_actuals(
+    enriched: DataFrame, final_sub_category: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Map enriched ledger lines to the 51-column layout with the close's rules.
 
     Amounts are sign-flipped in decimal and only then converted to double.
     With ``final_sub_category`` False the account's own sub-category is kept
     (the value before the sub-category rule), for inspecting that rule.
+    ``carry`` names input columns passed through after the 51 (for example a
+    storage bucket an incremental job partitions by).
     """
     bucket = ledger_bucket()
     money = "double"
@@ -176,7 +180,7 @@ def conform_actuals(enriched: DataFrame, final_sub_category: bool = True) -> Dat
         "project": F.lit(None).cast("string"),
     }
     assert list(cols) == names(LEDGER_LAYOUT)
-    conformed = enriched.select(*[c.alias(n) for n, c in cols.items()])
+    conformed = enriched.select(*[c.alias(n) for n, c in cols.items()], *carry)
     if not final_sub_category:
         return conformed
     # A second projection reads the bucket computed above, so Catalyst does not
@@ -196,13 +200,15 @@ def build_actuals(
     po_headers: DataFrame,
     cutoff: dt.date = DEFAULT_CUTOFF,
     po_headers_small: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Actuals: current ledger lines with a period before ``cutoff`` (NULL periods
     dropped), enriched and conformed to the 51-column ledger layout."""
     lines = current_lines(ledger_lines).filter(
         F.col("accounting_period_end_date") < F.lit(cutoff)
     )
-    return conform_actuals(enrich_ledger(lines, seeds, po_headers, po_headers_small))
+    return conform_actuals(enrich_ledger(lines, seeds, po_headers, po_headers_small),
+                           carry=carry)
 
 
 def actuals_for_period(

@@ -117,9 +117,14 @@ def po_properties(
 
 
 def po_line_report(
-    po_lines: DataFrame, po_headers: DataFrame, seeds: Seeds, headers_small: bool = False
+    po_lines: DataFrame,
+    po_headers: DataFrame,
+    seeds: Seeds,
+    headers_small: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The 29-column PO line report (see module doc)."""
+    """The 29-column PO line report (see module doc); ``carry`` names line
+    columns passed through after the 29."""
     decoded = decoded_po_lines(po_lines, po_headers, seeds, headers_small)
     props = po_properties(decoded)
     joined = decoded.join(props, F.col("h_po_number") == F.col("f_po_number"), "left")
@@ -160,7 +165,7 @@ def po_line_report(
         "prepaid_tag": F.when(F.col("is_prepaid"), F.lit(PREPAID_TAG)),
     }
     assert list(cols) == names(PO_REPORT_LAYOUT)
-    return joined.select(*[c.alias(n) for n, c in cols.items()])
+    return joined.select(*[c.alias(n) for n, c in cols.items()], *carry)
 
 
 def prepaid_pos(report: DataFrame) -> DataFrame:

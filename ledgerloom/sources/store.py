@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINTER = "_current.json"
@@ -121,6 +122,26 @@ class TableStore:
         self.publish(name, pointer)
         return pointer
 
+    def replace_partitions(
+        self, name: str, fresh: DataFrame, column: str, values: list,
+        partition_by: Sequence[str],
+    ) -> dict:
+        """Make the rows of partitions ``column in values`` equal ``fresh``.
+
+        ``fresh`` must already be materialised (checkpointed) if it reads this
+        table.  When every listed partition has fresh rows this is a dynamic
+        partition overwrite; when some listed partition is left without rows,
+        the table is rewritten as a new version without it, because a dynamic
+        overwrite cannot empty a partition."""
+        if not self.exists(name):
+            return self.write(name, fresh, partition_by)
+        present = {r[0] for r in fresh.select(column).distinct().collect()}
+        if set(values) <= present:
+            return self.overwrite_partitions(name, fresh)
+        current = self.read(name)
+        kept = current.filter(~F.coalesce(F.col(column).isin(list(values)), F.lit(False)))
+        return self.write(name, kept.unionByName(fresh.select(*current.columns)), partition_by)
+
     # -- reads ----------------------------------------------------------
     def read(self, name: str, pointer: dict | None = None) -> DataFrame:
         """The committed version of ``name`` (or the version ``pointer`` names)."""
