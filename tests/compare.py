@@ -28,8 +28,10 @@ def _norm(v):
 def _key(row):
     out = []
     for tag, v in row:
-        if tag == "n":
-            out.append((tag, float(f"{v:.6g}") if math.isfinite(v) else v))
+        if tag == "n" and float(v).is_integer() and abs(v) < 2**53:
+            out.append((tag, int(v)))
+        elif tag == "n":
+            out.append((tag, float(f"{v:.9g}") if math.isfinite(v) else v))
         elif v is None:
             out.append(("", ""))
         else:

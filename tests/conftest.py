@@ -58,3 +58,15 @@ def duck(sf_dir):
     con = duckdb_over(sf_dir)
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = duckdb_over(odd_dir)
+    yield con
+    con.close()
