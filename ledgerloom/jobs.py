@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.versions import current_lines
-from ledgerloom.plans import activity, close, fleet, loads, purchasing, quality, reporting, workforce
+from ledgerloom.plans import (
+    activity, close, fleet, learning, loads, purchasing, quality, reporting, workforce,
+)
 from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans import consolidate as consolidate_plan
 from ledgerloom.plans import forecasts as forecasts_plan
@@ -333,3 +335,22 @@ def stream_mileage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_activity_median(spark: SparkSession, source_dir: str) -> DataFrame:
     posts = activity.posts_from_events(table_stream(spark, source_dir, "events"))
     return activity_stream.stream_activity_median(posts, store_for(spark, source_dir))
+
+
+# -- learned jobs ---------------------------------------------------------------------
+def forecast_bucket_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learned monthly amounts per bucket for the open months of the close year."""
+    src = SourceSet(spark, source_dir)
+    # Fit on every actual month; the forecast itself uses only months before
+    # the close's cutoff.
+    history = actuals_plan.build_actuals(
+        src.ledger_lines, src.seeds, src.po_headers, dt.date(9999, 12, 31),
+        po_headers_small=src.is_small("po_headers"),
+    )
+    return learning.forecast_bucket_amounts(history)
+
+
+def classify_unmapped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A proposed bucket for every current line whose account has no seed row."""
+    src = SourceSet(spark, source_dir)
+    return learning.classify_unmapped_lines(src.ledger_lines, src.seeds)
