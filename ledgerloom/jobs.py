@@ -61,9 +61,10 @@ def _actualized(src: SourceSet, actuals: DataFrame) -> DataFrame:
 
 
 def _unified(src: SourceSet) -> DataFrame:
-    actuals = _actuals(src)
-    return consolidate_plan.consolidate_financials(
-        actuals, _actualized(src, actuals), src.ops_archive
+    return consolidate_plan.consolidate_close(
+        _actuals(src), _restated(src), src.ops_archive,
+        forecasts_plan.DEFAULT_YEAR, forecasts_plan.DEFAULT_THROUGH_MONTH,
+        forecasts_plan.DEFAULT_LABEL,
     )
 
 

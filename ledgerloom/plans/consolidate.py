@@ -14,6 +14,8 @@ hash aggregate whose partial step runs before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,44 @@ def consolidate_financials(
     return reclass_disposals(stacked)
 
 
+def consolidate_close(
+    actuals: DataFrame,
+    restated: DataFrame,
+    ops_archive: DataFrame,
+    year: int,
+    through_month: int,
+    label: str,
+) -> DataFrame:
+    """``consolidate_financials(actuals, actualize_forecast(restated, actuals, ...),
+    ops_archive)`` computed with a single pass over actuals.
+
+    Each actuals row fans out (``explode``) into its own row and, when its period
+    is a closed month, the copy the actualization appends under ``label``; the
+    restated master's ``Live`` rows take ``label`` too.  The ledger is therefore
+    deduplicated and enriched once instead of once per use."""
+    start = dt.date(year, 1, 1)
+    end = dt.date(year + 1, 1, 1) if through_month >= 12 else dt.date(year, through_month + 1, 1)
+    period = F.col("accounting_period_end_date")
+    closed = (period >= F.lit(start)) & (period < F.lit(end))
+    fanned = actuals.withColumn(
+        "scenario",
+        F.explode(
+            F.when(closed, F.array(F.col("scenario"), F.lit(label)))
+            .otherwise(F.array(F.col("scenario")))
+        ),
+    )
+    relabelled = restated.withColumn(
+        "scenario",
+        F.when(F.col("scenario") == F.lit("Live"), F.lit(label)).otherwise(F.col("scenario")),
+    )
+    stacked = (
+        ledger_to_unified(fanned)
+        .unionByName(ledger_to_unified(relabelled))
+        .unionByName(archive_to_unified(ops_archive))
+    )
+    return reclass_disposals(stacked)
+
+
 def summarize_financials(unified: DataFrame) -> DataFrame:
     """Sum of unified amounts by the fifteen dashboard dimensions (NULL is a key)."""
     return unified.groupBy(*SUMMARY_KEYS).agg(scaled_sum(F.col("amount")).alias("amount"))

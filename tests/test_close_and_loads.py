@@ -86,3 +86,15 @@ def test_merge_is_idempotent_and_order_free(spark, odd_dir, tmp_path):
     expected = current_lines(ledger).collect()
     assert_same_rows(out_a, expected)
     assert_same_rows(out_b, expected)
+
+
+def test_single_pass_consolidation_equals_the_composed_steps(spark, odd_dir):
+    from ledgerloom.plans import consolidate
+    src = SourceSet(spark, odd_dir)
+    acts = actuals_plan.build_actuals(src.ledger_lines, src.seeds, src.po_headers)
+    restated = forecasts_plan.restate_scenarios(src.scenario_import, src.seeds)
+    composed = consolidate.consolidate_financials(
+        acts, forecasts_plan.actualize_forecast(restated, acts, 2024, 1, "2024 1+11"),
+        src.ops_archive)
+    fused = consolidate.consolidate_close(acts, restated, src.ops_archive, 2024, 1, "2024 1+11")
+    assert_same_rows(fused.collect(), composed.collect())
