@@ -351,6 +351,16 @@ def forecast_bucket_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.forecast_bucket_amounts(history)
 
 
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The learned forecast against the months that closed after the cutoff."""
+    src = SourceSet(spark, source_dir)
+    history = actuals_plan.build_actuals(
+        src.ledger_lines, src.seeds, src.po_headers, dt.date(9999, 12, 31),
+        po_headers_small=src.is_small("po_headers"),
+    )
+    return learning.forecast_accuracy(history)
+
+
 def classify_unmapped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """A proposed bucket for every current line whose account has no seed row."""
     src = SourceSet(spark, source_dir)

@@ -61,6 +61,8 @@ def trailing_activity_median(posts: DataFrame, days: int = TRAILING_DAYS) -> Dat
         .groupBy("date")
         .agg(F.median("total").alias("median_posts"))
         .select("date", F.round(F.col("median_posts"), 2).alias("median_posts"))
+        # Newest date first; one row per date, so this final sort is small.
+        .orderBy(F.col("date").desc())
     )
 
 

@@ -93,10 +93,21 @@ def enrich_ledger(
         ),
         po_headers_small,
     )
+    if po_headers_small:
+        po_key = F.col("po_number")
+    else:
+        # Most lines carry no PO.  In a shuffled join every NULL key would land
+        # in one task, so NULL keys are replaced by a deterministic salt that
+        # no PO id can equal (it starts with a NUL character), spreading those
+        # lines over all partitions; they still match nothing.
+        po_key = F.coalesce(
+            F.col("po_number"),
+            F.concat(F.lit("\u0000"), F.pmod(F.xxhash64("line_id"), F.lit(4096)).cast("string")),
+        )
     return (
         with_account_and_department(lines, seeds)
         .join(loc, F.col("location_no_hierarchy_id") == F.col("l_location_id"), "left")
-        .join(po, F.col("po_number") == F.col("po_po_id"), "left")
+        .join(po, po_key == F.col("po_po_id"), "left")
         .join(prj, F.trim(F.col("project_code")) == F.col("p_ledger_description"), "left")
     )
 

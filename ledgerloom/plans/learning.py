@@ -208,3 +208,31 @@ def score_lines(
             F.coalesce(F.col("candidates"), F.lit(0)).cast("bigint").alias("candidates"),
         )
     )
+
+
+def forecast_accuracy(
+    actuals: DataFrame, year: int = 2024, cutoff: dt.date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The learned forecast next to the actuals that closed later, per bucket and
+    month: forecast, actual, error (forecast - actual) and absolute percentage
+    error (NULL when the actual is 0).  ``actuals`` must reach past the cutoff."""
+    forecast = forecast_bucket_amounts(actuals, year, cutoff).select(
+        F.col("bucket1").alias("f_bucket"),
+        F.col("accounting_period_end_date").alias("f_period"),
+        F.col("amount").alias("forecast"),
+    )
+    closed_later = monthly_bucket_amounts(actuals).filter(F.col("period") >= F.lit(cutoff))
+    joined = closed_later.join(
+        forecast,
+        F.col("bucket1").eqNullSafe(F.col("f_bucket")) & (F.col("period") == F.col("f_period")),
+    )
+    error = F.col("forecast") - F.col("amount")
+    return joined.select(
+        "bucket1",
+        F.col("period").alias("accounting_period_end_date"),
+        "forecast",
+        F.col("amount").alias("actual"),
+        error.alias("error"),
+        F.when(F.col("amount") != 0, F.abs(error) / F.abs(F.col("amount")))
+        .alias("abs_pct_error"),
+    )

@@ -125,3 +125,23 @@ def test_classifier_beats_the_majority_bucket_on_held_out_lines(spark, sf_dir):
         F.avg((F.col("proposed_bucket1") == F.col("truth")).cast("double"))).first()[0]
     majority = test.groupBy("_bucket").count().orderBy(F.desc("count")).first()[1] / test.count()
     assert accuracy > majority
+
+
+def test_forecast_accuracy_pairs_forecasts_with_later_actuals(spark, sf_dir):
+    src = SourceSet(spark, sf_dir)
+    acts = build_actuals(src.ledger_lines, src.seeds, src.po_headers, dt.date(9999, 12, 31))
+    forecast = {(r["bucket1"], r["accounting_period_end_date"]): r["amount"]
+                for r in learning.forecast_bucket_amounts(acts).collect()}
+    monthly = {(r["bucket1"], r["period"]): r["amount"]
+               for r in learning.monthly_bucket_amounts(acts).collect()
+               if r["period"] >= dt.date(2024, 8, 1)}
+    rows = learning.forecast_accuracy(acts).collect()
+    assert len(rows) == len(set(forecast) & set(monthly)) > 0
+    for r in rows:
+        key = (r["bucket1"], r["accounting_period_end_date"])
+        assert math.isclose(r["forecast"], forecast[key], rel_tol=1e-12)
+        assert math.isclose(r["error"], forecast[key] - monthly[key], rel_tol=1e-9, abs_tol=1e-6)
+        if monthly[key] != 0:
+            assert math.isclose(r["abs_pct_error"],
+                                abs(forecast[key] - monthly[key]) / abs(monthly[key]),
+                                rel_tol=1e-9)

@@ -65,3 +65,12 @@ def test_actuals_push_the_cutoff_to_the_scan_and_broadcast_seeds(spark, sf_dir):
 def test_scans_read_only_needed_columns(spark, sf_dir):
     plan = plan_of(jobs.headcount_by_location(spark, sf_dir))
     assert "ReadSchema: struct<employeeid:string,locationid:string,costcenterid:int>" in plan
+
+
+def test_po_join_without_broadcast_salts_null_keys_and_keeps_results(spark, sf_dir):
+    from ledgerloom.plans.actuals import build_actuals
+    src = jobs.SourceSet(spark, sf_dir)
+    broadcast = build_actuals(src.ledger_lines, src.seeds, src.po_headers, po_headers_small=True)
+    shuffled = build_actuals(src.ledger_lines, src.seeds, src.po_headers, po_headers_small=False)
+    assert broadcast.exceptAll(shuffled).count() == 0
+    assert shuffled.exceptAll(broadcast).count() == 0
