@@ -1,10 +1,10 @@
 """Incremental current ledger and actuals.
 
 Ledger line versions arrive as files in any order.  Each micro-batch merges
-its versions into a latest-version table bucketed by ``line_id`` (only the
-touched buckets are rewritten; see ``plans.loads``).  The actuals stream then
-rebuilds the actuals rows of exactly those buckets from the merged lines and
-replaces those buckets of its actuals table, so a late or out-of-order version
+its versions into a latest-version table partitioned by ``line_id`` ranges
+(only the touched ranges are rewritten; see ``plans.loads``).  The actuals
+stream then rebuilds the actuals rows of exactly those ranges from the merged
+lines and replaces those partitions of its actuals table, so a late or out-of-order version
 replaces the rows of the version it supersedes.  After all input, the tables
 equal the batch jobs over the whole ledger.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans.loads import (
-    DEFAULT_LINE_BUCKETS,
+    DEFAULT_LINE_RANGE,
     LINE_BUCKET,
     ensure_checkpoint_dir,
     upsert_line_versions,
@@ -34,13 +34,13 @@ STREAM_ACTUALS = "stream_actuals"
 
 
 def stream_ledger_corrections(
-    versions: DataFrame, store: TableStore, buckets: int = DEFAULT_LINE_BUCKETS
+    versions: DataFrame, store: TableStore, width: int = DEFAULT_LINE_RANGE
 ) -> DataFrame:
     """Upsert a stream of line versions into the current-ledger table; returns
     the table once all available input is processed."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        upsert_line_versions(df, store, STREAM_CURRENT_LEDGER, buckets)
+        upsert_line_versions(df, store, STREAM_CURRENT_LEDGER, width)
 
     run_until_caught_up(versions, batch, checkpoint_location(store, STREAM_CURRENT_LEDGER))
     return store.read(STREAM_CURRENT_LEDGER).select(*names(LEDGER_LINES))
@@ -53,13 +53,13 @@ def stream_actuals(
     po_headers: DataFrame,
     cutoff: dt.date = actuals_plan.DEFAULT_CUTOFF,
     po_headers_small: bool = False,
-    buckets: int = DEFAULT_LINE_BUCKETS,
+    width: int = DEFAULT_LINE_RANGE,
 ) -> DataFrame:
     """Maintain the actuals table from a stream of line versions; seeds and PO
     headers are static lookups.  Returns the table after all available input."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        touched = upsert_line_versions(df, store, STREAM_ACTUALS_LEDGER, buckets)
+        touched = upsert_line_versions(df, store, STREAM_ACTUALS_LEDGER, width)
         if not touched:
             return
         lines = store.read(STREAM_ACTUALS_LEDGER).filter(F.col(LINE_BUCKET).isin(touched))

@@ -77,12 +77,12 @@ def test_merge_is_idempotent_and_order_free(spark, odd_dir, tmp_path):
     second = ledger.filter(F.col("line_id") % 2 == 1).unionByName(
         ledger.filter(F.col("last_modified") < F.lit("2023-01-01").cast("timestamp_ntz")))
     a = TableStore(spark, str(tmp_path / "a"))
-    loads.merge_ledger_corrections(first, a)
-    loads.merge_ledger_corrections(second, a)
-    out_a = loads.merge_ledger_corrections(second, a).collect()
+    loads.merge_ledger_corrections(first, a, width=64)
+    loads.merge_ledger_corrections(second, a, width=64)
+    out_a = loads.merge_ledger_corrections(second, a, width=64).collect()
     b = TableStore(spark, str(tmp_path / "b"))
-    loads.merge_ledger_corrections(second, b)
-    out_b = loads.merge_ledger_corrections(first, b).collect()
+    loads.merge_ledger_corrections(second, b, width=64)
+    out_b = loads.merge_ledger_corrections(first, b, width=64).collect()
     expected = current_lines(ledger).collect()
     assert_same_rows(out_a, expected)
     assert_same_rows(out_b, expected)
