@@ -214,7 +214,7 @@ def refresh_actuals_month(
     sources: SourceSet, store: TableStore, period: dt.date, cutoff: dt.date | None = None
 ) -> DataFrame:
     """Rebuild one accounting period of the stored actuals table from the current
-    ledger; other periods' partitions are not rewritten.  Builds the table
+    ledger; other periods are not rewritten.  Builds the table
     first (with ``cutoff``) if the store has none."""
     if not store.exists(ACTUALS):
         store.write(
@@ -230,16 +230,7 @@ def refresh_actuals_month(
         sources.ledger_lines, sources.seeds, sources.po_headers, period,
         po_headers_small=sources.is_small("po_headers"),
     )
-    pointer = store.current(ACTUALS)
-    if list(pointer["partition_by"]) == list(ACTUALS_PARTITIONS):
-        store.overwrite_partitions(ACTUALS, fresh)
-        # A period whose lines all vanished has no fresh rows; dynamic
-        # overwrite would leave its old partition, so publish the filtered
-        # view in that case by rewriting the table.
-        if fresh.limit(1).count() == 0:
-            kept = actuals_plan.refresh_period(store.read(ACTUALS), fresh, period)
-            store.write(ACTUALS, kept, ACTUALS_PARTITIONS)
-    else:
-        store.write(ACTUALS, actuals_plan.refresh_period(store.read(ACTUALS), fresh, period),
-                    ACTUALS_PARTITIONS)
+    # The period's rows are published as a layer over the table: readers see
+    # the old or the new period, never a mix, and other periods are untouched.
+    store.replace_partitions(ACTUALS, fresh, "accounting_period_end_date", [period])
     return store.read(ACTUALS)

@@ -1,12 +1,18 @@
 """Output tables of the close, each replaced atomically.
 
-A table lives in ``<root>/<name>/``.  Every full write goes to a fresh version
-folder through Spark's Parquet writer, whose job commit only publishes files
-once all tasks succeeded; then a small pointer file ``_current.json`` naming
-the version (with its schema, layout and properties) is swapped in with one
+A table lives in ``<root>/<name>/``.  Every write goes to a fresh folder
+through Spark's Parquet writer, whose job commit only publishes files once all
+tasks succeeded; then a small pointer file ``_current.json`` naming the
+version (its folders, schema, layout and properties) is swapped in with one
 atomic rename.  Readers resolve the pointer first, so they see either the old
 or the new table, never a half-written one, and a write that died before the
-swap leaves only an orphan version folder that no reader looks at.
+swap leaves only an orphan folder that no reader looks at.
+
+A partial update (some partitions replaced) is a new folder published as a
+layer over the current version; the pointer lists the layers and which
+partition values each newer layer supplies.  Files are never rewritten in
+place, so the replaced rows of a partition remain readable from earlier
+pointers until a compaction publishes a fresh single-layer version.
 
 ``root`` must be a folder every executor and the Spark driver can reach (a
 shared mount on a cluster).  Version folders of earlier runs are kept; this
@@ -76,6 +82,14 @@ class TableStore:
         os.replace(tmp, os.path.join(tdir, POINTER))
 
     # -- writes ---------------------------------------------------------
+    def _write_folder(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = os.path.join(self.table_dir(name), f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        return folder
+
     def write(
         self,
         name: str,
@@ -84,15 +98,10 @@ class TableStore:
         properties: dict | None = None,
     ) -> dict:
         """Write ``df`` as a new version of ``name`` and publish it atomically."""
-        version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        path = os.path.join(self.table_dir(name), version)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        folder = self._write_folder(name, df, partition_by)
         pointer = {
-            "version": version,
-            "path": path,
+            "version": os.path.basename(folder),
+            "layers": [{"path": folder, "supplies": None}],
             "schema": df.schema.json(),
             "partition_by": list(partition_by),
             "properties": properties or {},
@@ -101,52 +110,85 @@ class TableStore:
         self.publish(name, pointer)
         return pointer
 
-    def overwrite_partitions(self, name: str, df: DataFrame) -> dict:
-        """Replace only the partitions of ``name`` that ``df`` has rows for.
-
-        Uses Spark's dynamic partition overwrite inside the current version:
-        partitions without new rows are untouched.  The table must exist and be
-        partitioned, and ``df`` must carry its columns."""
-        pointer = self.current(name)
-        if pointer is None or not pointer["partition_by"]:
-            raise ValueError(f"{name}: needs an existing partitioned table")
-        cols = T.StructType.fromJson(json.loads(pointer["schema"])).names
-        (
-            df.select(*cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*pointer["partition_by"])
-            .parquet(pointer["path"])
-        )
-        pointer = dict(pointer, committed_at=time.time())
-        self.publish(name, pointer)
-        return pointer
-
     def replace_partitions(
-        self, name: str, fresh: DataFrame, column: str, values: list,
-        partition_by: Sequence[str],
+        self,
+        name: str,
+        fresh: DataFrame,
+        column: str,
+        values: list | None = None,
+        partition_by: Sequence[str] | None = None,
     ) -> dict:
-        """Make the rows of partitions ``column in values`` equal ``fresh``.
-
-        ``fresh`` must already be materialised (checkpointed) if it reads this
-        table.  When every listed partition has fresh rows this is a dynamic
-        partition overwrite; when some listed partition is left without rows,
-        the table is rewritten as a new version without it, because a dynamic
-        overwrite cannot empty a partition."""
-        if not self.exists(name):
-            return self.write(name, fresh, partition_by)
-        present = {r[0] for r in fresh.select(column).distinct().collect()}
-        if set(values) <= present:
-            return self.overwrite_partitions(name, fresh)
-        current = self.read(name)
-        kept = current.filter(~F.coalesce(F.col(column).isin(list(values)), F.lit(False)))
-        return self.write(name, kept.unionByName(fresh.select(*current.columns)), partition_by)
+        """Make the rows of ``name`` whose ``column`` is in ``values`` (NULL
+        included when listed) exactly the rows of ``fresh``; other rows stay.
+
+        ``fresh`` is written to a new folder and published as a layer on top of
+        the current version: readers take the listed values from the new layer
+        and everything else from the layers below, so the replacement appears
+        at once and no file is rewritten or deleted.  ``values`` defaults to the
+        values present in ``fresh`` (one small collected set); a listed value
+        without fresh rows ends up with no rows.  Once ``max_layers`` layers pile
+        up, the table is compacted into a fresh single-layer version."""
+        pointer = self.current(name)
+        layout = list(partition_by) if partition_by is not None else (
+            pointer["partition_by"] if pointer else [])
+        if pointer is None:
+            return self.write(name, fresh, layout)
+        if values is None:
+            values = [r[0] for r in fresh.select(column).distinct().collect()]
+        schema = T.StructType.fromJson(json.loads(pointer["schema"]))
+        folder = self._write_folder(name, fresh.select(*schema.names), pointer["partition_by"])
+        layer = {"path": folder,
+                 "supplies": {"column": column, "values": [_encode(v) for v in values]}}
+        updated = dict(pointer, version=os.path.basename(folder),
+                       layers=pointer["layers"] + [layer], committed_at=time.time())
+        if len(updated["layers"]) > self.max_layers:
+            return self.write(name, self.read(name, updated), pointer["partition_by"],
+                              pointer.get("properties"))
+        self.publish(name, updated)
+        return updated
+
+    max_layers = 12
 
     # -- reads ----------------------------------------------------------
     def read(self, name: str, pointer: dict | None = None) -> DataFrame:
-        """The committed version of ``name`` (or the version ``pointer`` names)."""
+        """The committed version of ``name`` (or the version ``pointer`` names).
+
+        Layers are read newest first; each contributes the partition values it
+        supplies that no newer layer supplies (a filter on the partition
+        column, so Spark prunes the other partitions)."""
         pointer = pointer or self.current(name)
         if pointer is None:
             raise FileNotFoundError(f"table {name} has no committed version in {self.root}")
         schema = T.StructType.fromJson(json.loads(pointer["schema"]))
-        return self.spark.read.schema(schema).parquet(pointer["path"]).select(*schema.names)
+        types = {f.name: f.dataType for f in schema.fields}
+        parts: list[DataFrame] = []
+        hidden: list[tuple[str, list]] = []
+        for layer in reversed(pointer["layers"]):
+            df = self.spark.read.schema(schema).parquet(layer["path"]).select(*schema.names)
+            keep = F.lit(True)
+            supplies = layer["supplies"]
+            if supplies is not None:
+                keep = keep & _member(supplies["column"], supplies["values"], types)
+            for column, values in hidden:
+                keep = keep & ~_member(column, values, types)
+            parts.append(df if supplies is None and not hidden else df.filter(keep))
+            if supplies is None:
+                break
+            hidden.append((supplies["column"], supplies["values"]))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+
+def _encode(value):
+    return None if value is None else str(value)
+
+
+def _member(column: str, values: list, types: dict) -> F.Column:
+    """Null-safe, never-NULL membership of ``column`` in encoded ``values``."""
+    known = [F.lit(v).cast(types[column]) for v in values if v is not None]
+    test = F.col(column).isin(*known) if known else F.lit(False)
+    if any(v is None for v in values):
+        test = test | F.col(column).isNull()
+    return F.coalesce(test, F.lit(False))

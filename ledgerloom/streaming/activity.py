@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import activity
-from ledgerloom.plans.loads import ensure_checkpoint_dir
 from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming.common import checkpoint_location, run_until_caught_up
 
@@ -49,12 +48,11 @@ def stream_activity_median(
         touched = sorted(r[0] for r in changed.select("date").distinct().collect())
         if not touched:
             return
-        ensure_checkpoint_dir(store.spark, store)
         if store.exists(STREAM_DAILY_ACTIVITY):
             stored = store.read(STREAM_DAILY_ACTIVITY).filter(F.col("date").isin(touched))
             kept = stored.join(changed.select("user_id", "date"), ["user_id", "date"], "left_anti")
-            merged = kept.unionByName(changed.select(*stored.columns)).checkpoint(eager=True)
-            store.overwrite_partitions(STREAM_DAILY_ACTIVITY, merged)
+            merged = kept.unionByName(changed.select(*stored.columns))
+            store.replace_partitions(STREAM_DAILY_ACTIVITY, merged, "date", touched)
         else:
             store.write(STREAM_DAILY_ACTIVITY, changed.select("user_id", "posts", "date"),
                         partition_by=("date",))
@@ -70,10 +68,7 @@ def stream_activity_median(
         )
         present = [r[0] for r in medians.select("date").distinct().collect()]
         if present:
-            store.replace_partitions(
-                STREAM_ACTIVITY_MEDIAN, medians.checkpoint(eager=True), "date", present,
-                ("date",),
-            )
+            store.replace_partitions(STREAM_ACTIVITY_MEDIAN, medians, "date", present, ("date",))
 
     run_until_caught_up(
         daily_counts, batch, checkpoint_location(store, STREAM_ACTIVITY_MEDIAN), "update"

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import fleet
-from ledgerloom.plans.loads import ensure_checkpoint_dir
 from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming.common import checkpoint_location, run_until_caught_up
 
@@ -41,16 +40,12 @@ def stream_mileage_by_month(
         periods = [r[0] for r in rows.select("period").distinct().collect()]
         if not periods:
             return
-        if store.exists(STREAM_MILEAGE):
-            store.overwrite_partitions(STREAM_MILEAGE, rows)
-        else:
-            store.write(STREAM_MILEAGE, rows, partition_by=("period", "batch_id"))
+        # A replayed batch supplies its own batch id again, replacing its rows.
+        store.replace_partitions(STREAM_MILEAGE, rows, "batch_id", [batch_id],
+                                 ("period", "batch_id"))
         stored = store.read(STREAM_MILEAGE).filter(_in_periods(periods))
-        ensure_checkpoint_dir(store.spark, store)
         monthly = fleet.miles_by_month(stored.drop("period", "batch_id"))
-        store.replace_partitions(
-            STREAM_MILES_BY_MONTH, monthly.checkpoint(eager=True), "period", periods, ("period",)
-        )
+        store.replace_partitions(STREAM_MILES_BY_MONTH, monthly, "period", periods, ("period",))
 
     run_until_caught_up(records, batch, checkpoint_location(store, STREAM_MILES_BY_MONTH))
     return store.read(STREAM_MILES_BY_MONTH).select(*MILES_COLUMNS)

@@ -20,7 +20,6 @@ from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans.loads import (
     DEFAULT_LINE_RANGE,
     LINE_BUCKET,
-    ensure_checkpoint_dir,
     upsert_line_versions,
 )
 from ledgerloom.schemas import LEDGER_LAYOUT, LEDGER_LINES, names
@@ -66,10 +65,7 @@ def stream_actuals(
         fresh = actuals_plan.build_actuals(
             lines, seeds, po_headers, cutoff, po_headers_small, carry=(LINE_BUCKET,)
         )
-        ensure_checkpoint_dir(store.spark, store)
-        store.replace_partitions(
-            STREAM_ACTUALS, fresh.checkpoint(eager=True), LINE_BUCKET, touched, (LINE_BUCKET,)
-        )
+        store.replace_partitions(STREAM_ACTUALS, fresh, LINE_BUCKET, touched, (LINE_BUCKET,))
 
     run_until_caught_up(versions, batch, checkpoint_location(store, STREAM_ACTUALS))
     return store.read(STREAM_ACTUALS).select(*names(LEDGER_LAYOUT))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import purchasing
-from ledgerloom.plans.loads import ensure_checkpoint_dir
 from ledgerloom.schemas import PO_REPORT_LAYOUT, names
 from ledgerloom.sources.seeds import Seeds
 from ledgerloom.sources.store import TableStore
@@ -48,21 +47,18 @@ def stream_po_line_report(
         touched = sorted(r[0] for r in incoming.select(PO_BUCKET).distinct().collect())
         if not touched:
             return
-        ensure_checkpoint_dir(store.spark, store)
         if store.exists(STREAM_PO_LINES):
             stored = store.read(STREAM_PO_LINES).filter(F.col(PO_BUCKET).isin(touched))
             candidates = stored.unionByName(incoming.select(*stored.columns))
         else:
             candidates = incoming
         # A replayed delivery brings exact copies of lines already stored.
-        merged = candidates.dropDuplicates().checkpoint(eager=True)
+        merged = candidates.dropDuplicates()
         store.replace_partitions(STREAM_PO_LINES, merged, PO_BUCKET, touched, (PO_BUCKET,))
         report = purchasing.po_line_report(
             merged, po_headers, seeds, headers_small, carry=(PO_BUCKET,)
         )
-        store.replace_partitions(
-            STREAM_PO_REPORT, report.checkpoint(eager=True), PO_BUCKET, touched, (PO_BUCKET,)
-        )
+        store.replace_partitions(STREAM_PO_REPORT, report, PO_BUCKET, touched, (PO_BUCKET,))
 
     run_until_caught_up(lines, batch, checkpoint_location(store, STREAM_PO_REPORT))
     return store.read(STREAM_PO_REPORT).select(*names(PO_REPORT_LAYOUT))
