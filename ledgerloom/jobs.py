@@ -226,6 +226,11 @@ def po_remaining_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.po_remaining_by_supplier(_report(SourceSet(spark, source_dir)))
 
 
+def open_po_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remaining PO balances by supplier, currency and age band."""
+    return purchasing.open_po_aging(_report(SourceSet(spark, source_dir)))
+
+
 def po_line_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceSet(spark, source_dir)
     return purchasing.po_line_exceptions(src.po_lines, src.po_headers, src.seeds,

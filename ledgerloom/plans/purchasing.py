@@ -18,6 +18,8 @@ rows per map task.  The per-PO result joins back to the lines.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -274,3 +276,32 @@ def po_ledger_reconciliation(
             "ledger_amount",
         )
     )
+
+
+# Upper bounds (days, inclusive) of the PO age bands; older POs fall in the last band.
+AGE_BANDS = ((30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365"))
+OLDEST_BAND = "over 365"
+
+
+def open_po_aging(report: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Remaining PO balance per supplier, currency and age band of the PO.
+
+    A PO's age is the number of days from its creation to ``as_of``, by default
+    the newest PO creation date in the report (one scalar from a one-row
+    aggregate, so the result depends only on the data).  Only lines with a
+    non-zero remaining balance count."""
+    if as_of is None:
+        as_of = report.agg(F.max(F.to_date("created_at"))).first()[0]
+    age = F.datediff(F.lit(as_of), F.to_date("created_at"))
+    band = F.when(age <= AGE_BANDS[0][0], F.lit(AGE_BANDS[0][1]))
+    for limit, label in AGE_BANDS[1:]:
+        band = band.when(age <= limit, F.lit(label))
+    band = band.otherwise(F.lit(OLDEST_BAND))
+    open_lines = report.filter(F.col("remaining").isNotNull() & (F.col("remaining") != 0))
+    return open_lines.groupBy(
+        "supplier_display_name", "currency_code", band.alias("age_band")
+    ).agg(
+        F.count_distinct("po_number").alias("pos"),
+        F.count(F.lit(1)).alias("lines"),
+        exact_sum(F.col("remaining")).alias("remaining"),
+    )

@@ -18,7 +18,7 @@ TRANSFORMS = [
     "top_vendors_by_spend", "reconcile_summary_totals", "approx_vendor_count",
     "amount_median_by_bucket", "approx_amount_quantiles", "dollars_per_mile", "miles_by_month",
     "po_line_report", "prepaid_pos", "po_remaining_by_supplier", "po_line_exceptions",
-    "po_ledger_reconciliation", "headcount_by_location", "headcount_exceptions",
+    "po_ledger_reconciliation", "open_po_aging", "headcount_by_location", "headcount_exceptions",
     "trailing_activity_median", "approx_trailing_median", "duplicate_ledger_lines",
     "late_postings", "unmapped_ledger_lines", "seed_key_check", "vendor_name_variants",
 ]

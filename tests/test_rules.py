@@ -248,3 +248,25 @@ def test_rounded_ratio_is_exact(spark, amount, miles, expected):
                                "a decimal(38,2), m decimal(38,2)")
     got = df.select(rounded_ratio(F.col("a"), F.col("m"))).collect()[0][0]
     assert got == (Decimal(expected) if expected else None)
+
+
+def test_open_po_aging_matches_a_python_count(spark):
+    import os
+    from ledgerloom import jobs
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    report = jobs.po_line_report(spark, folder).collect()
+    as_of = max(r["created_at"].date() for r in report)
+    expected = {}
+    for r in report:
+        if r["remaining"] is None or r["remaining"] == 0:
+            continue
+        age = (as_of - r["created_at"].date()).days
+        band = next((label for limit, label in purchasing.AGE_BANDS if age <= limit),
+                    purchasing.OLDEST_BAND)
+        key = (r["supplier_display_name"], r["currency_code"], band)
+        pos, lines, total = expected.get(key, (set(), 0, Decimal(0)))
+        pos.add(r["po_number"])
+        expected[key] = (pos, lines + 1, total + r["remaining"])
+    got = {(r[0], r[1], r[2]): (r["pos"], r["lines"], r["remaining"])
+           for r in jobs.open_po_aging(spark, folder).collect()}
+    assert got == {k: (len(p), n, t) for k, (p, n, t) in expected.items()}
