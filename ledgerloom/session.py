@@ -6,14 +6,17 @@ from pyspark.sql import SparkSession
 
 # Settings that matter to every job: adaptive execution (coalesces small
 # shuffle partitions, splits skewed join partitions, turns small shuffled
-# sides into broadcasts at run time), UTC for timestamp arithmetic, no UI.
+# sides into broadcasts at run time), UTC for timestamp arithmetic, no UI, and
+# the RocksDB state store so streaming aggregation state (one counter per user
+# and day for the activity median) lives on local disk, not on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
