@@ -580,3 +580,17 @@ SELECT scenario,
 FROM scenario_import GROUP BY ALL"""
 
 CURRENT_LEDGER_ROWS = "WITH" + CURRENT_LINES + "\nSELECT * FROM current_lines"
+
+OPEN_PO_AGING = "WITH" + _PO_DECODED + """,
+aged AS (
+    SELECT r.*, date_diff('day', CAST(r.created_at AS DATE),
+                          (SELECT max(CAST(created_at AS DATE)) FROM report)) AS age
+    FROM report r
+)
+SELECT supplier_display_name, currency_code,
+    CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 180 THEN '91-180'
+         WHEN age <= 365 THEN '181-365' ELSE 'over 365' END AS age_band,
+    count(DISTINCT po_number) AS pos, count(*) AS lines,
+    CAST(sum(remaining) AS DECIMAL(38, 4)) AS remaining
+FROM aged WHERE remaining IS NOT NULL AND remaining <> 0
+GROUP BY ALL"""
