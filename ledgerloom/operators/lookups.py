@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup broadcast to every task.  The seed tables hold tens of rows;
@@ -74,3 +74,16 @@ def prove_small(
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     """Hint a broadcast only for a side proven small."""
     return F.broadcast(df) if small else df
+
+
+def spread_null_keys(key: Column, row_id: Column, spread: int = 4096) -> Column:
+    """A join key whose NULLs are replaced by a deterministic salt.
+
+    In a shuffled left join every NULL key would hash to one task, and NULL is
+    often the commonest value (most ledger lines carry no PO).  The salt starts
+    with a NUL character, so it equals no real key, and it is derived from the
+    row, so a recomputed task sends each row to the same partition."""
+    return F.coalesce(
+        key,
+        F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(row_id), F.lit(spread)).cast("string")),
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules
-from ledgerloom.operators.lookups import maybe_broadcast
+from ledgerloom.operators.lookups import maybe_broadcast, spread_null_keys
 from ledgerloom.operators.versions import current_lines
 from ledgerloom.schemas import LEDGER_LAYOUT, names
 from ledgerloom.sources.seeds import Seeds
@@ -93,17 +93,10 @@ def enrich_ledger(
         ),
         po_headers_small,
     )
-    if po_headers_small:
-        po_key = F.col("po_number")
-    else:
-        # Most lines carry no PO.  In a shuffled join every NULL key would land
-        # in one task, so NULL keys are replaced by a deterministic salt that
-        # no PO id can equal (it starts with a NUL character), spreading those
-        # lines over all partitions; they still match nothing.
-        po_key = F.coalesce(
-            F.col("po_number"),
-            F.concat(F.lit("\u0000"), F.pmod(F.xxhash64("line_id"), F.lit(4096)).cast("string")),
-        )
+    # Most lines carry no PO: when the headers are joined by shuffle, NULL PO
+    # numbers are spread over all partitions instead of piling into one task.
+    po_key = (F.col("po_number") if po_headers_small
+              else spread_null_keys(F.col("po_number"), F.col("line_id")))
     return (
         with_account_and_department(lines, seeds)
         .join(loc, F.col("location_no_hierarchy_id") == F.col("l_location_id"), "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import exact_sum
-from ledgerloom.operators.lookups import maybe_broadcast
+from ledgerloom.operators.lookups import maybe_broadcast, spread_null_keys
 from ledgerloom.sources.seeds import Seeds
 
 
@@ -66,13 +66,15 @@ def unmapped_ledger_lines(
     joined = (
         current_ledger.select(
             "account_number", "department_no_hierarchy_id", "location_no_hierarchy_id",
-            "project_code", "po_number", "amount",
+            "project_code", "po_number", "amount", F.col("line_id").alias("_row"),
         )
         .join(acct, F.col("account_number") == F.col("_acct"), "left")
         .join(dept, F.col("department_no_hierarchy_id") == F.col("_dept"), "left")
         .join(loc, F.col("location_no_hierarchy_id") == F.col("_loc"), "left")
         .join(prj, project == F.col("_prj"), "left")
-        .join(po, F.col("po_number") == F.col("_po"), "left")
+        .join(po, (F.col("po_number") if po_headers_small
+                   else spread_null_keys(F.col("po_number"), F.col("_row"))) == F.col("_po"),
+              "left")
     )
 
     def miss(kind: str, key, matched: str):
