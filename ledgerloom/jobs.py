@@ -140,11 +140,15 @@ def refresh_actuals_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- rule inspection -----------------------------------------------------
 def bucket_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bucket each (account, department) pair of the current ledger gets, with the lookup
+    values that decide it and its line count."""
     src = SourceSet(spark, source_dir)
     return actuals_plan.bucket_mapping(src.ledger_lines, src.seeds)
 
 
 def sub_category_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sub-category each (bucket, project group, location, account sub-category)
+    combination of actuals gets, with its line count."""
     src = SourceSet(spark, source_dir)
     lines = current_lines(src.ledger_lines).filter(
         F.col("accounting_period_end_date") < F.lit(actuals_plan.DEFAULT_CUTOFF)
@@ -158,34 +162,42 @@ def sub_category_rule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- reports on the unified table and actuals ------------------------------
 def disposal_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Asset write-offs reclassified as non-cash disposals, per scenario, month and account."""
     return reporting.disposal_lines(_unified(SourceSet(spark, source_dir)))
 
 
 def capex_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capital spend per scenario, month, project group and sub-category."""
     return reporting.capex_by_project(_unified(SourceSet(spark, source_dir)))
 
 
 def department_spend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operating spend per scenario, month, division and department."""
     return reporting.department_spend_by_month(_unified(SourceSet(spark, source_dir)))
 
 
 def monthly_pl_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amounts and line counts per scenario, month, P&L line and category."""
     return reporting.monthly_pl_by_line(_unified(SourceSet(spark, source_dir)))
 
 
 def scenario_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actuals against the Budget 24v1 plan per month and bucket, with the variance."""
     return reporting.scenario_variance(_unified(SourceSet(spark, source_dir)))
 
 
 def ytd_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly and year-to-date amounts per scenario and bucket."""
     return reporting.ytd_by_bucket(_unified(SourceSet(spark, source_dir)))
 
 
 def top_vendors_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar year, the ten vendors with the largest actual opex plus capex."""
     return reporting.top_vendors_by_spend(_unified(SourceSet(spark, source_dir)))
 
 
 def reconcile_summary_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per scenario, unified rows and totals against the summary's totals."""
     unified = _unified(SourceSet(spark, source_dir))
     return reporting.reconcile_summary_totals(
         unified, consolidate_plan.summarize_financials(unified)
@@ -193,36 +205,46 @@ def reconcile_summary_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_vendor_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct vendors (HyperLogLog++, within 5%) per year and bucket of actual
+    spend."""
     return reporting.approx_vendor_count(_unified(SourceSet(spark, source_dir)))
 
 
 def amount_median_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median, least and greatest actual line amount per bucket."""
     return reporting.amount_median_by_bucket(_actuals(SourceSet(spark, source_dir)))
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of actual amounts per bucket."""
     return reporting.approx_amount_quantiles(_actuals(SourceSet(spark, source_dir)))
 
 
 def dollars_per_mile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly dollars per mile of each non-mileage bucket for the Actuals scenario."""
     src = SourceSet(spark, source_dir)
     return fleet.dollars_per_mile(_unified(src), src.fleet_mileage)
 
 
 def miles_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly fleet records, vehicles and exact mile totals."""
     return fleet.miles_by_month(read_source(spark, source_dir, "fleet_mileage"))
 
 
 # -- purchasing and people ---------------------------------------------------
 def po_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every PO line with header fields, decoded account, PO description, billing and prepaid
+    tag."""
     return _report(SourceSet(spark, source_dir))
 
 
 def prepaid_pos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """POs tagged prepaid, with line counts and exact totals."""
     return purchasing.prepaid_pos(_report(SourceSet(spark, source_dir)))
 
 
 def po_remaining_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PO value, billed amount and remaining balance per supplier and currency."""
     return purchasing.po_remaining_by_supplier(_report(SourceSet(spark, source_dir)))
 
 
@@ -232,12 +254,14 @@ def open_po_aging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def po_line_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PO lines the report drops or cannot decode, with one flag per reason."""
     src = SourceSet(spark, source_dir)
     return purchasing.po_line_exceptions(src.po_lines, src.po_headers, src.seeds,
                                          src.is_small("po_headers"))
 
 
 def po_ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per PO header, the PO lines' total against current ledger amounts posted to it."""
     src = SourceSet(spark, source_dir)
     return purchasing.po_ledger_reconciliation(
         src.po_headers, src.po_lines, current_lines(src.ledger_lines)
@@ -245,36 +269,43 @@ def po_ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def headcount_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-contractor headcount per division and standard location."""
     src = SourceSet(spark, source_dir)
     return workforce.headcount_by_location(src.workers, src.seeds)
 
 
 def headcount_exceptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roster rows the headcount leaves out, counted by first reason."""
     src = SourceSet(spark, source_dir)
     return workforce.headcount_exceptions(src.workers, src.seeds)
 
 
 # -- activity -----------------------------------------------------------------
 def trailing_activity_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date, the median across active users of their trailing 31-day activity."""
     events = read_source(spark, source_dir, "events")
     return activity.trailing_activity_median(activity.posts_from_events(events))
 
 
 def approx_trailing_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date, user count and an approximate median of trailing 31-day activity."""
     events = read_source(spark, source_dir, "events")
     return activity.approx_trailing_median(activity.posts_from_events(events))
 
 
 # -- data quality ---------------------------------------------------------------
 def duplicate_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger line ids delivered more than once, with rows, versions and latest change."""
     return quality.duplicate_ledger_lines(read_source(spark, source_dir, "ledger_lines"))
 
 
 def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current lines posted to a period other than their transaction month."""
     return quality.late_postings(current_lines(read_source(spark, source_dir, "ledger_lines")))
 
 
 def unmapped_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current lines whose lookup keys match no seed or PO header, by kind and value."""
     src = SourceSet(spark, source_dir)
     return quality.unmapped_ledger_lines(
         current_lines(src.ledger_lines), src.seeds, src.po_headers, src.is_small("po_headers")
@@ -282,10 +313,12 @@ def unmapped_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seed_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seed key values that occur in more than one row of their table."""
     return quality.seed_key_check(SourceSet(spark, source_dir).seeds)
 
 
 def vendor_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendors spelled several ways that differ only in case or outer blanks."""
     return quality.vendor_name_variants(
         current_lines(read_source(spark, source_dir, "ledger_lines"))
     )
@@ -293,16 +326,21 @@ def vendor_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- loads ------------------------------------------------------------------------
 def load_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a ledger delivery with its declared schema, quarantining unusable rows; report per
+    period."""
     delivery = read_source(spark, source_dir, "ledger_lines", enforce=True)
     return loads.load_ledger_lines(delivery, store_for(spark, source_dir))
 
 
 def load_scenario_import(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a planning export with its declared schema, quarantining unusable rows; report per
+    scenario."""
     export = read_source(spark, source_dir, "scenario_import", enforce=True)
     return loads.load_scenario_import(export, store_for(spark, source_dir))
 
 
 def merge_ledger_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert a ledger delivery into the current-ledger table; return the table."""
     delivery = read_source(spark, source_dir, "ledger_lines", enforce=True)
     return loads.merge_ledger_corrections(delivery, store_for(spark, source_dir))
 
@@ -311,11 +349,13 @@ def merge_ledger_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 # Each processes the files available now and stops; running it again picks up
 # files added since, from the checkpoint in the source folder's table store.
 def stream_ledger_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the current-ledger table up to date as ledger line versions stream in."""
     versions = table_stream(spark, source_dir, "ledger_lines")
     return ledger_stream.stream_ledger_corrections(versions, store_for(spark, source_dir))
 
 
 def stream_actuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the actuals table up to date as ledger line versions stream in."""
     src = SourceSet(spark, source_dir)
     versions = table_stream(spark, source_dir, "ledger_lines")
     return ledger_stream.stream_actuals(
@@ -325,6 +365,7 @@ def stream_actuals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_po_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the PO line report up to date as PO lines stream in."""
     src = SourceSet(spark, source_dir)
     lines = table_stream(spark, source_dir, "po_lines")
     return purchasing_stream.stream_po_line_report(
@@ -334,11 +375,13 @@ def stream_po_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_mileage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep monthly fleet mileage up to date as mileage records stream in."""
     records = table_stream(spark, source_dir, "fleet_mileage")
     return fleet_stream.stream_mileage_by_month(records, store_for(spark, source_dir))
 
 
 def stream_activity_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the daily trailing activity median up to date as events stream in."""
     posts = activity.posts_from_events(table_stream(spark, source_dir, "events"))
     return activity_stream.stream_activity_median(posts, store_for(spark, source_dir))
 
