@@ -51,6 +51,9 @@ def default_root(spark: SparkSession) -> str:
 class TableStore:
     """Named tables under one root folder with atomic replacement."""
 
+    # Partial updates stacked on one version before it is compacted.
+    max_layers = 12
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = _local(root) if root else default_root(spark)
@@ -147,8 +150,6 @@ class TableStore:
         self.publish(name, updated)
         return updated
 
-    max_layers = 12
-
     # -- reads ----------------------------------------------------------
     def read(self, name: str, pointer: dict | None = None) -> DataFrame:
         """The committed version of ``name`` (or the version ``pointer`` names).
