@@ -79,3 +79,25 @@ def approx_trailing_median(
             F.percentile_approx("total", 0.5, accuracy).cast("double").alias("median_estimate"),
         )
     )
+
+# What the jobs in this module return, stated a second time in DuckDB SQL over
+# views named after the source tables, with the jobs' default parameters.  The
+# tests run it on the same Parquet files and compare; it is written in another
+# shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
+
+_DAILY_POSTS = """
+posts AS (SELECT CAST(ts AS DATE) AS date, user_id, event_type AS activity FROM events),
+daily AS (
+    SELECT date, user_id, count(activity) AS posts FROM posts
+    WHERE date IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL
+),
+totals AS (
+    SELECT a.date, a.user_id, sum(b.posts) AS total
+    FROM daily a JOIN daily b
+      ON a.user_id = b.user_id AND b.date BETWEEN a.date - INTERVAL 30 DAY AND a.date
+    GROUP BY a.date, a.user_id
+)"""
+
+
+TRAILING_ACTIVITY_MEDIAN_SQL = "WITH" + _DAILY_POSTS + """
+SELECT date, round(median(total), 2) AS median_posts FROM totals GROUP BY date"""

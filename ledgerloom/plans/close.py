@@ -29,6 +29,9 @@ from ledgerloom.functions import rules
 from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans import consolidate as consolidate_plan
 from ledgerloom.plans import forecasts as forecasts_plan
+from ledgerloom.plans.actuals import ACTUALS_CTES_SQL, ACTUALS_ROWS_SQL
+from ledgerloom.plans.consolidate import SUMMARY_KEYS_SQL, unified_ctes_sql
+from ledgerloom.plans.forecasts import RESTATED_CTES_SQL
 from ledgerloom.sources.inputs import SourceSet
 from ledgerloom.sources.store import TableStore
 
@@ -234,3 +237,16 @@ def refresh_actuals_month(
     # the old or the new period, never a mix, and other periods are untouched.
     store.replace_partitions(ACTUALS, fresh, "accounting_period_end_date", [period])
     return store.read(ACTUALS)
+
+# What the jobs in this module return, stated a second time in DuckDB SQL over
+# views named after the source tables, with the jobs' default parameters.  The
+# tests run it on the same Parquet files and compare; it is written in another
+# shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
+
+RESTATED_HISTORY_SUMMARY_ROWS_SQL = (
+    "WITH" + ACTUALS_CTES_SQL + "," + RESTATED_CTES_SQL + "," + unified_ctes_sql("restated")
+    + f"\nSELECT {SUMMARY_KEYS_SQL}, sum(amount) AS amount FROM unified GROUP BY ALL"
+)
+
+
+REFRESHED_ACTUALS_ROWS_SQL = ACTUALS_ROWS_SQL

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.codes import account_code_fields, is_malformed_account_code
 from ledgerloom.functions.numeric import exact_sum, round_money
 from ledgerloom.operators.lookups import maybe_broadcast
+from ledgerloom.operators.versions import CURRENT_LINES_CTE
 from ledgerloom.schemas import MONEY, PO_REPORT_LAYOUT, names
 from ledgerloom.sources.seeds import Seeds
 
@@ -305,3 +306,124 @@ def open_po_aging(report: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         exact_sum(F.col("remaining")).alias("remaining"),
     )
+
+# What the jobs in this module return, stated a second time in DuckDB SQL over
+# views named after the source tables, with the jobs' default parameters.  The
+# tests run it on the same Parquet files and compare; it is written in another
+# shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
+
+_PO_DECODED = """
+decoded AS (
+    SELECT po.po_number, po.status AS po_status, po.created_at,
+        po.ship_to_user_fullname AS created_by, po.updated_by_fullname AS updated_by,
+        po.supplier_display_name, pl.line_num, pl.status AS line_status, pl.description,
+        pl.currency_code, g.account_id, g.child_gl_account, g.parent_id, g.parent_gl_account,
+        g.mgmt_bucket, g.fs, c.department_child_1, c.division, l.simplified_location,
+        CAST(round(pl.accounting_total, 2) AS DECIMAL(19, 4)) AS total_usd, pl.price,
+        pl.quantity, CAST(round(pl.total, 2) AS DECIMAL(19, 4)) AS total_lcl, pl.received,
+        pl.invoiced,
+        CASE WHEN pl.quantity IS NOT NULL
+             THEN CAST(round(round(pl.invoiced, 2) * round(pl.price, 2), 2) AS DECIMAL(19, 4))
+             ELSE CAST(pl.invoiced AS DECIMAL(19, 4)) END AS total_billed
+    FROM po_lines pl
+    JOIN po_headers po ON pl.order_header_number = po.po_number
+    LEFT JOIN gl_accounts g ON TRY_CAST(split_part(pl.account_code, '-', 4) AS INTEGER) = g.account_id
+    LEFT JOIN cost_centers c
+        ON TRY_CAST(split_part(pl.account_code, '-', 2) AS INTEGER) = c.department_id
+    LEFT JOIN locations l
+        ON TRY_CAST(split_part(pl.account_code, '-', 3) AS INTEGER) = l.location_id
+),
+per_po AS (
+    SELECT po_number,
+        left(string_agg(description, '; ' ORDER BY line_num NULLS LAST, description), 128)
+            AS po_description,
+        bool_or(COALESCE(child_gl_account = '1500 - Prepaids - Automated', false)) AS prepaid
+    FROM decoded GROUP BY po_number
+),
+report AS (
+    SELECT d.po_number, d.po_status, d.created_at, d.created_by, d.updated_by,
+        d.supplier_display_name, p.po_description, d.line_num, d.line_status, d.description,
+        d.currency_code, d.account_id, d.child_gl_account, d.parent_id, d.parent_gl_account,
+        d.mgmt_bucket, d.fs, d.department_child_1, d.division, d.simplified_location,
+        d.total_usd, d.price, d.quantity, d.total_lcl, d.received, d.invoiced, d.total_billed,
+        CAST(d.total_lcl - d.total_billed AS DECIMAL(19, 4)) AS remaining,
+        CASE WHEN p.prepaid THEN 'Prepaids' END AS prepaid_tag
+    FROM decoded d JOIN per_po p ON d.po_number = p.po_number
+)"""
+
+
+PO_LINE_REPORT_SQL = "WITH" + _PO_DECODED + "\nSELECT * FROM report"
+
+
+PREPAID_POS_SQL = "WITH" + _PO_DECODED + """
+SELECT po_number, count(*) AS lines,
+    count(*) FILTER (WHERE child_gl_account = '1500 - Prepaids - Automated') AS prepaid_lines,
+    CAST(sum(total_lcl) AS DECIMAL(38, 4)) AS total_lcl,
+    CAST(sum(remaining) AS DECIMAL(38, 4)) AS remaining
+FROM report WHERE prepaid_tag = 'Prepaids' GROUP BY ALL"""
+
+
+PO_REMAINING_BY_SUPPLIER_SQL = "WITH" + _PO_DECODED + """
+SELECT supplier_display_name, currency_code, count(*) AS lines, count(DISTINCT po_number) AS pos,
+    CAST(sum(total_lcl) AS DECIMAL(38, 4)) AS total_lcl,
+    CAST(sum(total_billed) AS DECIMAL(38, 4)) AS total_billed,
+    CAST(sum(remaining) AS DECIMAL(38, 4)) AS remaining
+FROM report GROUP BY ALL"""
+
+
+PO_LINE_EXCEPTIONS_SQL = """
+WITH flags AS (
+    SELECT po_line_id, order_header_number, account_code,
+        NOT EXISTS (SELECT 1 FROM po_headers h WHERE h.po_number = pl.order_header_number)
+            AS orphan,
+        COALESCE(NOT (account_code IS NOT NULL
+             AND len(string_split(account_code, '-')) = 4
+             AND TRY_CAST(split_part(account_code, '-', 2) AS INTEGER) IS NOT NULL
+             AND TRY_CAST(split_part(account_code, '-', 3) AS INTEGER) IS NOT NULL
+             AND TRY_CAST(split_part(account_code, '-', 4) AS INTEGER) IS NOT NULL), true)
+            AS malformed,
+        TRY_CAST(split_part(account_code, '-', 2) AS INTEGER) AS d,
+        TRY_CAST(split_part(account_code, '-', 3) AS INTEGER) AS l,
+        TRY_CAST(split_part(account_code, '-', 4) AS INTEGER) AS a
+    FROM po_lines pl
+)
+SELECT po_line_id, order_header_number, account_code, orphan, malformed,
+    NOT malformed AND a NOT IN (SELECT account_id FROM gl_accounts WHERE account_id IS NOT NULL)
+        AS unknown_account,
+    NOT malformed AND d NOT IN (SELECT department_id FROM cost_centers
+                                WHERE department_id IS NOT NULL) AS unknown_department,
+    NOT malformed AND l NOT IN (SELECT location_id FROM locations WHERE location_id IS NOT NULL)
+        AS unknown_location
+FROM flags
+WHERE orphan OR malformed
+   OR (NOT malformed AND a NOT IN (SELECT account_id FROM gl_accounts WHERE account_id IS NOT NULL))
+   OR (NOT malformed AND d NOT IN (SELECT department_id FROM cost_centers
+                                   WHERE department_id IS NOT NULL))
+   OR (NOT malformed AND l NOT IN (SELECT location_id FROM locations
+                                   WHERE location_id IS NOT NULL))"""
+
+
+PO_LEDGER_RECONCILIATION_SQL = "WITH" + CURRENT_LINES_CTE + """
+SELECT h.po_id, h.po_number,
+    (SELECT count(*) FROM po_lines pl WHERE pl.order_header_number = h.po_number) AS po_lines,
+    (SELECT CAST(sum(total) AS DECIMAL(38, 4)) FROM po_lines pl
+      WHERE pl.order_header_number = h.po_number) AS po_total,
+    (SELECT count(*) FROM current_lines f WHERE f.po_number = h.po_id) AS ledger_lines,
+    (SELECT CAST(sum(amount) AS DECIMAL(38, 4)) FROM current_lines f
+      WHERE f.po_number = h.po_id) AS ledger_amount
+FROM po_headers h"""
+
+
+OPEN_PO_AGING_SQL = "WITH" + _PO_DECODED + """,
+aged AS (
+    SELECT r.*, date_diff('day', CAST(r.created_at AS DATE),
+                          (SELECT max(CAST(created_at AS DATE)) FROM report)) AS age
+    FROM report r
+)
+SELECT supplier_display_name, currency_code,
+    CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 180 THEN '91-180'
+         WHEN age <= 365 THEN '181-365' ELSE 'over 365' END AS age_band,
+    count(DISTINCT po_number) AS pos, count(*) AS lines,
+    CAST(sum(remaining) AS DECIMAL(38, 4)) AS remaining
+FROM aged WHERE remaining IS NOT NULL AND remaining <> 0
+GROUP BY ALL"""

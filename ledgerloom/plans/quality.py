@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import exact_sum
 from ledgerloom.operators.lookups import maybe_broadcast, spread_null_keys
+from ledgerloom.operators.versions import CURRENT_LINES_CTE
 from ledgerloom.sources.seeds import Seeds
 
 
@@ -151,3 +152,80 @@ def vendor_name_variants(current_ledger: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_n").cast("bigint").alias("lines"))
         .filter(F.col("spellings") >= 2)
     )
+
+# What the jobs in this module return, stated a second time in DuckDB SQL over
+# views named after the source tables, with the jobs' default parameters.  The
+# tests run it on the same Parquet files and compare; it is written in another
+# shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
+
+DUPLICATE_LEDGER_LINES_SQL = """
+SELECT line_id, count(*) AS rows,
+    (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger_lines d WHERE d.line_id = l.line_id))
+        AS versions,
+    max(last_modified) AS latest_modified
+FROM ledger_lines l GROUP BY line_id HAVING count(*) >= 2"""
+
+
+LATE_POSTINGS_SQL = "WITH" + CURRENT_LINES_CTE + """
+SELECT accounting_period_end_date, last_day(tran_date) AS tran_month_end, count(*) AS lines,
+    CAST(sum(amount) AS DECIMAL(38, 4)) AS amount
+FROM current_lines
+WHERE accounting_period_end_date IS NOT NULL AND accounting_period_end_date <> last_day(tran_date)
+GROUP BY ALL"""
+
+
+UNMAPPED_LEDGER_LINES_SQL = "WITH" + CURRENT_LINES_CTE + """,
+misses AS (
+    SELECT 'account' AS kind, CAST(account_number AS VARCHAR) AS key_value, amount
+    FROM current_lines f WHERE account_number IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM gl_accounts g WHERE g.account_id = f.account_number)
+    UNION ALL
+    SELECT 'department', CAST(department_no_hierarchy_id AS VARCHAR), amount
+    FROM current_lines f WHERE department_no_hierarchy_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM cost_centers c
+                      WHERE c.department_id = f.department_no_hierarchy_id)
+    UNION ALL
+    SELECT 'location', CAST(location_no_hierarchy_id AS VARCHAR), amount
+    FROM current_lines f WHERE location_no_hierarchy_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM locations l WHERE l.location_id = f.location_no_hierarchy_id)
+    UNION ALL
+    SELECT 'project', trim(project_code), amount
+    FROM current_lines f WHERE project_code IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM projects p WHERE p.ledger_description = trim(f.project_code))
+    UNION ALL
+    SELECT 'po', po_number, amount
+    FROM current_lines f WHERE po_number IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM po_headers h WHERE h.po_id = f.po_number)
+)
+SELECT kind, key_value, count(*) AS lines, CAST(sum(amount) AS DECIMAL(38, 4)) AS amount
+FROM misses GROUP BY ALL"""
+
+
+SEED_KEY_CHECK_SQL = """
+SELECT 'gl_accounts' AS seed, 'account_id' AS key_column, CAST(account_id AS VARCHAR) AS key_value,
+    count(*) AS rows FROM gl_accounts GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'cost_centers', 'department_id', CAST(department_id AS VARCHAR), count(*)
+    FROM cost_centers GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'cost_centers', 'department_child_1', department_child_1, count(*)
+    FROM cost_centers GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'locations', 'location_id', CAST(location_id AS VARCHAR), count(*)
+    FROM locations GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'locations', 'original_location', original_location, count(*)
+    FROM locations GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'projects', 'ledger_description', ledger_description, count(*)
+    FROM projects GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'projects', 'project_code_child', project_code_child, count(*)
+    FROM projects GROUP BY ALL HAVING count(*) >= 2
+UNION ALL SELECT 'buildings', 'building_code', building_code, count(*)
+    FROM buildings GROUP BY ALL HAVING count(*) >= 2"""
+
+
+VENDOR_NAME_VARIANTS_SQL = "WITH" + CURRENT_LINES_CTE + """,
+v AS (
+    SELECT COALESCE(NULLIF(entity, ''), entity_name) AS spelling,
+        lower(trim(COALESCE(NULLIF(entity, ''), entity_name))) AS normalized
+    FROM current_lines
+)
+SELECT normalized, count(DISTINCT spelling) AS spellings, count(*) AS lines
+FROM v WHERE normalized IS NOT NULL AND normalized <> ''
+GROUP BY normalized HAVING count(DISTINCT spelling) >= 2"""

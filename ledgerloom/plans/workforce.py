@@ -102,3 +102,36 @@ def headcount_exceptions(
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("workers"))
     )
+
+# What the jobs in this module return, stated a second time in DuckDB SQL over
+# views named after the source tables, with the jobs' default parameters.  The
+# tests run it on the same Parquet files and compare; it is written in another
+# shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
+
+HEADCOUNT_BY_LOCATION_SQL = """
+SELECT c.division, l.simplified_location AS standard_location, count(w.employeeid) AS headcount
+FROM workers w
+LEFT JOIN buildings b ON w.locationid = b.building_code
+JOIN locations l ON b.location_id = l.location_id
+JOIN cost_centers c ON w.costcenterid = c.department_id
+WHERE left(w.employeeid, 1) <> 'C'
+GROUP BY ALL"""
+
+
+HEADCOUNT_EXCEPTIONS_SQL = """
+SELECT reason, count(*) AS workers FROM (
+    SELECT CASE
+        WHEN employeeid IS NULL THEN 'null_id'
+        WHEN left(employeeid, 1) = 'C' THEN 'contractor'
+        WHEN locationid IS NULL
+             OR NOT EXISTS (SELECT 1 FROM buildings b WHERE b.building_code = w.locationid)
+            THEN 'unknown_building'
+        WHEN NOT EXISTS (SELECT 1 FROM buildings b JOIN locations l ON b.location_id = l.location_id
+                         WHERE b.building_code = w.locationid)
+            THEN 'unknown_location'
+        WHEN costcenterid IS NULL
+             OR NOT EXISTS (SELECT 1 FROM cost_centers c WHERE c.department_id = w.costcenterid)
+            THEN 'unknown_cost_center'
+        END AS reason
+    FROM workers w
+) WHERE reason IS NOT NULL GROUP BY ALL"""
