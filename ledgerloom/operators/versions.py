@@ -42,6 +42,7 @@ def current_lines(ledger_lines: DataFrame) -> DataFrame:
     """The current ledger: latest version of every line, exact repeats once."""
     return latest_versions(ledger_lines, "line_id", "last_modified")
 
+
 # The current version of every ledger line, as a DuckDB common table expression
 # that the SQL statements of the jobs build on.
 

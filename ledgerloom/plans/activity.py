@@ -80,6 +80,7 @@ def approx_trailing_median(
         )
     )
 
+
 # What the jobs in this module return, stated a second time in DuckDB SQL over
 # views named after the source tables, with the jobs' default parameters.  The
 # tests run it on the same Parquet files and compare; it is written in another

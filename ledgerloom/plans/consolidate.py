@@ -115,6 +115,7 @@ def summarize_financials(unified: DataFrame) -> DataFrame:
     """Sum of unified amounts by the fifteen dashboard dimensions (NULL is a key)."""
     return unified.groupBy(*SUMMARY_KEYS).agg(scaled_sum(F.col("amount")).alias("amount"))
 
+
 # What the jobs in this module return, stated a second time in DuckDB SQL over
 # views named after the source tables, with the jobs' default parameters.  The
 # tests run it on the same Parquet files and compare; it is written in another
