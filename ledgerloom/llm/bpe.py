@@ -13,7 +13,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import ahocorasick
@@ -23,7 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEPT = 250_000
+KEPT = 200_000
+ROWS_AT_ONCE = 500
 END_OF_WORD = "</w>"
 _LAST = 0x400  # marks a word's last character
 _RUNS, _SEPARATORS = regex.compile(r"\S+"), regex.compile("[\x1c-\x1f]")
@@ -166,34 +167,46 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Batches cut small: token ids and decoded text take several times the room of
+    the input."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[start : start + ROWS_AT_ONCE]
+
+
 def encoder(path: str) -> Callable[[Column], Column]:
     """A function from a text column to its token ids. Null counts as empty."""
 
     @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = _loaded(path)
-        return pd.Series([bpe.encode(text or "") for text in texts], dtype=object)
+        for texts in _parts(batches):
+            yield pd.Series([bpe.encode(text or "") for text in texts], dtype=object)
 
     return encode
 
 
-def decoder(path: str) -> Callable[[Column], Column]:
-    """A function from a column of token ids to the decoded text."""
+def round_trip(path: str) -> Callable[[Column], Column]:
+    """A function from a text column to a struct of its token ``ids`` and the text
+    ``decoded`` from them. Null counts as empty."""
 
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = _loaded(path)
-        return pd.Series([bpe.decode(ids) for ids in rows], dtype=object)
+        for texts in _parts(batches):
+            ids = [bpe.encode(text or "") for text in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]})
 
-    return decode
+    return encode_and_decode
 
 
 def token_report(docs: DataFrame, path: str) -> DataFrame:
     """Per document the number of its tokens and digests of ids and decoded text."""
-    encoded = docs.select("doc_id", encoder(path)("text").alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", round_trip(path)("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoder(path)("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
