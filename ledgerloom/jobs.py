@@ -41,8 +41,9 @@ DEFAULT_REFRESH_PERIOD = dt.date(2024, 7, 31)
 def store_for(spark: SparkSession, source_dir: str) -> TableStore:
     """The table store of one source folder: tables built from different source
     folders never mix, and rerunning a job on the same folder replaces its tables."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return TableStore(spark, os.path.join(default_root(spark), f"sources-{tag}"))
+    folder = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
+    return TableStore(spark, f"{default_root(spark)}/sources-{tag}")
 
 
 def _actuals(src: SourceSet, cutoff: dt.date = actuals_plan.DEFAULT_CUTOFF) -> DataFrame:
@@ -329,7 +330,7 @@ def load_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a ledger delivery with its declared schema, quarantining unusable rows; report per
     period."""
     delivery = read_source(spark, source_dir, "ledger_lines", enforce=True)
-    return loads.load_ledger_lines(delivery, store_for(spark, source_dir))
+    return loads.load_ledger_lines(delivery, store_for(spark, source_dir), source_dir)
 
 
 def load_scenario_import(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,8 +18,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-import os
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -29,9 +27,7 @@ from ledgerloom.functions import rules
 from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans import consolidate as consolidate_plan
 from ledgerloom.plans import forecasts as forecasts_plan
-from ledgerloom.plans.actuals import ACTUALS_CTES_SQL, ACTUALS_ROWS_SQL
-from ledgerloom.plans.consolidate import SUMMARY_KEYS_SQL, unified_ctes_sql
-from ledgerloom.plans.forecasts import RESTATED_CTES_SQL
+from ledgerloom.sources.files import inputs_state, read_text, replace_text
 from ledgerloom.sources.inputs import SourceSet
 from ledgerloom.sources.store import TableStore
 
@@ -71,32 +67,24 @@ class CloseManifest:
     """Which steps of one close finished, and the table versions they committed."""
 
     def __init__(self, store: TableStore, kind: str, params: CloseParams, source_dir: str):
-        ident = json.dumps(
-            {"kind": kind, "params": params.as_json(), "sources": os.path.abspath(source_dir)},
-            sort_keys=True,
-        )
-        self.key = hashlib.sha1(ident.encode()).hexdigest()[:16]
-        self.path = os.path.join(store.root, "_closes", f"{kind}-{self.key}.json")
-        self.ident = json.loads(ident)
+        # A close whose inputs have changed since is another close.
+        self.ident = {
+            "kind": kind, "params": params.as_json(), "sources": source_dir,
+            "inputs": inputs_state(store.spark, source_dir),
+        }
+        key = hashlib.sha1(json.dumps(self.ident, sort_keys=True).encode()).hexdigest()[:16]
+        self.spark = store.spark
+        self.path = f"{store.root}/closes/{kind}-{key}.json"
         self.steps: dict[str, dict] = {}
 
     def load(self) -> CloseManifest:
-        try:
-            with open(self.path) as fh:
-                self.steps = json.load(fh)["steps"]
-        except FileNotFoundError:
-            self.steps = {}
+        text = read_text(self.spark, self.path)
+        self.steps = json.loads(text)["steps"] if text else {}
         return self
 
     def record(self, step: str, pointer: dict) -> None:
         self.steps[step] = pointer
-        os.makedirs(os.path.dirname(self.path), exist_ok=True)
-        tmp = f"{self.path}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"close": self.ident, "steps": self.steps}, fh)
-            fh.flush()
-            os.fsync(fh.fileno())
-        os.replace(tmp, self.path)
+        replace_text(self.spark, self.path, json.dumps({"close": self.ident, "steps": self.steps}))
 
     def reset(self) -> None:
         self.steps = {}
@@ -113,9 +101,11 @@ def _run_steps(
 ) -> DataFrame:
     seeds = sources.seeds
 
-    def step(name: str, table: str, build, partition_by=(), properties=None) -> dict:
+    def step(
+        name: str, table: str, build, partition_by=(), properties=None, publish=True
+    ) -> dict:
         if name not in manifest.steps:
-            pointer = store.write(table, build(), partition_by, properties)
+            pointer = store.write(table, build(), partition_by, properties, publish)
             manifest.record(name, pointer)
         if stop_after == name:
             raise CloseInterrupted(f"close stopped after step {name}")
@@ -136,6 +126,8 @@ def _run_steps(
         lambda: forecasts_plan.restate_scenarios(sources.scenario_import, seeds, params.renames),
         MASTER_PARTITIONS,
         {"stage": "restated"},
+        # Readers get the master once the actuals are folded in.
+        publish=not actualize,
     )
     master_ptr = restated_ptr
     if actualize:
@@ -237,17 +229,3 @@ def refresh_actuals_month(
     # the old or the new period, never a mix, and other periods are untouched.
     store.replace_partitions(ACTUALS, fresh, "accounting_period_end_date", [period])
     return store.read(ACTUALS)
-
-
-# What the jobs in this module return, stated a second time in DuckDB SQL over
-# views named after the source tables, with the jobs' default parameters.  The
-# tests run it on the same Parquet files and compare; it is written in another
-# shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
-
-RESTATED_HISTORY_SUMMARY_ROWS_SQL = (
-    "WITH" + ACTUALS_CTES_SQL + "," + RESTATED_CTES_SQL + "," + unified_ctes_sql("restated")
-    + f"\nSELECT {SUMMARY_KEYS_SQL}, sum(amount) AS amount FROM unified GROUP BY ALL"
-)
-
-
-REFRESHED_ACTUALS_ROWS_SQL = ACTUALS_ROWS_SQL

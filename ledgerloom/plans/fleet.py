@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules
 from ledgerloom.functions.numeric import exact_sum, rounded_ratio, round_money
-from ledgerloom.plans.consolidate import UNIFIED_CTES_SQL
 from ledgerloom.schemas import SCALED_SUM
 
 ACTUALS = "Actuals"
@@ -92,30 +91,6 @@ def dollars_per_mile(
 # tests run it on the same Parquet files and compare; it is written in another
 # shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
 
-DOLLARS_PER_MILE_SQL = "WITH" + UNIFIED_CTES_SQL + """,
-actual_miles AS (
-    SELECT last_day(start_date) AS period, 'Actuals' AS scenario,
-        round(sum(logged_miles + est_unlogged_miles), 2) AS miles
-    FROM fleet_mileage GROUP BY ALL
-),
-plan_miles AS (
-    SELECT last_day(accounting_period_end_date) AS period, scenario,
-        round(sum(CAST(amount AS DECIMAL(38, 7))), 2) AS miles
-    FROM unified WHERE bucket1 = 'Miles' GROUP BY ALL
-),
-dollars AS (
-    SELECT last_day(accounting_period_end_date) AS period, scenario, bucket1,
-        round(sum(CAST(amount AS DECIMAL(38, 7))) * 1000, 2) AS amount
-    FROM unified WHERE bucket1 <> 'Miles' GROUP BY ALL
-),
-miles AS (SELECT * FROM actual_miles UNION ALL SELECT * FROM plan_miles)
-SELECT d.period, d.scenario, d.bucket1, CAST(d.amount AS DOUBLE) AS amount,
-    CAST(m.miles AS DOUBLE) AS miles,
-    CAST(round(d.amount / NULLIF(m.miles, 0), 2) AS DOUBLE) AS dollar_per_mile
-FROM dollars d JOIN miles m ON d.period = m.period AND d.scenario = m.scenario
-WHERE d.scenario = 'Actuals'"""
-
-
 MILES_BY_MONTH_SQL = """
 SELECT last_day(start_date) AS period, count(*) AS records, count(DISTINCT vehicle_id) AS vehicles,
     CAST(sum(logged_miles) AS DECIMAL(38, 4)) AS logged_miles,

@@ -21,12 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules
 from ledgerloom.functions.codes import as_int, label_prefix
-from ledgerloom.plans.actuals import (
-    ACTUALS_CTES_SQL,
-    LEDGER_COLUMNS_SQL,
-    bucket1_sql,
-    sub_category_sql,
-)
 from ledgerloom.schemas import LEDGER_LAYOUT, names
 from ledgerloom.sources.seeds import Seeds
 
@@ -183,67 +177,3 @@ def actualize_forecast(
         "scenario",
         F.when(F.col("scenario") == F.lit(LIVE), F.lit(label)).otherwise(F.col("scenario")),
     )
-
-
-# What the jobs in this module return, stated a second time in DuckDB SQL over
-# views named after the source tables, with the jobs' default parameters.  The
-# tests run it on the same Parquet files and compare; it is written in another
-# shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
-
-RESTATED_CTES_SQL = f"""
-restated_raw AS (
-    SELECT CAST(NULL AS DATE) AS tran_date, h.date AS posting_period,
-        h.period AS accounting_period_end_date, 1 AS subsidiary_id, h.subsidiary_name AS subsidiary,
-        c.department_id, h.department_name AS department_child_1, c.department_child_2,
-        c.department_child_3, c.department_child_4, c.division, l.location_id,
-        l.simplified_location AS standard_location, h.state AS nation_state, 1 AS class_id,
-        h.class_name, left(h.child, 4) AS account_id, g.child_gl_account AS child,
-        left(h.parent, 4) AS parent_id, h.parent, h.type AS expense_type,
-        CAST(NULL AS VARCHAR) AS account_type, h.fs, h.fsli,
-        {bucket1_sql("left(h.child, 4) = '1695'", "c.division", "g.mgmt_bucket", "g.fs")} AS bucket1,
-        h.bucket2, g.sub_category AS account_sub_category, g.ops_category, g.ops_sub_category,
-        g.workplace_category, h.po_number, h.po_line_number, h.vendor, h.document_number,
-        h.commodity, h.project_code, p.project_group, p.project_category, h.memo,
-        CAST(NULL AS VARCHAR) AS item, 'USD' AS currency, CAST(h.amount_net_ AS DOUBLE) AS amount,
-        CAST(h.debit AS DOUBLE) AS debit_amount, 0.0 AS debit_fx_amount,
-        CAST(h.credit AS DOUBLE) AS credit_amount, 0.0 AS credit_fx_amount,
-        CASE WHEN h.scenario = 'Budget 24v1_rev2' THEN 'Budget 24v1' ELSE h.scenario END
-            AS scenario,
-        h.team, h.contact, 'format' AS contact_email, h.project
-    FROM scenario_import h
-    LEFT JOIN gl_accounts g ON TRY_CAST(left(h.child, 4) AS INTEGER) = g.account_id
-    LEFT JOIN cost_centers c ON h.department_name = c.department_child_1
-    LEFT JOIN locations l ON h.location1 = l.original_location
-    LEFT JOIN projects p ON h.project_code = p.project_code_child
-),
-restated AS (
-    SELECT * EXCLUDE (account_sub_category) REPLACE (
-        {sub_category_sql("bucket1", "project_group", "standard_location", "account_sub_category")}
-        AS sub_category)
-    FROM (SELECT *, account_sub_category AS sub_category FROM restated_raw)
-)"""
-
-
-ACTUALIZED_CTES_SQL = """
-actualized AS (
-    SELECT * REPLACE (CASE WHEN scenario = 'Live' THEN '2024 1+11' ELSE scenario END AS scenario)
-    FROM (
-        SELECT """ + LEDGER_COLUMNS_SQL + """ FROM restated
-        UNION ALL
-        SELECT * REPLACE ('Live' AS scenario) FROM (SELECT """ + LEDGER_COLUMNS_SQL + """
-            FROM actuals
-            WHERE EXTRACT(YEAR FROM accounting_period_end_date) = 2024
-              AND EXTRACT(MONTH FROM accounting_period_end_date) <= 1)
-    )
-)"""
-
-
-RESTATED_FORECAST_ROWS_SQL = (
-    "WITH" + RESTATED_CTES_SQL + f"\nSELECT {LEDGER_COLUMNS_SQL} FROM restated"
-)
-
-
-ACTUALIZED_FORECAST_ROWS_SQL = (
-    "WITH" + ACTUALS_CTES_SQL + "," + RESTATED_CTES_SQL + "," + ACTUALIZED_CTES_SQL
-    + "\nSELECT * FROM actualized"
-)

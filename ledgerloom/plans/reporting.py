@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules
-from ledgerloom.plans.actuals import ACTUALS_CTES_SQL
-from ledgerloom.plans.consolidate import SUMMARY_KEYS_SQL, UNIFIED_CTES_SQL
+from ledgerloom.plans.consolidate import SUMMARY_ROWS_SQL
 from ledgerloom.schemas import SCALED_SUM
 
 ACTUALS = "Actuals"
@@ -211,34 +210,34 @@ def approx_amount_quantiles(actuals: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 # What the jobs in this module return, stated a second time in DuckDB SQL over
-# views named after the source tables, with the jobs' default parameters.  The
-# tests run it on the same Parquet files and compare; it is written in another
-# shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
+# views of the ``unified`` and ``actuals`` tables, with the jobs' default
+# parameters.  The tests run it on the tables that the close wrote and compare; it is
+# written in another shape than the DataFrame plan, so a shared mistake is unlikely.
 
-DISPOSAL_LINES_SQL = "WITH" + UNIFIED_CTES_SQL + """
+DISPOSAL_LINES_SQL = """
 SELECT scenario, accounting_period_end_date, child, count(*) AS lines, sum(amount) AS amount
 FROM unified WHERE bucket1 = 'Disposals (Non-Cash)' GROUP BY ALL"""
 
 
-CAPEX_BY_PROJECT_SQL = "WITH" + UNIFIED_CTES_SQL + """
+CAPEX_BY_PROJECT_SQL = """
 SELECT scenario, accounting_period_end_date, project_group, sub_category, count(*) AS lines,
     sum(amount) AS amount
 FROM unified WHERE category = 'Capex' GROUP BY ALL"""
 
 
-DEPARTMENT_SPEND_BY_MONTH_SQL = "WITH" + UNIFIED_CTES_SQL + """
+DEPARTMENT_SPEND_BY_MONTH_SQL = """
 SELECT scenario, accounting_period_end_date, division, department_child_1, count(*) AS lines,
     sum(amount) AS amount
 FROM unified WHERE p_l_location = '2. OPEX' GROUP BY ALL"""
 
 
-MONTHLY_PL_BY_LINE_SQL = "WITH" + UNIFIED_CTES_SQL + """
+MONTHLY_PL_BY_LINE_SQL = """
 SELECT scenario, accounting_period_end_date, p_l_location, category, sum(amount) AS amount,
     count(*) AS lines
 FROM unified GROUP BY ALL"""
 
 
-SCENARIO_VARIANCE_SQL = "WITH" + UNIFIED_CTES_SQL + """
+SCENARIO_VARIANCE_SQL = """
 SELECT accounting_period_end_date, bucket1, actual, plan_amount, actual - plan_amount AS variance
 FROM (
     SELECT accounting_period_end_date, bucket1,
@@ -248,8 +247,8 @@ FROM (
 )"""
 
 
-YTD_BY_BUCKET_SQL = "WITH" + UNIFIED_CTES_SQL + """,
-monthly AS (
+YTD_BY_BUCKET_SQL = """
+WITH monthly AS (
     SELECT scenario, bucket1, accounting_period_end_date, COALESCE(sum(amount), 0) AS month_amount
     FROM unified WHERE accounting_period_end_date IS NOT NULL GROUP BY ALL
 )
@@ -262,8 +261,8 @@ FROM monthly a JOIN monthly b
 GROUP BY a.scenario, a.bucket1, a.accounting_period_end_date, a.month_amount"""
 
 
-TOP_VENDORS_BY_SPEND_SQL = "WITH" + UNIFIED_CTES_SQL + """,
-spend AS (
+TOP_VENDORS_BY_SPEND_SQL = """
+WITH spend AS (
     SELECT CAST(year(accounting_period_end_date) AS INTEGER) AS year, vendor,
         sum(amount) AS spend
     FROM unified
@@ -279,8 +278,8 @@ SELECT year, rank, vendor, spend FROM (
 ) WHERE rank <= 10"""
 
 
-RECONCILE_SUMMARY_TOTALS_SQL = "WITH" + UNIFIED_CTES_SQL + f""",
-summary AS (SELECT {SUMMARY_KEYS_SQL}, sum(amount) AS amount FROM unified GROUP BY ALL),
+RECONCILE_SUMMARY_TOTALS_SQL = f"""
+WITH summary AS ({SUMMARY_ROWS_SQL}),
 u AS (SELECT scenario, count(*) AS n,
       COALESCE(sum(CAST(amount AS DECIMAL(38, 7))), 0) AS a FROM unified GROUP BY ALL),
 s AS (SELECT scenario, COALESCE(sum(CAST(amount AS DECIMAL(38, 7))), 0) AS a
@@ -292,7 +291,7 @@ SELECT COALESCE(u.scenario, s.scenario) AS scenario, COALESCE(u.n, 0) AS unified
 FROM u FULL OUTER JOIN s ON u.scenario IS NOT DISTINCT FROM s.scenario"""
 
 
-AMOUNT_MEDIAN_BY_BUCKET_SQL = "WITH" + ACTUALS_CTES_SQL + """
+AMOUNT_MEDIAN_BY_BUCKET_SQL = """
 SELECT bucket1, count(amount) AS n, median(amount) AS median, min(amount) AS min_amount,
     max(amount) AS max_amount
 FROM actuals WHERE amount IS NOT NULL GROUP BY ALL"""

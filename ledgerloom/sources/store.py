@@ -1,97 +1,85 @@
 """Output tables of the close, each replaced atomically.
 
-A table lives in ``<root>/<name>/``.  Every write goes to a fresh folder
-through Spark's Parquet writer, whose job commit only publishes files once all
-tasks succeeded; then a small pointer file ``_current.json`` naming the
-version (its folders, schema, layout and properties) is swapped in with one
-atomic rename.  Readers resolve the pointer first, so they see either the old
-or the new table, never a half-written one, and a write that died before the
-swap leaves only an orphan folder that no reader looks at.
-
-A partial update (some partitions replaced) is a new folder published as a
-layer over the current version; the pointer lists the layers and which
-partition values each newer layer supplies.  Files are never rewritten in
-place, so the replaced rows of a partition remain readable from earlier
-pointers until a compaction publishes a fresh single-layer version.
-
-``root`` must be a folder every executor and the Spark driver can reach (a
-shared mount on a cluster).  Version folders of earlier runs are kept; this
-module never deletes data it did not write in the same call.
+A table is a folder of versions, ``<root>/<name>/table_version=<v>/``, written by
+Spark's Parquet writer, and a small pointer file that names the versions in force.
+The pointer is swapped in one step, so readers see the old table or the new one,
+and a write that died before the swap leaves only a folder that no reader looks at.
+
+A partial update is a new version that supplies some values of a column. The pointer
+notes which values of older versions it hides, and drops a version once all it
+supplied is hidden, so refreshing one month many times writes and keeps only that
+month. All versions in force are read as one table partitioned by version, where the
+hidden values are pruned.
+
+``root`` must be a folder that every executor and the Spark driver can reach. Older
+versions are kept; this module never deletes data.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-POINTER = "_current.json"
-STORE_CONF = "ledgerloom.warehouse"
-
+from ledgerloom.sources.files import read_text, replace_text
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+POINTER = "current.json"
+VERSION = "table_version"
+STORE_CONF = "ledgerloom.warehouse"
 
 
 def default_root(spark: SparkSession) -> str:
     """The store root the session names: ``ledgerloom.warehouse`` if set, else a
     ``ledgerloom`` folder inside Spark's warehouse folder."""
     root = spark.conf.get(STORE_CONF, None)
-    if not root:
-        root = os.path.join(_local(spark.conf.get("spark.sql.warehouse.dir")), "ledgerloom")
-    return _local(root)
+    return root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerloom"
 
 
 class TableStore:
     """Named tables under one root folder with atomic replacement."""
 
-    # Partial updates stacked on one version before it is compacted.
-    max_layers = 12
-
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = _local(root) if root else default_root(spark)
+        self.root = (root or default_root(spark)).rstrip("/")
 
-    # -- pointers -------------------------------------------------------
     def table_dir(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        return f"{self.root}/{name}"
 
     def current(self, name: str) -> dict | None:
         """The committed pointer of table ``name``, or None if it was never written."""
-        try:
-            with open(os.path.join(self.table_dir(name), POINTER)) as fh:
-                return json.load(fh)
-        except FileNotFoundError:
-            return None
+        text = read_text(self.spark, f"{self.table_dir(name)}/{POINTER}")
+        return None if text is None else json.loads(text)
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
     def publish(self, name: str, pointer: dict) -> None:
-        """Make ``pointer`` the committed version of ``name`` with one atomic rename."""
-        tdir = self.table_dir(name)
-        os.makedirs(tdir, exist_ok=True)
-        tmp = os.path.join(tdir, f".{POINTER}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w") as fh:
-            json.dump(pointer, fh)
-            fh.flush()
-            os.fsync(fh.fileno())
-        os.replace(tmp, os.path.join(tdir, POINTER))
-
-    # -- writes ---------------------------------------------------------
-    def _write_folder(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = os.path.join(self.table_dir(name), f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+        """Make ``pointer`` the committed version of ``name``."""
+        replace_text(self.spark, f"{self.table_dir(name)}/{POINTER}", json.dumps(pointer))
+
+    def _write_version(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
+        version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        folders = []
+        for column in partition_by:
+            if isinstance(df.schema[column].dataType, T.StringType):
+                # A folder name cannot tell an empty text from NULL, so text stays in
+                # the files and a marked copy names the folder.
+                df = df.withColumn(f"{column}_folder", F.concat(F.lit("="), F.col(column)))
+                column = f"{column}_folder"
+            folders.append(column)
+        if folders:
+            # Gathers each folder's rows, or every task would write a file to each.
+            df = df.hint("rebalance", *folders)
         writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
-        return folder
+        (writer.partitionBy(*folders) if folders else writer).parquet(
+            f"{self.table_dir(name)}/{VERSION}={version}"
+        )
+        return version
 
     def write(
         self,
@@ -99,18 +87,19 @@ class TableStore:
         df: DataFrame,
         partition_by: Sequence[str] = (),
         properties: dict | None = None,
+        publish: bool = True,
     ) -> dict:
-        """Write ``df`` as a new version of ``name`` and publish it atomically."""
-        folder = self._write_folder(name, df, partition_by)
+        """Write ``df`` as a new version of ``name`` and, if asked to, publish it."""
+        version = self._write_version(name, df, partition_by)
         pointer = {
-            "version": os.path.basename(folder),
-            "layers": [{"path": folder, "supplies": None}],
+            "version": version,
+            "layers": [{"version": version, "supplies": None, "hidden": {}}],
             "schema": df.schema.json(),
             "partition_by": list(partition_by),
             "properties": properties or {},
-            "committed_at": time.time(),
         }
-        self.publish(name, pointer)
+        if publish:
+            self.publish(name, pointer)
         return pointer
 
     def replace_partitions(
@@ -119,77 +108,61 @@ class TableStore:
         fresh: DataFrame,
         column: str,
         values: list | None = None,
-        partition_by: Sequence[str] | None = None,
+        partition_by: Sequence[str] = (),
     ) -> dict:
-        """Make the rows of ``name`` whose ``column`` is in ``values`` (NULL
-        included when listed) exactly the rows of ``fresh``; other rows stay.
-
-        ``fresh`` is written to a new folder and published as a layer on top of
-        the current version: readers take the listed values from the new layer
-        and everything else from the layers below, so the replacement appears
-        at once and no file is rewritten or deleted.  ``values`` defaults to the
-        values present in ``fresh`` (one small collected set); a listed value
-        without fresh rows ends up with no rows.  Once ``max_layers`` layers pile
-        up, the table is compacted into a fresh single-layer version."""
+        """Make the rows of ``name`` whose ``column`` is in ``values`` (NULL included
+        when listed) exactly those of ``fresh``; other rows stay and are not
+        rewritten.
+
+        ``values`` defaults to those present in ``fresh``, a small set; a listed value
+        without fresh rows ends up with no rows. ``partition_by`` counts only if the
+        table is new."""
         pointer = self.current(name)
-        layout = list(partition_by) if partition_by is not None else (
-            pointer["partition_by"] if pointer else [])
         if pointer is None:
-            return self.write(name, fresh, layout)
+            pointer = self.write(name, fresh.limit(0), partition_by, publish=False)
         if values is None:
             values = [r[0] for r in fresh.select(column).distinct().collect()]
+        supplied = [None if v is None else str(v) for v in values]
         schema = T.StructType.fromJson(json.loads(pointer["schema"]))
-        folder = self._write_folder(name, fresh.select(*schema.names), pointer["partition_by"])
-        layer = {"path": folder,
-                 "supplies": {"column": column, "values": [_encode(v) for v in values]}}
-        updated = dict(pointer, version=os.path.basename(folder),
-                       layers=pointer["layers"] + [layer], committed_at=time.time())
-        if len(updated["layers"]) > self.max_layers:
-            return self.write(name, self.read(name, updated), pointer["partition_by"],
-                              pointer.get("properties"))
-        self.publish(name, updated)
-        return updated
-
-    # -- reads ----------------------------------------------------------
-    def read(self, name: str, pointer: dict | None = None) -> DataFrame:
-        """The committed version of ``name`` (or the version ``pointer`` names).
+        version = self._write_version(
+            name,
+            fresh.select(*schema.names).filter(_member(column, supplied, schema)),
+            pointer["partition_by"],
+        )
+        layers = []
+        for layer in pointer["layers"]:
+            hidden = layer["hidden"] | {
+                column: list(dict.fromkeys([*layer["hidden"].get(column, []), *supplied]))
+            }
+            own = layer["supplies"]
+            if own is None or own["column"] != column or set(own["values"]) - set(hidden[column]):
+                layers.append(layer | {"hidden": hidden})
+        layers.append(
+            {"version": version, "supplies": {"column": column, "values": supplied}, "hidden": {}}
+        )
+        pointer = pointer | {"version": version, "layers": layers}
+        self.publish(name, pointer)
+        return pointer
 
-        Layers are read newest first; each contributes the partition values it
-        supplies that no newer layer supplies (a filter on the partition
-        column, so Spark prunes the other partitions)."""
+    def read(self, name: str, pointer: dict | None = None) -> DataFrame:
+        """The committed version of ``name`` (or the version ``pointer`` names)."""
         pointer = pointer or self.current(name)
         if pointer is None:
             raise FileNotFoundError(f"table {name} has no committed version in {self.root}")
         schema = T.StructType.fromJson(json.loads(pointer["schema"]))
-        types = {f.name: f.dataType for f in schema.fields}
-        parts: list[DataFrame] = []
-        hidden: list[tuple[str, list]] = []
-        for layer in reversed(pointer["layers"]):
-            df = self.spark.read.schema(schema).parquet(layer["path"]).select(*schema.names)
-            keep = F.lit(True)
-            supplies = layer["supplies"]
-            if supplies is not None:
-                keep = keep & _member(supplies["column"], supplies["values"], types)
-            for column, values in hidden:
-                keep = keep & ~_member(column, values, types)
-            parts.append(df if supplies is None and not hidden else df.filter(keep))
-            if supplies is None:
-                break
-            hidden.append((supplies["column"], supplies["values"]))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-
-def _encode(value):
-    return None if value is None else str(value)
-
-
-def _member(column: str, values: list, types: dict) -> F.Column:
-    """Null-safe, never-NULL membership of ``column`` in encoded ``values``."""
-    known = [F.lit(v).cast(types[column]) for v in values if v is not None]
-    test = F.col(column).isin(*known) if known else F.lit(False)
-    if any(v is None for v in values):
-        test = test | F.col(column).isNull()
-    return F.coalesce(test, F.lit(False))
+        folder = self.table_dir(name)
+        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(
+            *(f"{folder}/{VERSION}={layer['version']}" for layer in pointer["layers"])
+        )
+        for layer in pointer["layers"]:
+            for column, values in layer["hidden"].items():
+                hidden = (F.col(VERSION) == layer["version"]) & _member(column, values, schema)
+                rows = rows.filter(~hidden)
+        return rows.select(*schema.names)
+
+
+def _member(column: str, values: list[str | None], schema: T.StructType) -> Column:
+    """Membership of ``column`` in ``values``, written as text; never NULL."""
+    known = [F.lit(v).cast(schema[column].dataType) for v in values if v is not None]
+    test = F.coalesce(F.col(column).isin(*known), F.lit(False)) if known else F.lit(False)
+    return test | F.col(column).isNull() if None in values else test

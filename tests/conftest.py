@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from ledgerloom import jobs
 from ledgerloom.session import build_session
 from ledgerloom.sources.tables import source_path
 
@@ -53,9 +54,17 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def add_close_tables(con, spark, folder: str, work) -> None:
+    """Views of the tables that the close writes for a source folder."""
+    for name, job in (("actuals", jobs.build_actuals), ("unified", jobs.consolidate_financials)):
+        job(spark, folder).write.parquet(str(work / name))
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{work / name}/*.parquet')")
+
+
 @pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck(spark, sf_dir, tmp_path_factory):
     con = duckdb_over(sf_dir)
+    add_close_tables(con, spark, sf_dir, tmp_path_factory.mktemp("close"))
     yield con
     con.close()
 
@@ -66,7 +75,8 @@ def odd_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_duck(odd_dir):
+def odd_duck(spark, odd_dir, tmp_path_factory):
     con = duckdb_over(odd_dir)
+    add_close_tables(con, spark, odd_dir, tmp_path_factory.mktemp("close"))
     yield con
     con.close()

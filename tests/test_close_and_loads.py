@@ -62,13 +62,18 @@ def test_load_rejects_a_delivery_with_the_wrong_types(spark, tmp_path):
 def test_load_quarantines_and_replaces_on_rerun(spark, odd_dir, tmp_path):
     store = TableStore(spark, str(tmp_path))
     delivery = read_source(spark, odd_dir, "ledger_lines", enforce=True)
-    report = loads.load_ledger_lines(delivery, store)
-    loads.load_ledger_lines(delivery, store)
+    report = loads.load_ledger_lines(delivery, store, "first")
+    loads.load_ledger_lines(delivery, store, "first")
     loaded = store.read(loads.LEDGER).count()
     quarantined = store.read(loads.LEDGER_QUARANTINE).count()
     assert loaded + quarantined == delivery.count()
     totals = report.agg(F.sum("loaded"), F.sum("quarantined")).collect()[0]
     assert (totals[0], totals[1]) == (loaded, quarantined)
+    # Another delivery leaves the first alone.
+    loads.load_ledger_lines(delivery.limit(50), store, "second")
+    loads.load_ledger_lines(delivery.limit(50), store, "second")
+    rows = {r.delivery: r.loaded + r.quarantined for r in loads.delivery_totals(store).collect()}
+    assert rows == {"first": delivery.count(), "second": 50}
 
 
 def test_merge_is_idempotent_and_order_free(spark, odd_dir, tmp_path):
