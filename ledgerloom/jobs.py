@@ -4,8 +4,8 @@ Every function takes a SparkSession and the folder holding the source tables
 (``<source_dir>/<table>.parquet``) and returns the job's result as a
 DataFrame.  Jobs that maintain tables write them to the ``TableStore`` the
 session names (``ledgerloom.warehouse``, else a folder in Spark's warehouse
-folder) and return what they wrote.  Defaults are the close's standard
-parameters; the plan modules take them as arguments.
+folder) and return what they wrote.  The close and the
+reports on it take a month's parameters as ``CloseParams``.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from ledgerloom.plans import (
 from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans import consolidate as consolidate_plan
 from ledgerloom.plans import forecasts as forecasts_plan
+from ledgerloom.plans.close import CloseParams
 from ledgerloom.sources.inputs import SourceSet
 from ledgerloom.sources.store import TableStore, default_root
 from ledgerloom.sources.tables import read_source
@@ -35,6 +36,7 @@ from ledgerloom.streaming.common import table_stream
 
 # Period rebuilt by ``refresh_actuals_month``: the last month before the cutoff.
 DEFAULT_REFRESH_PERIOD = dt.date(2024, 7, 31)
+STANDARD = CloseParams()
 
 
 # -- building blocks shared by the entries ------------------------------
@@ -53,19 +55,14 @@ def _actuals(src: SourceSet, cutoff: dt.date = actuals_plan.DEFAULT_CUTOFF) -> D
     )
 
 
-def _restated(src: SourceSet) -> DataFrame:
-    return forecasts_plan.restate_scenarios(src.scenario_import, src.seeds)
+def _restated(src: SourceSet, params: CloseParams) -> DataFrame:
+    return forecasts_plan.restate_scenarios(src.scenario_import, src.seeds, params.renames)
 
 
-def _actualized(src: SourceSet, actuals: DataFrame) -> DataFrame:
-    return forecasts_plan.actualize_forecast(_restated(src), actuals)
-
-
-def _unified(src: SourceSet) -> DataFrame:
+def _unified(src: SourceSet, params: CloseParams) -> DataFrame:
     return consolidate_plan.consolidate_close(
-        _actuals(src), _restated(src), src.ops_archive,
-        forecasts_plan.DEFAULT_YEAR, forecasts_plan.DEFAULT_THROUGH_MONTH,
-        forecasts_plan.DEFAULT_LABEL,
+        _actuals(src, params.cutoff), _restated(src, params), src.ops_archive,
+        params.year, params.through_month, params.label,
     )
 
 
@@ -76,66 +73,88 @@ def _report(src: SourceSet) -> DataFrame:
 
 
 # -- the close -----------------------------------------------------------
-def build_actuals(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_actuals(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Write the actuals table (partitioned by scenario and period) and return it."""
     store = store_for(spark, source_dir)
-    pointer = store.write(close.ACTUALS, _actuals(SourceSet(spark, source_dir)),
+    pointer = store.write(close.ACTUALS, _actuals(SourceSet(spark, source_dir), params.cutoff),
                           close.ACTUALS_PARTITIONS)
     return store.read(close.ACTUALS, pointer)
 
 
-def restate_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
+def restate_scenarios(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Replace the forecast master with the restated planning import and return it."""
     store = store_for(spark, source_dir)
-    pointer = store.write(close.FORECAST_MASTER, _restated(SourceSet(spark, source_dir)),
+    pointer = store.write(close.FORECAST_MASTER, _restated(SourceSet(spark, source_dir), params),
                           close.MASTER_PARTITIONS, {"stage": "restated"})
     return store.read(close.FORECAST_MASTER, pointer)
 
 
-def actualize_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+def actualize_forecast(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Write the actualized forecast master (derived from the restated master,
     so repeating the job never appends the actuals twice) and return it."""
     src = SourceSet(spark, source_dir)
     store = store_for(spark, source_dir)
-    pointer = store.write(close.FORECAST_MASTER, _actualized(src, _actuals(src)),
+    actualized = forecasts_plan.actualize_forecast(
+        _restated(src, params), _actuals(src, params.cutoff),
+        params.year, params.through_month, params.label,
+    )
+    pointer = store.write(close.FORECAST_MASTER, actualized,
                           close.MASTER_PARTITIONS, {"stage": "actualized"})
     return store.read(close.FORECAST_MASTER, pointer)
 
 
-def consolidate_financials(spark: SparkSession, source_dir: str) -> DataFrame:
+def consolidate_financials(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Write the unified reporting table and return it."""
     store = store_for(spark, source_dir)
-    pointer = store.write(close.UNIFIED, _unified(SourceSet(spark, source_dir)),
+    pointer = store.write(close.UNIFIED, _unified(SourceSet(spark, source_dir), params),
                           close.UNIFIED_PARTITIONS)
     return store.read(close.UNIFIED, pointer)
 
 
-def summarize_financials(spark: SparkSession, source_dir: str) -> DataFrame:
+def summarize_financials(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Write the dashboard summary of the unified table and return it."""
     store = store_for(spark, source_dir)
-    summary = consolidate_plan.summarize_financials(_unified(SourceSet(spark, source_dir)))
+    summary = consolidate_plan.summarize_financials(_unified(SourceSet(spark, source_dir), params))
     return store.read(close.SUMMARY, store.write(close.SUMMARY, summary))
 
 
-def period_close(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_close(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Run the whole close, writing every table; return the summary."""
-    return close.period_close(SourceSet(spark, source_dir), store_for(spark, source_dir))
+    return close.period_close(SourceSet(spark, source_dir), store_for(spark, source_dir), params)
 
 
-def resume_period_close(spark: SparkSession, source_dir: str) -> DataFrame:
+def resume_period_close(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Finish an interrupted close with the standard parameters; return the summary."""
-    return close.resume_period_close(SourceSet(spark, source_dir), store_for(spark, source_dir))
+    return close.resume_period_close(SourceSet(spark, source_dir), store_for(spark, source_dir), params)
 
 
-def restate_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def restate_history(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Rebuild the close's tables without actualizing; return the summary."""
-    return close.restate_history(SourceSet(spark, source_dir), store_for(spark, source_dir))
+    return close.restate_history(SourceSet(spark, source_dir), store_for(spark, source_dir), params)
 
 
-def refresh_actuals_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the last closed month of the actuals table; return the table."""
+def refresh_actuals_month(
+    spark: SparkSession, source_dir: str, period: dt.date = DEFAULT_REFRESH_PERIOD
+) -> DataFrame:
+    """Rebuild one month, by default the last closed one, of the actuals table; return the table."""
     return close.refresh_actuals_month(
-        SourceSet(spark, source_dir), store_for(spark, source_dir), DEFAULT_REFRESH_PERIOD
+        SourceSet(spark, source_dir), store_for(spark, source_dir), period
     )
 
 
@@ -147,12 +166,14 @@ def bucket_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     return actuals_plan.bucket_mapping(src.ledger_lines, src.seeds)
 
 
-def sub_category_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+def sub_category_rule(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """The sub-category each (bucket, project group, location, account sub-category)
     combination of actuals gets, with its line count."""
     src = SourceSet(spark, source_dir)
     lines = current_lines(src.ledger_lines).filter(
-        F.col("accounting_period_end_date") < F.lit(actuals_plan.DEFAULT_CUTOFF)
+        F.col("accounting_period_end_date") < F.lit(params.cutoff)
     )
     enriched = actuals_plan.enrich_ledger(lines, src.seeds, src.po_headers,
                                           src.is_small("po_headers"))
@@ -162,69 +183,93 @@ def sub_category_rule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- reports on the unified table and actuals ------------------------------
-def disposal_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def disposal_lines(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Asset write-offs reclassified as non-cash disposals, per scenario, month and account."""
-    return reporting.disposal_lines(_unified(SourceSet(spark, source_dir)))
+    return reporting.disposal_lines(_unified(SourceSet(spark, source_dir), params))
 
 
-def capex_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+def capex_by_project(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Capital spend per scenario, month, project group and sub-category."""
-    return reporting.capex_by_project(_unified(SourceSet(spark, source_dir)))
+    return reporting.capex_by_project(_unified(SourceSet(spark, source_dir), params))
 
 
-def department_spend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def department_spend_by_month(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Operating spend per scenario, month, division and department."""
-    return reporting.department_spend_by_month(_unified(SourceSet(spark, source_dir)))
+    return reporting.department_spend_by_month(_unified(SourceSet(spark, source_dir), params))
 
 
-def monthly_pl_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_pl_by_line(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Amounts and line counts per scenario, month, P&L line and category."""
-    return reporting.monthly_pl_by_line(_unified(SourceSet(spark, source_dir)))
+    return reporting.monthly_pl_by_line(_unified(SourceSet(spark, source_dir), params))
 
 
-def scenario_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+def scenario_variance(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Actuals against the Budget 24v1 plan per month and bucket, with the variance."""
-    return reporting.scenario_variance(_unified(SourceSet(spark, source_dir)))
+    return reporting.scenario_variance(_unified(SourceSet(spark, source_dir), params))
 
 
-def ytd_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+def ytd_by_bucket(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Monthly and year-to-date amounts per scenario and bucket."""
-    return reporting.ytd_by_bucket(_unified(SourceSet(spark, source_dir)))
+    return reporting.ytd_by_bucket(_unified(SourceSet(spark, source_dir), params))
 
 
-def top_vendors_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_vendors_by_spend(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Per calendar year, the ten vendors with the largest actual opex plus capex."""
-    return reporting.top_vendors_by_spend(_unified(SourceSet(spark, source_dir)))
+    return reporting.top_vendors_by_spend(_unified(SourceSet(spark, source_dir), params))
 
 
-def reconcile_summary_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconcile_summary_totals(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Per scenario, unified rows and totals against the summary's totals."""
-    unified = _unified(SourceSet(spark, source_dir))
+    unified = _unified(SourceSet(spark, source_dir), params)
     return reporting.reconcile_summary_totals(
         unified, consolidate_plan.summarize_financials(unified)
     )
 
 
-def approx_vendor_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_vendor_count(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Estimated distinct vendors (HyperLogLog++, within 5%) per year and bucket of actual
     spend."""
-    return reporting.approx_vendor_count(_unified(SourceSet(spark, source_dir)))
+    return reporting.approx_vendor_count(_unified(SourceSet(spark, source_dir), params))
 
 
-def amount_median_by_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+def amount_median_by_bucket(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Exact median, least and greatest actual line amount per bucket."""
-    return reporting.amount_median_by_bucket(_actuals(SourceSet(spark, source_dir)))
+    return reporting.amount_median_by_bucket(_actuals(SourceSet(spark, source_dir), params.cutoff))
 
 
-def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_amount_quantiles(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of actual amounts per bucket."""
-    return reporting.approx_amount_quantiles(_actuals(SourceSet(spark, source_dir)))
+    return reporting.approx_amount_quantiles(_actuals(SourceSet(spark, source_dir), params.cutoff))
 
 
-def dollars_per_mile(spark: SparkSession, source_dir: str) -> DataFrame:
+def dollars_per_mile(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Monthly dollars per mile of each non-mileage bucket for the Actuals scenario."""
     src = SourceSet(spark, source_dir)
-    return fleet.dollars_per_mile(_unified(src), src.fleet_mileage)
+    return fleet.dollars_per_mile(_unified(src, params), src.fleet_mileage)
 
 
 def miles_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from ledgerloom import jobs
 from ledgerloom.plans import close, fleet
 from ledgerloom.plans.forecasts import restate_scenarios
 from ledgerloom.schemas import UNIFIED_LAYOUT, names
@@ -58,6 +59,16 @@ def test_restated_scenarios_keep_an_empty_name(spark, sf_dir, tmp_path):
     assert stored.where("scenario is null").count() == built.where("scenario is null").count()
 
 
+def test_another_months_close_and_its_reports_agree(spark, sf_dir):
+    august = close.CloseParams(cutoff=dt.date(2024, 9, 1), through_month=8, label="2024 8+4")
+    summary = jobs.period_close(spark, sf_dir, august).where("scenario = '2024 8+4'")
+    report = jobs.monthly_pl_by_line(spark, sf_dir, august).where("scenario = '2024 8+4'")
+    totals = [df.selectExpr("round(sum(amount), 2)", "count(distinct accounting_period_end_date)").first() for df in (summary, report)]
+    assert totals[0] == totals[1] and totals[0][0] is not None
+    periods = jobs.build_actuals(spark, sf_dir, august).selectExpr("max(accounting_period_end_date)")
+    assert periods.first()[0] == dt.date(2024, 8, 31)
+
+
 def test_streams_read_tables_that_are_folders(spark, sf_dir, tmp_path):
     read_source(spark, sf_dir, "fleet_mileage").repartition(3).write.parquet(str(tmp_path / "in/fleet_mileage.parquet"))
     stores = (TableStore(spark, str(tmp_path / name)) for name in ("file", "folder"))
