@@ -8,7 +8,7 @@ groups of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules
@@ -181,16 +181,38 @@ def approx_vendor_count(unified: DataFrame, relative_sd: float = 0.01) -> DataFr
 
 
 def amount_median_by_bucket(actuals: DataFrame) -> DataFrame:
-    """Exact median, least and greatest actual line amount per bucket."""
+    """Exact median, least and greatest actual line amount per bucket.
+
+    A quantile sketch brackets the middle hundredths of each bucket. Only amounts
+    inside the bracket are ranked, above the number of those below it, so no task
+    holds or sorts a whole bucket."""
+    amounts = actuals.filter(F.col("amount").isNotNull()).select("bucket1", "amount")
+    buckets = amounts.groupBy(F.col("bucket1").alias("bucket")).agg(
+        F.count("amount").alias("n"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+        F.percentile_approx("amount", [0.49, 0.51], 10_000).alias("bracket"),
+    )
+    keys = ["bucket", "n", "min_amount", "max_amount"]
+    inside = F.when(F.col("amount") >= F.col("bracket")[0], F.col("amount"))
+    counts = (
+        amounts.join(buckets, F.col("bucket1").eqNullSafe(F.col("bucket")))
+        .filter(F.col("amount") <= F.col("bracket")[1])
+        .groupBy(*keys, inside.alias("value"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    # The amounts below the bracket share one NULL value, which sorts first.
+    upto = F.sum("lines").over(Window.partitionBy("bucket").orderBy("value"))
+
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("upto") >= rank, F.col("value")))
+
+    lower, upper = F.ceil(F.col("n") / 2), F.floor(F.col("n") / 2) + 1
     return (
-        actuals.filter(F.col("amount").isNotNull())
-        .groupBy("bucket1")
-        .agg(
-            F.count("amount").alias("n"),
-            F.median("amount").alias("median"),
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-        )
+        counts.withColumn("upto", upto)
+        .groupBy(*keys)
+        .agg(((at_rank(lower) + at_rank(upper)) / 2).alias("median"))
+        .select(F.col("bucket").alias("bucket1"), "n", "median", "min_amount", "max_amount")
     )
 
 
