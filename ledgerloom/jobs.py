@@ -13,13 +13,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.versions import current_lines
 from ledgerloom.plans import (
-    activity, close, fleet, learning, loads, purchasing, quality, reporting, workforce,
+    activity, changes, close, fleet, learning, loads, purchasing, quality, reporting, workforce,
 )
 from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans import consolidate as consolidate_plan
@@ -36,6 +37,7 @@ from ledgerloom.streaming.common import table_stream
 
 # Period rebuilt by ``refresh_actuals_month``: the last month before the cutoff.
 DEFAULT_REFRESH_PERIOD = dt.date(2024, 7, 31)
+DEFAULT_REPORT_MONTH = dt.date(2024, 8, 31)
 STANDARD = CloseParams()
 
 
@@ -66,6 +68,11 @@ def _unified(src: SourceSet, params: CloseParams) -> DataFrame:
     )
 
 
+def _all_actuals(src: SourceSet) -> DataFrame:
+    """Actuals of every month, for jobs that compare with what closed later."""
+    return _actuals(src, dt.date(9999, 12, 31))
+
+
 def _report(src: SourceSet) -> DataFrame:
     return purchasing.po_line_report(
         src.po_lines, src.po_headers, src.seeds, src.is_small("po_headers")
@@ -158,6 +165,15 @@ def refresh_actuals_month(
     )
 
 
+def month_end_report(
+    spark: SparkSession, source_dir: str, month: dt.date = DEFAULT_REPORT_MONTH
+) -> DataFrame:
+    """Close ``month``, writing every table, and report it against plan, prior year and outlook."""
+    params, store = CloseParams.for_month(month), store_for(spark, source_dir)
+    close.period_close(SourceSet(spark, source_dir), store, params)
+    return reporting.month_end_report(store.read(close.UNIFIED), month, params.label)
+
+
 # -- rule inspection -----------------------------------------------------
 def bucket_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bucket each (account, department) pair of the current ledger gets, with the lookup
@@ -182,6 +198,28 @@ def sub_category_rule(
     )
 
 
+def bucket_change_impact(
+    spark: SparkSession, source_dir: str, new_buckets: Mapping[int, str] = changes.DEFAULT_BUCKET_CHANGES
+) -> DataFrame:
+    """Amounts that would move between buckets if accounts were re-bucketed."""
+    src = SourceSet(spark, source_dir)
+    carry = changes.BUCKET_INPUTS
+    actuals = actuals_plan.build_actuals(
+        src.ledger_lines, src.seeds, src.po_headers,
+        po_headers_small=src.is_small("po_headers"), carry=carry,
+    )
+    restated = forecasts_plan.restate_scenarios(src.scenario_import, src.seeds, carry=carry)
+    return changes.bucket_change_impact(actuals, restated, new_buckets)
+
+
+def post_close_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actuals as the ledger stood shortly after the close against the ledger now."""
+    src = SourceSet(spark, source_dir)
+    return changes.post_close_changes(
+        src.ledger_lines, src.seeds, src.po_headers, po_headers_small=src.is_small("po_headers")
+    )
+
+
 # -- reports on the unified table and actuals ------------------------------
 def disposal_lines(
     spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
@@ -294,6 +332,11 @@ def po_remaining_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchasing.po_remaining_by_supplier(_report(SourceSet(spark, source_dir)))
 
 
+def po_receipt_accruals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods and services received on POs but not yet billed."""
+    return purchasing.po_receipt_accruals(_report(SourceSet(spark, source_dir)))
+
+
 def open_po_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remaining PO balances by supplier, currency and age band."""
     return purchasing.open_po_aging(_report(SourceSet(spark, source_dir)))
@@ -370,6 +413,13 @@ def vendor_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def duplicate_vendor_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendor documents that may have been booked twice."""
+    return quality.duplicate_vendor_documents(
+        current_lines(read_source(spark, source_dir, "ledger_lines"))
+    )
+
+
 # -- loads ------------------------------------------------------------------------
 def load_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a ledger delivery with its declared schema, quarantining unusable rows; report per
@@ -433,29 +483,59 @@ def stream_activity_median(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- learned jobs ---------------------------------------------------------------------
-def forecast_bucket_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_bucket_amounts(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """Learned monthly amounts per bucket for the open months of the close year."""
-    src = SourceSet(spark, source_dir)
-    # Fit on every actual month; the forecast itself uses only months before
-    # the close's cutoff.
-    history = actuals_plan.build_actuals(
-        src.ledger_lines, src.seeds, src.po_headers, dt.date(9999, 12, 31),
-        po_headers_small=src.is_small("po_headers"),
+    return learning.forecast_bucket_amounts(
+        _actuals(SourceSet(spark, source_dir), params.cutoff), params.cutoff
     )
-    return learning.forecast_bucket_amounts(history)
 
 
-def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_accuracy(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
     """The learned forecast against the months that closed after the cutoff."""
+    return learning.forecast_accuracy(_all_actuals(SourceSet(spark, source_dir)), params.cutoff)
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The learned forecast replayed at past cutoffs, beside the historic mean."""
+    return learning.forecast_backtest(_all_actuals(SourceSet(spark, source_dir)))
+
+
+def plan_forecast_accuracy(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
+    """Every plan scenario against the months that closed after the cutoff. The actuals that
+    a close folds into the forecast master lie before its cutoff, so the plans suffice."""
     src = SourceSet(spark, source_dir)
-    history = actuals_plan.build_actuals(
-        src.ledger_lines, src.seeds, src.po_headers, dt.date(9999, 12, 31),
-        po_headers_small=src.is_small("po_headers"),
-    )
-    return learning.forecast_accuracy(history)
+    plans = forecasts_plan.relabel_live(_restated(src, params), params.label)
+    return reporting.plan_forecast_accuracy(plans, _all_actuals(src), params.cutoff)
+
+
+def _bucket_evidence(spark: SparkSession, source_dir: str, mapped: DataFrame) -> DataFrame:
+    store, name = store_for(spark, source_dir), "bucket_evidence"
+    return store.read(name, store.write(name, learning.bucket_evidence(mapped)))
 
 
 def classify_unmapped_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """A proposed bucket for every current line whose account has no seed row."""
     src = SourceSet(spark, source_dir)
-    return learning.classify_unmapped_lines(src.ledger_lines, src.seeds)
+    mapped, unmapped = learning.lines_by_mapping(src.ledger_lines, src.seeds)
+    return learning.classify_unmapped_lines(_bucket_evidence(spark, source_dir, mapped), unmapped)
+
+
+def classify_unmapped_accuracy(
+    spark: SparkSession, source_dir: str, cutoff: dt.date = STANDARD.cutoff, months: int = 3
+) -> DataFrame:
+    """How often proposed buckets are right on the mapped lines of the last ``months`` months
+    before ``cutoff``, learned from the months before those."""
+    src = SourceSet(spark, source_dir)
+    rows = actuals_plan.build_actuals(
+        src.ledger_lines, src.seeds, src.po_headers, cutoff, src.is_small("po_headers"),
+        carry=("entity", "entity_name", "department_no_hierarchy_id"),
+    ).filter("child is not null").withColumnRenamed("bucket1", "_bucket")
+    held_out = F.col("accounting_period_end_date") >= F.add_months(F.lit(cutoff), -months)
+    evidence = _bucket_evidence(spark, source_dir, rows.filter(~held_out))
+    return learning.classification_accuracy(evidence, rows.filter(held_out))

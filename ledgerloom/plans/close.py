@@ -22,11 +22,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules
 from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans import consolidate as consolidate_plan
 from ledgerloom.plans import forecasts as forecasts_plan
+from ledgerloom.schemas import SCALED_SUM
 from ledgerloom.sources.files import inputs_state, read_text, replace_text
 from ledgerloom.sources.inputs import SourceSet
 from ledgerloom.sources.store import TableStore
@@ -39,6 +41,7 @@ SUMMARY = "summary"
 ACTUALS_PARTITIONS = ("scenario", "accounting_period_end_date")
 MASTER_PARTITIONS = ("scenario",)
 UNIFIED_PARTITIONS = ("scenario",)
+PERIOD = "accounting_period_end_date"
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,16 @@ class CloseParams:
     through_month: int = forecasts_plan.DEFAULT_THROUGH_MONTH
     label: str = forecasts_plan.DEFAULT_LABEL
 
+    @classmethod
+    def for_month(cls, month: dt.date) -> CloseParams:
+        """The close of ``month`` (its last day): actuals through it, forecast from then on."""
+        return cls(
+            cutoff=month + dt.timedelta(days=1),
+            year=month.year,
+            through_month=month.month,
+            label=f"{month.year} {month.month}+{12 - month.month}",
+        )
+
     def as_json(self) -> dict:
         return {
             "cutoff": self.cutoff.isoformat(),
@@ -229,3 +242,67 @@ def refresh_actuals_month(
     # the old or the new period, never a mix, and other periods are untouched.
     store.replace_partitions(ACTUALS, fresh, "accounting_period_end_date", [period])
     return store.read(ACTUALS)
+
+
+def changed_periods(before: DataFrame, after: DataFrame) -> list[dt.date]:
+    """Periods whose rows differ, in any value or in how often a row occurs."""
+    counted = before.withColumn("_n", F.lit(1)).unionByName(after.withColumn("_n", F.lit(-1)))
+    differing = counted.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).filter("_n != 0")
+    return sorted(r[0] for r in differing.select(PERIOD).distinct().collect())
+
+
+def update_close(
+    sources: SourceSet, store: TableStore, since: dt.datetime, params: CloseParams | None = None
+) -> DataFrame:
+    """Bring a finished close up to date with the ledger rows modified after ``since``.
+
+    Only periods that hold a version of a late line are rebuilt, and only those whose rows
+    then differ are written. The four tables are published once all are ready. Returns the
+    unified table's rows and amount per period and whether the update changed it."""
+    params = params or CloseParams()
+    ledger = sources.ledger_lines
+    late = ledger.filter(F.col("last_modified") > F.lit(since.isoformat(" ")).cast("timestamp_ntz"))
+    versions = ledger.filter(F.col(PERIOD) < F.lit(params.cutoff)).join(
+        late.select("line_id").distinct(), "line_id", "left_semi"
+    )
+    periods = [r[0] for r in versions.select(PERIOD).distinct().collect()]
+    updated: dict[str, dict] = {}
+    changed: dict[str, list[dt.date]] = {}
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col(PERIOD).isin(periods))
+
+    def bring_up(table: str, fresh: DataFrame) -> DataFrame:
+        changed[table] = changed_periods(touched(store.read(table)), fresh)
+        if changed[table]:
+            updated[table] = store.replace_partitions(table, fresh, PERIOD, changed[table], publish=False)
+        return touched(store.read(table, updated.get(table)))
+
+    before = store.read(UNIFIED)
+    if periods:
+        rebuilt = store.write("late_actuals", touched(actuals_plan.build_actuals(
+            ledger, sources.seeds, sources.po_headers, params.cutoff,
+            po_headers_small=sources.is_small("po_headers"),
+        )), publish=False)
+        actuals = bring_up(ACTUALS, store.read("late_actuals", rebuilt))
+        restated = forecasts_plan.restate_scenarios(sources.scenario_import, sources.seeds, params.renames)
+        master = bring_up(FORECAST_MASTER, forecasts_plan.actualize_forecast(
+            touched(restated), actuals, params.year, params.through_month, params.label
+        ))
+        unified = bring_up(UNIFIED, consolidate_plan.consolidate_financials(
+            actuals, master, touched(sources.ops_archive)
+        ))
+        bring_up(SUMMARY, consolidate_plan.summarize_financials(unified))
+        for table, pointer in updated.items():
+            store.publish(table, pointer)
+
+    zero = F.lit(0).cast(SCALED_SUM)
+    after = store.read(UNIFIED).select(PERIOD, F.col("amount").cast(SCALED_SUM).alias("amount"), F.lit(1).alias("n"))
+    gone = before.select(PERIOD).distinct().select(PERIOD, zero.alias("amount"), F.lit(0).alias("n"))
+    is_changed = F.coalesce(F.col(PERIOD).isin(changed.get(UNIFIED, [])), F.lit(False))
+    return (
+        after.unionByName(gone)
+        .groupBy(PERIOD)
+        .agg(F.sum("n").alias("rows"), F.coalesce(F.sum("amount"), zero).cast("double").alias("amount"))
+        .withColumn("changed", is_changed)
+    )

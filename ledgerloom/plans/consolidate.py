@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules
 from ledgerloom.functions.numeric import scaled_sum, to_thousands
+from ledgerloom.plans.forecasts import relabel_live
 from ledgerloom.schemas import SUMMARY_KEYS, UNIFIED_LAYOUT, names
 
 UNIFIED_COLUMNS = names(UNIFIED_LAYOUT)
@@ -97,13 +98,9 @@ def consolidate_close(
             .otherwise(F.array(F.col("scenario")))
         ),
     )
-    relabelled = restated.withColumn(
-        "scenario",
-        F.when(F.col("scenario") == F.lit("Live"), F.lit(label)).otherwise(F.col("scenario")),
-    )
     stacked = (
         ledger_to_unified(fanned)
-        .unionByName(ledger_to_unified(relabelled))
+        .unionByName(ledger_to_unified(relabel_live(restated, label)))
         .unionByName(archive_to_unified(ops_archive))
     )
     return reclass_disposals(stacked)

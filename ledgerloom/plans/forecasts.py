@@ -31,9 +31,13 @@ DEFAULT_LABEL = "2024 1+11"
 
 
 def restate_scenarios(
-    scenario_import: DataFrame, seeds: Seeds, renames: Mapping[str, str] | None = None
+    scenario_import: DataFrame,
+    seeds: Seeds,
+    renames: Mapping[str, str] | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Rebuild the forecast master from the planning import (see module doc)."""
+    """Rebuild the forecast master from the planning import (see module doc).
+    ``carry`` names looked-up columns passed through after the 51."""
     renames = rules.DEFAULT_RENAMES if renames is None else renames
     g = seeds.lookup(
         "gl_accounts",
@@ -135,7 +139,7 @@ def restate_scenarios(
         "project": F.col("project"),
     }
     assert list(cols) == names(LEDGER_LAYOUT)
-    staged = enriched.select(*[c.alias(n) for n, c in cols.items()])
+    staged = enriched.select(*[c.alias(n) for n, c in cols.items()], *carry)
     # The sub-category rule reads the bucket computed above; a second
     # projection keeps Catalyst from repeating the bucket CASE inside it.
     return staged.withColumn(
@@ -173,7 +177,12 @@ def actualize_forecast(
     stacked = forecasts.select(*cols).unionByName(
         closed_month_actuals(actuals.select(*cols), year, through_month)
     )
-    return stacked.withColumn(
-        "scenario",
-        F.when(F.col("scenario") == F.lit(LIVE), F.lit(label)).otherwise(F.col("scenario")),
+    return relabel_live(stacked, label)
+
+
+def relabel_live(forecasts: DataFrame, label: str) -> DataFrame:
+    """``forecasts`` with the ``Live`` scenario renamed to ``label``."""
+    scenario = F.col("scenario")
+    return forecasts.withColumn(
+        "scenario", F.when(scenario == F.lit(LIVE), F.lit(label)).otherwise(scenario)
     )

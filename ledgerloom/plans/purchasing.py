@@ -27,7 +27,7 @@ from ledgerloom.functions.codes import account_code_fields, is_malformed_account
 from ledgerloom.functions.numeric import exact_sum, round_money
 from ledgerloom.operators.lookups import maybe_broadcast
 from ledgerloom.operators.versions import CURRENT_LINES_CTE
-from ledgerloom.schemas import MONEY, PO_REPORT_LAYOUT, names
+from ledgerloom.schemas import MONEY, MONEY_SUM, PO_REPORT_LAYOUT, names
 from ledgerloom.sources.seeds import Seeds
 
 PREPAID_ACCOUNT = "1500 - Prepaids - Automated"
@@ -197,6 +197,29 @@ def po_remaining_by_supplier(report: DataFrame) -> DataFrame:
     )
 
 
+def po_receipt_accruals(report: DataFrame) -> DataFrame:
+    """What has been received but not yet billed, per account, department and currency.
+
+    Each line is valued alone, so one billed ahead of its receipt (``billed_ahead``) never
+    lowers the accrual of another."""
+    received = F.when(
+        F.col("quantity").isNotNull(),
+        round_money(round_money(F.col("received")) * round_money(F.col("price"))),
+    ).otherwise(F.col("received"))
+    zero = F.lit(0).cast(MONEY_SUM)
+    lines = report.withColumn("received_value", F.coalesce(received.cast(MONEY_SUM), zero)).withColumn(
+        "billed", F.coalesce(F.col("total_billed").cast(MONEY_SUM), zero)
+    )
+    open_value = F.col("received_value") - F.col("billed")
+    return lines.groupBy("account_id", "department_child_1", "currency_code").agg(
+        F.count(F.lit(1)).alias("lines"),
+        exact_sum(F.col("received_value")).alias("received_value"),
+        exact_sum(F.col("billed")).alias("billed"),
+        exact_sum(F.greatest(open_value, zero)).alias("accrual"),
+        exact_sum(F.greatest(-open_value, zero)).alias("billed_ahead"),
+    )
+
+
 def po_line_exceptions(
     po_lines: DataFrame, po_headers: DataFrame, seeds: Seeds, headers_small: bool = False
 ) -> DataFrame:

@@ -7,7 +7,7 @@ seed keys (which multiply rows in every join) and vendors spelled several ways.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import exact_sum
@@ -15,6 +15,9 @@ from ledgerloom.operators.lookups import maybe_broadcast, spread_null_keys
 from ledgerloom.operators.versions import CURRENT_LINES_CTE
 from ledgerloom.sources.seeds import Seeds
 
+# Lines of this account count heads, not money.
+HEADCOUNT_ACCOUNT = 9000
+
 
 def duplicate_ledger_lines(ledger_lines: DataFrame) -> DataFrame:
     """Line ids delivered more than once: rows, distinct versions, latest change.
@@ -154,11 +157,64 @@ def vendor_name_variants(current_ledger: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_vendor_documents(current_ledger: DataFrame, days: int = 30) -> DataFrame:
+    """Vendor documents that may have been booked twice: another document of the same
+    vendor, currency and positive total lies at most ``days`` days away.
+
+    Partners are counted from the number of documents per day, so a vendor that bills one
+    amount very often never has its documents compared in pairs."""
+    vendor = F.lower(F.trim(raw_vendor(F.col("entity"), F.col("entity_name"))))
+    documents = (
+        current_ledger.filter(~F.col("account_number").eqNullSafe(F.lit(HEADCOUNT_ACCOUNT)))
+        .select(vendor.alias("vendor"), "currency", F.col("tranid").alias("document_number"), "tran_date", "amount")
+        .dropna()
+        .filter(F.col("vendor") != F.lit(""))
+        .groupBy("vendor", "currency", "document_number")
+        .agg(F.min("tran_date").alias("document_date"), exact_sum(F.col("amount")).alias("amount"))
+        .filter(F.col("amount") > 0)
+    )
+    total = ["vendor", "currency", "amount"]
+    nearby = (
+        Window.partitionBy(*total)
+        .orderBy(F.unix_date("document_date"))
+        .rangeBetween(-days, days)
+    )
+    partners = (
+        documents.groupBy(*total, "document_date")
+        .agg(F.count(F.lit(1)).alias("_documents"))
+        .withColumn("partners", F.sum("_documents").over(nearby) - 1)
+        .filter(F.col("partners") > 0)
+    )
+    return documents.join(partners, [*total, "document_date"]).select(
+        "vendor", "currency", "document_number", "document_date", "amount", "partners"
+    )
+
+
 # What the jobs in this module return, stated a second time in DuckDB SQL over
 # views named after the source tables, with the jobs' default parameters.  The
 # tests run it on the same Parquet files and compare; it is written in another
 # shape than the DataFrame plan (subqueries, self-joins) so a shared mistake is unlikely.
 
+DUPLICATE_VENDOR_DOCUMENTS_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+documents AS (
+    SELECT lower(trim(COALESCE(NULLIF(entity, ''), entity_name), ' ')) AS vendor, currency,
+        tranid AS document_number, min(tran_date) AS document_date,
+        CAST(sum(amount) AS DECIMAL(38, 4)) AS amount
+    FROM current_lines
+    WHERE account_number IS DISTINCT FROM 9000 AND tranid IS NOT NULL AND currency IS NOT NULL
+      AND amount IS NOT NULL
+    GROUP BY ALL
+)
+SELECT a.vendor, a.currency, a.document_number, a.document_date, a.amount, count(*) AS partners
+FROM documents a JOIN documents b
+  ON a.vendor = b.vendor AND a.currency = b.currency AND a.amount = b.amount
+ AND a.document_number <> b.document_number
+ AND abs(date_diff('day', a.document_date, b.document_date)) <= 30
+WHERE a.amount > 0 AND a.vendor <> ''
+GROUP BY ALL"""
+
+
 DUPLICATE_LEDGER_LINES_SQL = """
 SELECT line_id, count(*) AS rows,
     (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger_lines d WHERE d.line_id = l.line_id))

@@ -8,6 +8,8 @@ groups of their own.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -216,6 +218,72 @@ def amount_median_by_bucket(actuals: DataFrame) -> DataFrame:
     )
 
 
+def month_end_report(
+    unified: DataFrame, month: dt.date, label: str, plan: str = DEFAULT_PLAN
+) -> DataFrame:
+    """The management report of a closed ``month`` (its last day) per P&L line, category
+    and bucket: the month against plan and prior year, the year to date, and the full-year
+    outlook, which is the year to date plus the rest of the forecast called ``label``."""
+    period, scenario = F.last_day("accounting_period_end_date"), F.col("scenario")
+    to_date = period.between(dt.date(month.year, 1, 31), month)
+    is_actual, is_plan = scenario == F.lit(ACTUALS), scenario == F.lit(plan)
+    ahead = (scenario == F.lit(label)) & (period > month) & (period <= dt.date(month.year, 12, 31))
+    parts = {
+        "actual": is_actual & (period == F.lit(month)),
+        "plan_amount": is_plan & (period == F.lit(month)),
+        "prior_year_actual": is_actual & (period == F.last_day(F.add_months(F.lit(month), -12))),
+        "ytd_actual": is_actual & to_date,
+        "ytd_plan": is_plan & to_date,
+        "outlook": (is_actual & to_date) | ahead,
+    }
+    in_any = F.lit(False)
+    for part in parts.values():
+        in_any = in_any | part
+    amount, zero = F.col("amount").cast(SCALED_SUM), F.lit(0).cast(SCALED_SUM)
+    return (
+        unified.filter(in_any)
+        .groupBy("p_l_location", "category", "bucket1")
+        .agg(*[
+            F.coalesce(F.sum(F.when(part, amount)), zero).cast("double").alias(name)
+            for name, part in parts.items()
+        ])
+    )
+
+
+def plan_forecast_accuracy(plans: DataFrame, actuals: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Every plan scenario against the actuals that closed later, per bucket and month
+    from ``cutoff`` to the end of its year. A scenario without a plan for a bucket that has
+    actuals counts as having planned 0."""
+    def open_months(rows: DataFrame) -> DataFrame:
+        return rows.filter(
+            F.col("accounting_period_end_date").between(cutoff, dt.date(cutoff.year, 12, 31))
+        )
+
+    plans, keys = open_months(plans), ["bucket1", "accounting_period_end_date"]
+    names = [r[0] for r in plans.select("scenario").distinct().collect()]
+    everyone = F.array(*[F.lit(n).cast("string") for n in names]).cast("array<string>")
+    # Actuals shrink to a row per bucket and month before each scenario gets a copy.
+    actual = open_months(actuals).groupBy(*keys).agg(_exact().alias("actual"))
+    zero = F.lit(0).cast(SCALED_SUM)
+    both = plans.groupBy("scenario", *keys).agg(_exact().alias("forecast")).unionByName(
+        actual.withColumn("scenario", F.explode(everyone)), allowMissingColumns=True
+    )
+    error = F.col("forecast") - F.col("actual")
+    return (
+        both.groupBy("scenario", *keys)
+        .agg(*[F.coalesce(F.max(side), zero).alias(side) for side in ("forecast", "actual")])
+        .select(
+            "scenario", *keys,
+            F.col("forecast").cast("double").alias("forecast"),
+            F.col("actual").cast("double").alias("actual"),
+            error.cast("double").alias("error"),
+            F.when(
+                F.col("actual") != 0, F.abs(error).cast("double") / F.abs("actual").cast("double")
+            ).alias("abs_pct_error"),
+        )
+    )
+
+
 def approx_amount_quantiles(actuals: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of actual amounts per bucket
     (a mergeable quantile sketch; rank error about ``1 / accuracy`` of n)."""

@@ -30,6 +30,12 @@ class SourceSet:
             self._frames[name] = read_source(self.spark, self.source_dir, name)
         return self._frames[name]
 
+    def replace(self, name: str, rows: DataFrame) -> SourceSet:
+        """The same source tables, but for ``rows`` in place of table ``name``."""
+        other = SourceSet(self.spark, self.source_dir, self.max_broadcast_rows)
+        other._frames = self._frames | {name: rows}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -109,6 +109,7 @@ class TableStore:
         column: str,
         values: list | None = None,
         partition_by: Sequence[str] = (),
+        publish: bool = True,
     ) -> dict:
         """Make the rows of ``name`` whose ``column`` is in ``values`` (NULL included
         when listed) exactly those of ``fresh``; other rows stay and are not
@@ -141,7 +142,8 @@ class TableStore:
             {"version": version, "supplies": {"column": column, "values": supplied}, "hidden": {}}
         )
         pointer = pointer | {"version": version, "layers": layers}
-        self.publish(name, pointer)
+        if publish:
+            self.publish(name, pointer)
         return pointer
 
     def read(self, name: str, pointer: dict | None = None) -> DataFrame:

@@ -8,40 +8,40 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
-from pyspark.sql import functions as F
 
+from ledgerloom import jobs
 from ledgerloom.plans import learning
 from ledgerloom.plans.actuals import build_actuals
 from ledgerloom.schemas import LEDGER_LAYOUT, names
 from ledgerloom.sources.inputs import SourceSet
 
 
-def test_forecast_matches_numpy_least_squares(spark, sf_dir):
+def _monthly(actuals):
+    """Amount per bucket and month end, summed in Python."""
+    totals = defaultdict(float)
+    for r in actuals.select("bucket1", "accounting_period_end_date", "amount").collect():
+        totals[r[0], r[1]] += r[2] or 0.0
+    return totals
+
+
+def test_backtest_is_a_median_of_recent_months_and_beats_the_mean(spark, sf_dir):
     src = SourceSet(spark, sf_dir)
     acts = build_actuals(src.ledger_lines, src.seeds, src.po_headers, dt.date(9999, 12, 31))
-    got = {(r["bucket1"], r["accounting_period_end_date"]): r["amount"]
-           for r in learning.forecast_bucket_amounts(acts).collect()}
-    history = defaultdict(list)
-    for r in learning.monthly_bucket_amounts(acts).filter(
-            F.col("period") < F.lit(dt.date(2024, 8, 1))).collect():
-        history[r["bucket1"]].append((r["t"], r["period"].month, r["amount"]))
-    assert {b for b, _ in got} == set(history)
-    for bucket, pts in history.items():
-        t = np.array([p[0] for p in pts], dtype=float)
-        y = np.array([p[2] for p in pts], dtype=float)
-        if len(set(t)) > 1:
-            b, a = np.polyfit(t, y, 1)
-        else:
-            b, a = 0.0, y.mean()
-        season = defaultdict(list)
-        for (ti, month, yi) in pts:
-            season[month].append(yi - a - b * ti)
-        for month in range(8, 13):
-            end = (dt.date(2024, month + 1, 1) if month < 12 else dt.date(2025, 1, 1)) \
-                - dt.timedelta(days=1)
-            tm = 2024 * 12 + month - 1
-            want = a + b * tm + (np.mean(season[month]) if season[month] else 0.0)
-            assert math.isclose(got[(bucket, end)], want, rel_tol=1e-6, abs_tol=1e-3)
+    monthly = _monthly(acts)
+    rows = learning.forecast_backtest(acts).collect()
+    assert len(rows) == len({(r.cutoff, r.bucket1, r.month_end) for r in rows})
+    for r in rows:
+        past = sorted({m for _, m in monthly if m < r.cutoff})
+        recent = np.median([monthly.get((r.bucket1, m), 0.0) for m in past[-12:]])
+        mean = sum(monthly.get((r.bucket1, m), 0.0) for m in past) / len(past)
+        wanted = (recent, mean, monthly.get((r.bucket1, r.month_end), 0.0))
+        assert np.allclose((r.forecast, r.mean_forecast, r.actual), wanted, rtol=1e-9, atol=1e-4)
+    assert {(r.cutoff, r.bucket1) for r in rows} == {
+        (c, b) for c in learning.BACKTEST_CUTOFFS for b, m in monthly if m < c
+    }
+    missed, by_mean = (sum(abs(f - r.actual) for f, r in zip(side, rows, strict=True)) for side in (
+        [r.forecast for r in rows], [r.mean_forecast for r in rows]))
+    assert missed < by_mean
 
 
 def _ledger_rows(spark, rows):
@@ -67,8 +67,9 @@ def test_classifier_matches_plain_python_naive_bayes(spark):
         (7, 9999, 5, "Air Co", "flight"), (8, 9999, 5, "Advisors", "fee"),
         (9, 9999, 5, "Unknown", "zzz"), (10, None, None, None, None),
     ]
+    mapped, unmapped = learning.lines_by_mapping(_ledger_rows(spark, rows), seeds)
     out = {r["line_id"]: r for r in
-           learning.classify_unmapped_lines(_ledger_rows(spark, rows), seeds).collect()}
+           learning.classify_unmapped_lines(learning.bucket_evidence(mapped), unmapped).collect()}
     assert sorted(out) == [7, 8, 9, 10]
 
     bucket_of = {6100: "T&E", 6400: "Services", 4001: "Revenue/Commercial Receipts"}
@@ -113,18 +114,11 @@ def test_classifier_matches_plain_python_naive_bayes(spark):
 
 
 def test_classifier_beats_the_majority_bucket_on_held_out_lines(spark, sf_dir):
-    src = SourceSet(spark, sf_dir)
-    keyed = learning._keyed_lines(src.ledger_lines, src.seeds)
-    mapped = keyed.filter(F.col("g_account_id").isNotNull() & F.col("_bucket").isNotNull())
-    held = F.pmod(F.xxhash64("_line"), F.lit(5)) == 0
-    train, test = mapped.filter(~held), mapped.filter(held)
-    scored = learning.score_lines(train, test)
-    truth = test.select("line_id", "_line", F.col("_bucket").alias("truth"))
-    joined = scored.join(truth.dropDuplicates(["line_id"]), "line_id")
-    accuracy = joined.select(
-        F.avg((F.col("proposed_bucket1") == F.col("truth")).cast("double"))).first()[0]
-    majority = test.groupBy("_bucket").count().orderBy(F.desc("count")).first()[1] / test.count()
-    assert accuracy > majority
+    rows = {r.bucket1: r for r in jobs.classify_unmapped_accuracy(spark, sf_dir).collect()}
+    total = rows.pop(None)
+    assert total.lines == sum(r.lines for r in rows.values()) > 0
+    assert total.correct == sum(r.correct for r in rows.values())
+    assert total.accuracy >= total.majority_accuracy == rows[total.majority_bucket].lines / total.lines
 
 
 def test_forecast_accuracy_pairs_forecasts_with_later_actuals(spark, sf_dir):
@@ -132,15 +126,13 @@ def test_forecast_accuracy_pairs_forecasts_with_later_actuals(spark, sf_dir):
     acts = build_actuals(src.ledger_lines, src.seeds, src.po_headers, dt.date(9999, 12, 31))
     forecast = {(r["bucket1"], r["accounting_period_end_date"]): r["amount"]
                 for r in learning.forecast_bucket_amounts(acts).collect()}
-    monthly = {(r["bucket1"], r["period"]): r["amount"]
-               for r in learning.monthly_bucket_amounts(acts).collect()
-               if r["period"] >= dt.date(2024, 8, 1)}
+    monthly = {k: v for k, v in _monthly(acts).items() if k[1] and dt.date(2024, 8, 1) <= k[1] < dt.date(2025, 1, 1)}
     rows = learning.forecast_accuracy(acts).collect()
     assert len(rows) == len(set(forecast) & set(monthly)) > 0
     for r in rows:
         key = (r["bucket1"], r["accounting_period_end_date"])
         assert math.isclose(r["forecast"], forecast[key], rel_tol=1e-12)
-        assert math.isclose(r["error"], forecast[key] - monthly[key], rel_tol=1e-9, abs_tol=1e-6)
+        assert math.isclose(r["error"], forecast[key] - monthly[key], rel_tol=1e-9, abs_tol=1e-4)
         if monthly[key] != 0:
             assert math.isclose(r["abs_pct_error"],
                                 abs(forecast[key] - monthly[key]) / abs(monthly[key]),

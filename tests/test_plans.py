@@ -20,6 +20,8 @@ TRANSFORMS = [
     "po_line_report", "prepaid_pos", "po_remaining_by_supplier", "po_line_exceptions",
     "po_ledger_reconciliation", "open_po_aging", "headcount_by_location", "headcount_exceptions",
     "trailing_activity_median", "approx_trailing_median", "duplicate_ledger_lines",
+    "bucket_change_impact", "duplicate_vendor_documents", "forecast_backtest",
+    "plan_forecast_accuracy", "po_receipt_accruals", "post_close_changes",
     "late_postings", "unmapped_ledger_lines", "seed_key_check", "vendor_name_variants",
 ]
 
