@@ -94,29 +94,35 @@ def po_properties(
 ) -> DataFrame:
     """Per PO: the joined description (cut to ``width``) and the prepaid flag."""
     keep = width // max(len(separator), 1) + 1
-    order = Window.partitionBy("h_po_number").orderBy(
-        F.col("line_num").asc_nulls_last(), F.col("description").asc_nulls_last()
+    description = F.col("description")
+    # A line gives an entry for its description and one for being prepaid. Both kinds are
+    # limited per PO, so one pass over the lines yields both properties.
+    entries = F.array_compact(F.array(
+        F.when(description.isNotNull(), F.struct(F.lit(False).alias("prepaid"), description)),
+        F.when(F.col("g_child") == F.lit(PREPAID_ACCOUNT), F.struct(F.lit(True).alias("prepaid"), description)),
+    ))
+    order = Window.partitionBy("h_po_number", "prepaid").orderBy(
+        F.col("line_num").asc_nulls_last(), description.asc_nulls_last()
     )
-    first_descriptions = (
-        decoded.filter(F.col("description").isNotNull())
-        .select("h_po_number", "line_num", "description",
-                F.row_number().over(order).alias("_pos"))
+    parts = F.array_sort(F.collect_list(F.when(~F.col("prepaid"), F.struct("_pos", description))))
+    return (
+        decoded.select("h_po_number", "line_num", F.inline(entries))
+        .withColumn("_pos", F.row_number().over(order))
         .filter(F.col("_pos") <= keep)
-        .groupBy("h_po_number")
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", "description"))).alias("_parts"))
+        .groupBy(F.col("h_po_number").alias("f_po_number"))
+        .agg(F.bool_or("prepaid").alias("is_prepaid"), parts.alias("_parts"))
         .select(
-            F.col("h_po_number").alias("d_po_number"),
-            F.left(
-                F.array_join(F.transform("_parts", lambda p: p["description"]), separator),
-                F.lit(width),
+            "f_po_number",
+            "is_prepaid",
+            F.when(
+                F.size("_parts") > 0,
+                F.left(
+                    F.array_join(F.transform("_parts", lambda p: p["description"]), separator),
+                    F.lit(width),
+                ),
             ).alias("po_description"),
         )
     )
-    flags = decoded.groupBy(F.col("h_po_number").alias("f_po_number")).agg(
-        F.bool_or(F.coalesce(F.col("g_child") == F.lit(PREPAID_ACCOUNT), F.lit(False)))
-        .alias("is_prepaid")
-    )
-    return flags.join(first_descriptions, F.col("f_po_number") == F.col("d_po_number"), "left")
 
 
 def po_line_report(
