@@ -12,7 +12,6 @@ import numpy as np
 from ledgerloom import jobs
 from ledgerloom.plans import learning
 from ledgerloom.plans.actuals import build_actuals
-from ledgerloom.schemas import LEDGER_LAYOUT, names
 from ledgerloom.sources.inputs import SourceSet
 
 
