@@ -68,7 +68,7 @@ def test_classifier_matches_plain_python_naive_bayes(spark):
     ]
     mapped, unmapped = learning.lines_by_mapping(_ledger_rows(spark, rows), seeds)
     out = {r["line_id"]: r for r in
-           learning.classify_unmapped_lines(learning.bucket_evidence(mapped), unmapped).collect()}
+           learning.classify_unmapped_lines(learning.bucket_evidence(mapped).checkpoint(), unmapped).collect()}
     assert sorted(out) == [7, 8, 9, 10]
 
     bucket_of = {6100: "T&E", 6400: "Services", 4001: "Revenue/Commercial Receipts"}

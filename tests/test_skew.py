@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-
 from ledgerloom.operators.versions import latest_versions
 from ledgerloom.plans import purchasing
 from ledgerloom.plans.actuals import build_actuals
