@@ -39,8 +39,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.contamination(benchmark, F.col("text"))
-    return docs.where(found["n_hit"] == 0)
+    found = decontamination.contamination(docs, benchmark)
+    return found.where("found.n_hit = 0").select(*docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

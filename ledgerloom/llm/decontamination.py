@@ -9,18 +9,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.storage import stored
+
 WINDOW_WORDS = 10
 BLOCK_CHARS = 4_000_000
 _LETTERS = b"0123456789abcdefghijklmnopqrstuvwxyz"
 _ASCII = bytes(b if b in _LETTERS else 32 for b in bytes(range(128)).lower())
 _WORD_BYTES = _ASCII + bytes(range(128, 256))
+_HITS = pa.schema([("digest", pa.binary()), ("hit", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
 Words = list[bytes]
 
 
@@ -71,61 +75,82 @@ def occurrences(words: Words, items: list[Words], table: Windows) -> Iterator[tu
         end += jump or 1
 
 
-def _search(items: list[tuple], window_words: int):
-    """A function of a text column that finds one block of benchmark items."""
+def _search(batches: Iterator[pa.RecordBatch], items: list[tuple], window_words: int) -> Iterator[pa.RecordBatch]:
+    """The texts that hold windows of these items: the words hit and the ids."""
     ids = [None if i is None else str(i) for i, _ in items]
     texts = [words_of(text) for _, text in items]
     tables = search_tables(texts, window_words)
-
-    @F.pandas_udf("n_words long, hit array<int>, items array<string>")
-    def search(column: pd.Series) -> pd.DataFrame:
+    for batch in batches:
         rows = []
-        for text in column:
+        for digest, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             words, hit, found = words_of(text), set(), set()
             for table in tables:
                 for start, number in occurrences(words, texts, table):
                     hit.update(range(start, start + table.length))
                     found.add(ids[number])
-            rows.append((len(words), list(hit), list(found - {None})))
-        return pd.DataFrame(rows, columns=["n_words", "hit", "items"])
+            if hit:
+                rows.append({"digest": digest, "hit": sorted(hit), "items": sorted(found - {None})})
+        yield pa.RecordBatch.from_pylist(rows, _HITS)
+
+
+def _word_count():
+    @F.pandas_udf("long")
+    def count(column: pd.Series) -> pd.Series:
+        return pd.Series([len(words_of(text)) for text in column], dtype="int64")
 
-    return search
+    return count
+
+
+def _union(arrays: str) -> Column:
+    """The distinct elements of all arrays of a group. Equal arrays count once."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
 def contamination(
+    docs: DataFrame,
     benchmark: DataFrame,
-    text: Column,
+    doc_text_col: str = "text",
     id_col: str = "item_id",
     text_col: str = "text",
     window_words: int = WINDOW_WORDS,
     block_chars: int = BLOCK_CHARS,
-) -> Column:
-    """What of the benchmark occurs in ``text``: a struct of ``n_words``,
-    ``n_hit`` (words inside an occurring window) and ``items`` (ids as sorted
-    strings).
-
-    The benchmark is read in blocks of about ``block_chars`` characters, each of
-    which is searched for in turn, so its size is not limited by one task's
-    memory. Null texts have no words. Items without an id count as hits but are
-    not listed; an empty benchmark hits nothing.
+) -> DataFrame:
+    """``docs`` with a column ``found``, what of the benchmark occurs in each text:
+    a struct of ``n_words``, ``n_hit`` (words inside an occurring window) and
+    ``items`` (ids as sorted strings).
+
+    The benchmark is searched for in blocks of about ``block_chars`` characters.
+    The hits of a block are written before the next one is read, so neither the
+    driver nor a task holds more than one block. Null texts have no words. Items
+    without an id count as hits but are not listed; an empty benchmark hits nothing.
     """
     items = benchmark.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
-    found = []
+    digest = F.unhex(F.md5(doc_text_col))
+    texts = docs.select(digest.alias("digest"), F.col(doc_text_col).alias("text")).where("text is not null")
+    hits = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        found.append(_search([tuple(row) for row in rows], window_words)(text))
-    return F.struct(
-        found[0]["n_words"].alias("n_words"),
-        F.size(reduce(F.array_union, (f["hit"] for f in found))).cast("long").alias("n_hit"),
-        F.sort_array(reduce(F.array_union, (f["items"] for f in found))).alias("items"),
+        search = partial(_search, items=[tuple(row) for row in rows], window_words=window_words)
+        hits.append(stored(texts.mapInArrow(search, "digest binary, hit array<int>, items array<string>")))
+    found = reduce(DataFrame.union, hits).groupBy(F.col("digest").alias("__digest")).agg(
+        F.size(_union("hit")).cast("long").alias("__n_hit"), F.sort_array(_union("items")).alias("__items")
+    )
+    joined = docs.join(stored(found), digest == F.col("__digest"), "left")
+    return joined.select(
+        *(docs[name] for name in docs.columns),
+        F.struct(
+            _word_count()(doc_text_col).alias("n_words"),
+            F.coalesce("__n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            F.coalesce("__items", F.array().cast("array<string>")).alias("items"),
+        ).alias("found"),
     )
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document, how many of its words lie in benchmark windows, and whose."""
-    found = docs.select("doc_id", contamination(benchmark, F.col("text")).alias("found"))
+    found = contamination(docs.select("doc_id", "text"), benchmark)
     return found.select(
         "doc_id",
         "found.n_words",

@@ -8,9 +8,11 @@ import random
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerloom.llm import decontamination
 from ledgerloom.llm.bpe import WordBpe, encoder, round_trip, tokenizer_file
 from ledgerloom.llm.decontamination import contamination
 from ledgerloom.llm.quality import quality_scores
+from ledgerloom.llm.storage import stored
 
 
 def test_contamination_equals_brute_force(spark):
@@ -23,8 +25,8 @@ def test_contamination_equals_brute_force(spark):
     benchmark = spark.createDataFrame([(*item, "x") for item in items], "item_id long, text string, doc_id string")
     windows = [(i, w[s : s + 4]) for i, t in items for w in [(t or "").strip(".").split()] if w for s in range(max(1, len(w) - 3))]
     for block_chars in (10**6, 60):
-        found = contamination(benchmark, F.col("text"), window_words=4, block_chars=block_chars)
-        rows = {r.doc_id: r.found for r in docs.select("doc_id", found.alias("found")).collect()}
+        found = contamination(docs, benchmark, window_words=4, block_chars=block_chars)
+        rows = {r.doc_id: r.found for r in found.collect()}
         for d, text in enumerate(texts):
             # Only A to Z are lower-cased, so a capital É differs from é.
             words = "".join(c.lower() if c.isascii() else c for c in (text or "").strip("-")).replace(",", " ").split()
@@ -41,7 +43,24 @@ def test_contamination_equals_brute_force(spark):
 def test_nothing_is_hit_without_a_benchmark(spark):
     docs = spark.createDataFrame([("a b c",)], "text string")
     empty = spark.createDataFrame([], "item_id long, text string")
-    assert docs.select(contamination(empty, F.col("text"))["n_hit"]).first()[0] == 0
+    assert contamination(docs, empty).select("found.n_hit").first()[0] == 0
+
+
+def test_one_block_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(decontamination, "search_tables", lambda *_: built.append(1))
+    written = []
+
+    def store(table):
+        written.append(table.columns)
+        return stored(table)
+
+    monkeypatch.setattr(decontamination, "stored", store)
+    docs = spark.createDataFrame([(1, "x a b c d y"), (None, "e f g h"), (None, "x y")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b c d"), (2, "e f g h"), (3, "i j k l")], "item_id long, text string")
+    found = contamination(docs, benchmark, window_words=4, block_chars=7)
+    assert not built and written[:3] == [["digest", "hit", "items"]] * 3
+    assert sorted((r.text, r.found.n_hit) for r in found.collect()) == [("e f g h", 4), ("x a b c d y", 4), ("x y", 0)]
 
 
 def test_token_ids_equal_the_library(spark):
