@@ -1,10 +1,12 @@
 """Removal of lines that repeat across documents, exactly or within a few edits.
 
-A line is cut into one segment more than the edits allowed, so a line within
-reach contains at least one segment unchanged. Each line looks up the places
-where the segments of lines of its own or a slightly smaller length could lie.
-Lines that meet are compared by a bit-parallel edit distance that follows only
-the diagonals within reach.
+Longer lines may differ by more edits. A short line is cut into one segment more
+than the edits allowed, so a line within reach contains at least one segment
+unchanged. Each line looks up the places where the segments of lines of its own
+or a slightly smaller length could lie. Long lines within reach share a run of
+characters that no edit touches; of every run that long, both pick the same
+substring, the one with the least hash. Lines that meet are compared by a
+bit-parallel edit distance that follows only the diagonals within reach.
 """
 
 from __future__ import annotations
@@ -18,10 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.links import classes, near_links, sharing_keys
+from ledgerloom.llm.links import classes, near_links
 from ledgerloom.llm.storage import stored
 
 MAX_EDITS = 2
+CHARS_PER_EDIT = 40
+GRAM = 16
+SIZE_BITS = 24
+SIZE_STEP = 1.03
+SEEDED_CHARS = 1 << 17
 MIN_CHARS = 20
 SEED = 42
 BROADCAST_ROWS = 1_000_000
@@ -95,18 +102,72 @@ def _cuts(length: int, edits: int) -> list[tuple[int, int, int]]:
     return cuts
 
 
+def _window(length: int, edits: int) -> int:
+    """How many successive substrings of ``GRAM`` characters lie in the run that a
+    long line shares at least with any other long line within reach."""
+    shortest = -(-length * CHARS_PER_EDIT // (CHARS_PER_EDIT + 1))
+    most = max(edits + 1, shortest // CHARS_PER_EDIT)
+    return -(-(CHARS_PER_EDIT - 1) * most // (most + 1)) - GRAM + 1
+
+
+def _seeds(lines: list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The least hash in each window of substrings, the number of its line and
+    where in the line the first window with it starts. Periodic text names its
+    hash again after each full window."""
+    hashes = np.frombuffer("".join(lines).encode("utf-32-le"), "uint32").astype("uint64") + np.uint64(1)
+    factor, step = 0x9E3779B97F4A7C15, 1
+    while step < GRAM:
+        hashes = hashes[:-step] * np.uint64(factor) + hashes[step:]
+        factor, step = factor * factor % (1 << 64), 2 * step
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(29)
+    step = 1
+    while 2 * step <= window:
+        hashes, step = np.minimum(hashes[:-step], hashes[step:]), 2 * step
+    if step < window:
+        hashes = np.minimum(hashes[: step - window], hashes[window - step :])
+    sizes = np.array([len(line) for line in lines])
+    owners = np.repeat(np.arange(len(lines)), sizes)[: len(hashes)]
+    inside = np.arange(len(hashes)) + window + GRAM - 1 <= np.cumsum(sizes)[owners]
+    new = inside.copy()
+    new[1:] &= (hashes[1:] != hashes[:-1]) | ~inside[:-1]
+    at = np.arange(len(hashes))
+    new |= inside & ((at - np.maximum.accumulate(np.where(new, at, 0))) % window == 0)
+    starts = np.cumsum(sizes) - sizes
+    return hashes[new], owners[new], at[new] - starts[owners[new]]
+
+
 def _segments(batches: Iterator[pa.RecordBatch], edits: int, min_chars: int) -> Iterator[pa.RecordBatch]:
+    """``key`` and ``item`` of each line. The low bits of a key hold the size of a
+    long line, those of an item the place in it; both are 0 for short lines."""
     digest = xxhash.xxh64_intdigest
+    long_from = CHARS_PER_EDIT * (edits + 1)
+    low = (1 << SIZE_BITS) - 1
+    high = np.uint64((1 << 64) - 1 - low)
     keys: list[int] = []
     items: list[int] = []
     counts: list[int] = []
+    waiting: dict[int, list[str]] = {}
+    n_waiting: dict[int, int] = {}
+
+    def batch_of(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(keys.view("int64")), pa.array(owners.view("int64"))]
+        return pa.RecordBatch.from_arrays(columns, ["key", "item"])
 
     def rows() -> pa.RecordBatch:
-        owners = np.repeat(np.array(items, "uint64").view("int64"), counts)
-        batch = [pa.array(np.array(keys, "uint64").view("int64")), pa.array(owners)]
+        batch = batch_of(np.array(keys, "uint64") & high, np.repeat(np.array(items, "uint64") & high, counts))
         for numbers in (keys, items, counts):
             numbers.clear()
-        return pa.RecordBatch.from_arrays(batch, ["key", "item"])
+        return batch
+
+    def seeded(window: int) -> pa.RecordBatch:
+        lines = waiting.pop(window)
+        n_waiting.pop(window)
+        hashes, owners, places = _seeds(lines, window)
+        sizes = np.array([min(len(line), low) for line in lines], "uint64")
+        names = np.array([digest(line.encode(), SEED) for line in lines], "uint64")
+        return batch_of(hashes & high | sizes[owners], names[owners] & high | np.minimum(places, low).astype("uint64"))
 
     for batch in batches:
         seen = set()
@@ -115,19 +176,102 @@ def _segments(batches: Iterator[pa.RecordBatch], edits: int, min_chars: int) ->
                 if len(line) < min_chars or line in seen:
                     continue
                 seen.add(line)
-                chars = line.encode("utf-32-le")
-                cuts = _cuts(len(line), edits)
-                keys += [digest(chars[4 * a : 4 * b], number) for a, b, number in cuts]
-                items.append(digest(line.encode(), SEED))
-                counts.append(len(cuts))
+                if len(line) >= long_from:
+                    window = _window(len(line), edits)
+                    waiting.setdefault(window, []).append(line)
+                    n_waiting[window] = n_waiting.get(window, 0) + len(line)
+                    if n_waiting[window] > SEEDED_CHARS:
+                        yield seeded(window)
+                if len(line) < long_from + edits:
+                    chars = line.encode("utf-32-le")
+                    cuts = _cuts(len(line), edits)
+                    keys += [digest(chars[4 * a : 4 * b], number) for a, b, number in cuts]
+                    items.append(digest(line.encode(), SEED))
+                    counts.append(len(cuts))
             if len(keys) > ROWS_PER_BATCH:
                 yield rows()
         yield rows()
+    for window in list(waiting):
+        yield seeded(window)
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    mixed = numbers.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ mixed >> np.uint64(29)
+
+
+def _sets(key: np.ndarray, item: np.ndarray) -> pa.RecordBatch:
+    """The sets of items that share a key at about the same place of lines of about
+    the same size. A row joins its own cell of sizes and places and the next ones,
+    so rows of neighbouring cells meet. A set is named by its least item, so that
+    lines which meet under many keys are mostly compared once."""
+    gram, size = key >> SIZE_BITS, key & (1 << SIZE_BITS) - 1
+    item, place = item >> SIZE_BITS, item & (1 << SIZE_BITS) - 1
+    several = np.append(False, gram[1:] == gram[:-1])
+    several |= np.append(several[1:], False)
+    gram, size, item, place = (column[several] for column in (gram, size, item, place))
+    steps = np.floor(np.log(np.maximum(size, 1)) / np.log(SIZE_STEP)).astype("int64")
+    cells = []
+    for step in (steps, steps + 1):
+        width = (SIZE_STEP ** (step + 1) / CHARS_PER_EDIT).astype("int64") + 1 + CHARS_PER_EDIT - GRAM
+        cells += [_mixed(_mixed(_mixed(gram) + step.astype("uint64")) + (place // width + i).astype("uint64")) for i in (0, 1)]
+    cell, item = np.concatenate(cells), np.tile(item, 4)
+    order = np.lexsort((item, cell))
+    cell, item = cell[order], item[order]
+    new = np.append(True, (cell[1:] != cell[:-1]) | (item[1:] != item[:-1]))[: len(cell)]
+    cell, item = cell[new], item[new]
+    start = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])[: len(cell)])
+    counts = np.diff(np.append(start, len(cell)))
+    rows = np.repeat(counts > 1, counts)
+    names, item = np.repeat(item[start], counts)[rows], item[rows]
+    return pa.RecordBatch.from_arrays([pa.array(names), pa.array(item)], ["key", "item"])
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of rows sorted by key. The newest key waits until it is complete."""
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        key, item = (column.to_numpy() for column in batch.columns)
+        if not len(key):
+            continue
+        new = np.append(True, (key[1:] != key[:-1]) | (item[1:] != item[:-1]))
+        key, item = key[new], item[new]
+        last = np.searchsorted(key >> SIZE_BITS, key[-1] >> SIZE_BITS)
+        if waiting and (last or waiting[-1][0][-1] >> SIZE_BITS != key[0] >> SIZE_BITS):
+            waiting.append((key[:last], item[:last]))
+            yield _sets(*(np.concatenate(column) for column in zip(*waiting, strict=True)))
+            waiting = []
+        elif last:
+            yield _sets(key[:last], item[:last])
+        waiting.append((key[last:], item[last:]))
+    if waiting:
+        yield _sets(*(np.concatenate(column) for column in zip(*waiting, strict=True)))
+
+
+class _NearLines:
+    """Tells which lines are near one of them. Sizes and counts of characters,
+    taken once per list of lines, rule out most before their edits are counted."""
 
+    def __init__(self, edits: int):
+        self.edits = edits
+        self.lines: list[str] | None = None
 
-def _near_lines(values: list, at: int, others: np.ndarray, edits: int) -> np.ndarray:
-    line = values[at]
-    return np.fromiter((within_edits(line, values[i], edits) for i in others), bool, len(others))
+    def __call__(self, lines: list[str], at: int, others: np.ndarray) -> np.ndarray:
+        if lines is not self.lines:
+            self.lines = lines
+            self.sizes = np.array([len(line) for line in lines])
+            chars = (np.frombuffer(line.encode("utf-32-le"), "uint32") & 63 for line in lines)
+            self.counts = np.array([np.bincount(c, minlength=64) for c in chars], "int32")
+        shorter = np.minimum(self.sizes[others], self.sizes[at])
+        most = np.maximum(self.edits, shorter // CHARS_PER_EDIT)
+        near = np.abs(self.sizes[others] - self.sizes[at]) <= most
+        close = np.flatnonzero(near)
+        # A replacement changes two counts by one, any other edit changes one.
+        near[close] = np.abs(self.counts[others[close]] - self.counts[at]).sum(axis=1) <= 2 * most[close]
+        for i in np.flatnonzero(near):
+            near[i] = within_edits(lines[at], lines[others[i]], int(most[i]))
+        return near
 
 
 def _lines(text_col: str, min_chars: int) -> tuple:
@@ -143,7 +287,8 @@ def line_classes(docs: DataFrame, text_col: str = "text", edits: int = MAX_EDITS
     keys = docs.select(text_col).mapInArrow(
         partial(_segments, edits=edits, min_chars=min_chars), "key long, item long"
     )
-    met = stored(sharing_keys(keys))
+    dealt = keys.repartition(F.shiftright("key", SIZE_BITS)).sortWithinPartitions("key", "item")
+    met = stored(dealt.mapInArrow(_meetings, "key long, item long").distinct())
     wanted = stored(met.select("item").distinct())
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
@@ -151,11 +296,11 @@ def line_classes(docs: DataFrame, text_col: str = "text", edits: int = MAX_EDITS
     texts = (
         docs.select(F.explode(lines).alias("value"))
         .where(long_enough(F.col("value")))
-        .withColumn("item", F.xxhash64("value"))
+        .withColumn("item", F.shiftright(F.xxhash64("value"), SIZE_BITS))
         .join(wanted, "item", "left_semi")
         .distinct()
     )
-    links = near_links(met.join(texts, "item").select("key", "value"), partial(_near_lines, edits=edits))
+    links = near_links(met.join(texts, "item").select("key", "value"), _NearLines(edits))
     return classes(links.select(F.unhex(F.md5("a")).alias("a"), F.unhex(F.md5("b")).alias("b")))
 
 
@@ -169,7 +314,8 @@ def repeated_lines(
     """The lines that repeat an earlier one: ``doc_id`` and ``repeats``, an array
     of ``line_no`` (from 0) and ``first_doc_id``, for documents that have any.
 
-    Lines are near when at most ``edits`` edits apart; classes join near lines
+    Lines are near when at most ``edits`` edits apart, or one per ``CHARS_PER_EDIT``
+    characters of the shorter line if that is more; classes join near lines
     directly or through others. Of each class the line with the smallest id, then
     line number, is the first. Lines under ``min_chars`` characters never count as
     repeats, as a few edits turn them into other words. Documents without an id

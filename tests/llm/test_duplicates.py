@@ -148,6 +148,32 @@ def test_repeated_lines_equal_brute_force(spark):
         assert clean[d].text == "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone)
 
 
+def test_long_lines_may_differ_by_more_edits(spark):
+    random.seed(7)
+    words = ["".join(random.choices("abcdefghijklmnop", k=random.randint(2, 9))) for _ in range(500)]
+    texts, expected = [], {}
+    for size in (119, 120, 121, 160, 333, 800, 1200, 5000):
+        line = " ".join(random.choices(words, k=size))[:size]
+        most = max(2, size // 40)
+        # Evenly spread replacements leave the shortest unchanged runs.
+        places = [(i + 1) * size // (most + 2) for i in range(most + 1)]
+        near, far = list(line), list(line)
+        for place in places[:most]:
+            near[place] = "#"
+        for place in places:
+            far[place] = "%"
+        half = size // 2
+        longer = line[:half] + "+" * most + line[half:]
+        first = len(texts)
+        texts += [line, "".join(near), "".join(far), longer]
+        expected |= {first + 1: first, first + 3: first}
+    one_word = " ".join(random.choices(words, k=130))
+    expected[len(texts) + 1] = len(texts)
+    texts += [one_word, one_word.replace(one_word.split()[60], "replacement", 1)]
+    got = {r.doc_id: r.repeats[0].first_doc_id for r in repeated_lines(docs_of(spark, texts)).collect()}
+    assert got == expected
+
+
 def test_lines_of_documents_without_id_stay(spark):
     line = "the same long line in all of them"
     docs = spark.createDataFrame([(None, line), (None, line), (1, line)], "doc_id long, text string")
