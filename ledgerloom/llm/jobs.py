@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm import bpe, decontamination, exact_dedup, line_dedup, quality, simhash, warc
+from ledgerloom.llm import bpe, decontamination, exact_dedup, lexical_search, line_dedup, quality, shingle_join, simhash, warc
 from ledgerloom.llm.storage import new_folder
 
 
@@ -51,3 +51,15 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again."""
     return bpe.token_report(_table(spark, source_dir, "documents"), bpe.tokenizer_file())
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that match the words of each benchmark item best."""
+    return lexical_search.ranked_documents(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")
+    )
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return shingle_join.similar_documents(_table(spark, source_dir, "documents"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.links import classes, near_links
+from ledgerloom.llm.links import classes, mixed, near_links
 from ledgerloom.llm.storage import stored
 
 MAX_EDITS = 2
@@ -195,12 +195,6 @@ def _segments(batches: Iterator[pa.RecordBatch], edits: int, min_chars: int) ->
         yield seeded(window)
 
 
-def _mixed(numbers: np.ndarray) -> np.ndarray:
-    mixed = numbers.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ mixed >> np.uint64(29)
-
-
 def _sets(key: np.ndarray, item: np.ndarray) -> pa.RecordBatch:
     """The sets of items that share a key at about the same place of lines of about
     the same size. A row joins its own cell of sizes and places and the next ones,
@@ -215,7 +209,7 @@ def _sets(key: np.ndarray, item: np.ndarray) -> pa.RecordBatch:
     cells = []
     for step in (steps, steps + 1):
         width = (SIZE_STEP ** (step + 1) / CHARS_PER_EDIT).astype("int64") + 1 + CHARS_PER_EDIT - GRAM
-        cells += [_mixed(_mixed(_mixed(gram) + step.astype("uint64")) + (place // width + i).astype("uint64")) for i in (0, 1)]
+        cells += [mixed(mixed(mixed(gram) + step.astype("uint64")) + (place // width + i).astype("uint64")) for i in (0, 1)]
     cell, item = np.concatenate(cells), np.tile(item, 4)
     order = np.lexsort((item, cell))
     cell, item = cell[order], item[order]
@@ -299,9 +293,9 @@ def line_classes(docs: DataFrame, text_col: str = "text", edits: int = MAX_EDITS
         .withColumn("item", F.shiftright(F.xxhash64("value"), SIZE_BITS))
         .join(wanted, "item", "left_semi")
         .distinct()
+        .withColumn("name", F.unhex(F.md5("value")))
     )
-    links = near_links(met.join(texts, "item").select("key", "value"), _NearLines(edits))
-    return classes(links.select(F.unhex(F.md5("a")).alias("a"), F.unhex(F.md5("b")).alias("b")))
+    return classes(near_links(met, _NearLines(edits), texts))
 
 
 def repeated_lines(

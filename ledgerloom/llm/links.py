@@ -21,6 +21,13 @@ from ledgerloom.llm.storage import stored
 Near = Callable[[list, int, np.ndarray], np.ndarray]
 
 
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """64-bit numbers, each mapped to another one that looks random."""
+    out = numbers.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
+    out = (out ^ out >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    return out ^ out >> np.uint64(29)
+
+
 def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by key and item, one per pair, if the key has another item.
     The newest row waits until its successor is known."""
@@ -67,29 +74,39 @@ def _forest(values: list, near: Near) -> Iterator[tuple[int, int]]:
 def _links_in_blocks(batches: Iterator[pa.RecordBatch], near: Near) -> Iterator[pa.RecordBatch]:
     rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
     for _, block in groupby(rows, key=lambda row: row[:3]):
-        values = list({row[3]: None for row in block})
-        if pairs := list(_forest(values, near)):
+        values = {name: value for *_, name, value in block}
+        names = list(values)
+        if pairs := list(_forest(list(values.values()), near)):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([values[p[side]] for p in pairs]) for side in (0, 1)], ["a", "b"]
+                [pa.array([names[p[side]] for p in pairs]) for side in (0, 1)], ["a", "b"]
             )
 
 
-def near_links(rows: DataFrame, near: Near, block: int = 2000) -> DataFrame:
-    """Links ``(a, b)`` that connect all near values which share a key.
+def near_links(
+    rows: DataFrame, near: Near, values: DataFrame | None = None, weight: str = "1", block: int = 2000
+) -> DataFrame:
+    """Links ``(a, b)`` that connect all near items which share a key.
+
+    ``rows`` has ``key`` and ``item``. ``values`` gives the ``name`` and the ``value``
+    of each item, by default the item itself. ``near(values, i, others)`` tells which
+    of the other indexes are near value ``i``; links hold names.
 
-    ``rows`` has ``key`` and ``value``. ``near(values, i, others)`` tells which
-    of the other indexes are near value ``i``. A key with more than ``block``
-    rows is dealt into blocks, and each pair of its blocks is compared by a task
-    of its own, so no task holds more than about two blocks of a key.
+    A key whose rows weigh more than ``block`` is dealt into blocks, and each pair of
+    its blocks is compared by a task of its own, so no task holds more than about two
+    blocks of a key. Only ids are counted and dealt; values join them once.
     """
-    kind = rows.schema["value"].dataType.simpleString()
-    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    mine, other = F.pmod(F.xxhash64("value"), F.col("blocks")).cast("int"), F.col("other")
+    sizes = rows.groupBy("key").agg(F.ceil(F.sum(F.expr(weight)) / block).cast("int").alias("blocks"), F.count("*").alias("n"))
+    mine, other = F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"), F.col("other")
     dealt = (
-        rows.join(sizes, "key")
-        .select("key", "value", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("key", F.least("mine", other).alias("low"), F.greatest("mine", other).alias("high"), "value")
+        rows.join(sizes.where("n > 1"), "key")
+        .select("key", "item", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("key", F.least("mine", other).alias("low"), F.greatest("mine", other).alias("high"), "item")
     )
+    if values is None:
+        dealt = dealt.select("key", "low", "high", F.col("item").alias("name"), F.col("item").alias("value"))
+    else:
+        dealt = dealt.join(values, "item").select("key", "low", "high", "name", "value")
+    kind = dealt.schema["name"].dataType.simpleString()
     return (
         dealt.repartition("key", "low", "high")
         .sortWithinPartitions("key", "low", "high")

@@ -119,7 +119,7 @@ def near_documents(
     """
     rows = stored(docs.select(F.col(id_col).alias("doc_id"), _fingerprints(shingle_words)(text_col).alias("item")))
     keys = rows.select("item").distinct().mapInArrow(_keyed, "key long, item long")
-    shared = stored(sharing_keys(keys)).withColumnRenamed("item", "value")
+    shared = stored(sharing_keys(keys))
     linked = classes(near_links(shared, _few_bits))
     placed = rows.join(linked, "item", "left").withColumn("root", F.coalesce("root", "item"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))

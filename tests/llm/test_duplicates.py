@@ -100,7 +100,7 @@ def test_links_of_split_groups_and_long_chains(spark):
     def near(values, at, others):
         return np.abs(np.array(values)[others] - values[at]) == 1
 
-    rows = spark.range(300).selectExpr("1L as key", "id as value")
+    rows = spark.range(300).selectExpr("1L as key", "id as item")
     links = near_links(rows, near, block=50)
     assert links.count() < 300 * 12
     assert {(r.item, r.root) for r in classes(links).collect()} == {(i, 0) for i in range(1, 300)}
