@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.versions import current_lines
 from ledgerloom.plans import (
-    activity, changes, close, fleet, learning, loads, purchasing, quality, reporting, workforce,
+    activity, changes, close, fleet, learning, loads, proposals, purchasing, quality, reporting, workforce,
 )
 from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans import consolidate as consolidate_plan
@@ -33,6 +33,7 @@ from ledgerloom.streaming import activity as activity_stream
 from ledgerloom.streaming import fleet as fleet_stream
 from ledgerloom.streaming import ledger as ledger_stream
 from ledgerloom.streaming import purchasing as purchasing_stream
+from ledgerloom.streaming import summary as summary_stream
 from ledgerloom.streaming.common import table_stream
 
 # Period rebuilt by ``refresh_actuals_month``: the last month before the cutoff.
@@ -382,6 +383,18 @@ def approx_trailing_median(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.approx_trailing_median(activity.posts_from_events(events))
 
 
+def middle_users_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date, the users in the middle half by trailing 31-day activity."""
+    posts = activity.posts_from_events(read_source(spark, source_dir, "events"))
+    return activity.middle_users_by_date(posts, store_for(spark, source_dir))
+
+
+def export_user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every user's daily and trailing activity as one ordered series."""
+    posts = activity.posts_from_events(read_source(spark, source_dir, "events"))
+    return activity.export_user_activity(posts, store_for(spark, source_dir))
+
+
 # -- data quality ---------------------------------------------------------------
 def duplicate_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger line ids delivered more than once, with rows, versions and latest change."""
@@ -420,6 +433,12 @@ def duplicate_vendor_documents(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def propose_planning_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest known names for planning labels that match no lookup row."""
+    src = SourceSet(spark, source_dir)
+    return proposals.propose_planning_lookups(src.scenario_import, src.seeds)
+
+
 # -- loads ------------------------------------------------------------------------
 def load_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a ledger delivery with its declared schema, quarantining unusable rows; report per
@@ -460,6 +479,16 @@ def stream_actuals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stream_summary(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
+    """Keep the dashboard summary up to date as ledger line versions stream in."""
+    versions = table_stream(spark, source_dir, "ledger_lines")
+    return summary_stream.stream_summary(
+        versions, store_for(spark, source_dir), SourceSet(spark, source_dir), params
+    )
+
+
 def stream_po_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the PO line report up to date as PO lines stream in."""
     src = SourceSet(spark, source_dir)

@@ -10,7 +10,7 @@ count once per lookup table version.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # Largest lookup broadcast to every task.  The seed tables hold tens of rows;
 # at this bound a broadcast stays in the low megabytes.
 DEFAULT_BROADCAST_ROWS = 200_000
+# A key that holds more than this share of the rows is joined before the others.
+FREQUENT_SHARE = 0.005
 
 _PROOFS: dict[tuple, int] = {}
 
@@ -87,3 +89,29 @@ def spread_null_keys(key: Column, row_id: Column, spread: int = 4096) -> Column:
         key,
         F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(row_id), F.lit(spread)).cast("string")),
     )
+
+
+def frequent_values(rows: DataFrame, column: str, share: float = FREQUENT_SHARE) -> list:
+    """The values of ``column`` that more than ``share`` of all rows hold; there are fewer
+    than ``1 / share``. Rows are counted before they are shuffled."""
+    counts = rows.filter(F.col(column).isNotNull()).groupBy(column).count()
+    return [r[0] for r in counts.filter(F.col("count") > share * rows.count()).collect()]
+
+
+def lookup_frequent_first(
+    rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str, row_id: str, frequent: Sequence
+) -> DataFrame:
+    """``rows`` left-joined to ``lookup``, without gathering the rows of a frequent key.
+
+    Lookup rows of the ``frequent`` keys are few and go to every task. The other keys are
+    joined by a shuffle, in which rows that are done or have no key are spread evenly. The
+    result equals a plain left join, repeated lookup rows included."""
+    first = lookup.filter(F.col(lookup_key).isin(*frequent))
+    if not frequent or not prove_small({"first": first})["first"]:
+        return rows.join(lookup, spread_null_keys(F.col(key), F.col(row_id)) == F.col(lookup_key), "left")
+    early = F.broadcast(first.select(*[F.col(c).alias(f"_first_{c}") for c in lookup.columns]))
+    other = F.when(~F.col(key).isin(*frequent), F.col(key))
+    joined = rows.join(early, F.col(key) == F.col(f"_first_{lookup_key}"), "left").join(
+        lookup, spread_null_keys(other, F.col(row_id)) == F.col(lookup_key), "left"
+    )
+    return joined.select(*rows.columns, *[F.coalesce(f"_first_{c}", c).alias(c) for c in lookup.columns])

@@ -15,10 +15,17 @@ per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.store import TableStore
+
 TRAILING_DAYS = 30
+DEFAULT_TRIM = 0.25
+USER_ACTIVITY = "user_activity"
+RANKED_ACTIVITY = "ranked_activity"
 
 
 def posts_from_events(events: DataFrame) -> DataFrame:
@@ -44,14 +51,69 @@ def trailing_totals(posts: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     return trailing_totals_from_daily(daily_posts(posts), days)
 
 
-def trailing_totals_from_daily(daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """Trailing totals from daily counts (columns user_id, date, posts)."""
+def _trailing_sum(days: int) -> Column:
     window = (
         Window.partitionBy("user_id")
         .orderBy(F.unix_date("date"))
         .rangeBetween(-days, 0)
     )
-    return daily.select("user_id", "date", F.sum("posts").over(window).alias("total"))
+    return F.sum("posts").over(window)
+
+
+def trailing_totals_from_daily(daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """Trailing totals from daily counts (columns user_id, date, posts)."""
+    return daily.select("user_id", "date", _trailing_sum(days).alias("total"))
+
+
+def export_user_activity(
+    posts: DataFrame, store: TableStore, days: int = TRAILING_DAYS, files: int | None = None
+) -> DataFrame:
+    """Write every user's daily and trailing activity as one series ordered by user and
+    date, and return it.
+
+    The rows are dealt into ranges of users before each range is sorted and written, so
+    the files follow one another and their statistics let a read of one user skip the
+    rest. ``files`` fixes how many there are; by default Spark goes by size."""
+    series = daily_posts(posts).select(
+        "user_id", "date", "posts", _trailing_sum(days).alias("total_past_30")
+    )
+    keys = ("user_id", "date")
+    dealt = series.repartitionByRange(*([files] if files else []), *keys)
+    return store.read(USER_ACTIVITY, store.write(USER_ACTIVITY, dealt.sortWithinPartitions(*keys)))
+
+
+def middle_users_by_date(
+    posts: DataFrame,
+    store: TableStore,
+    trim: float = DEFAULT_TRIM,
+    days: int = TRAILING_DAYS,
+    pieces: int | None = None,
+) -> DataFrame:
+    """Per date, the users left once the share ``trim`` with the lowest trailing totals and
+    as many with the highest are taken out, each with its rank among all users of the date.
+
+    The totals are dealt into sorted pieces and written, so that every later step sees the
+    same pieces. A user's rank is its place in the piece plus the users of the date in the
+    pieces before it; a date with very many users is ranked by several tasks."""
+    if not 0 <= trim < 0.5:
+        raise ValueError("trim must be at least 0 and below 0.5")
+    order = ("date", "total", "user_id")
+    dealt = trailing_totals(posts, days).repartitionByRange(*([pieces] if pieces else []), *order)
+    ranged = store.read(RANKED_ACTIVITY, store.write(RANKED_ACTIVITY, dealt.withColumn("piece", F.spark_partition_id())))
+    by_date = Window.partitionBy("date")
+    earlier = by_date.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("date", "piece").agg(F.count("*").alias("_n")).select(
+        "date", "piece",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(by_date).alias("users"),
+    )
+    place = F.row_number().over(Window.partitionBy("date", "piece").orderBy("total", "user_id"))
+    ranked = ranged.withColumn("_place", place).join(sizes, ["date", "piece"])
+    left_out = F.floor(F.lit(Decimal(str(trim))) * F.col("users"))
+    rank = F.col("_before") + F.col("_place")
+    return ranked.filter((rank > left_out) & (rank <= F.col("users") - left_out)).select(
+        "date", "user_id", "total", rank.alias("rank"), "users"
+    )
 
 
 def trailing_activity_median(posts: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
@@ -102,3 +164,14 @@ totals AS (
 
 TRAILING_ACTIVITY_MEDIAN_SQL = "WITH" + _DAILY_POSTS + """
 SELECT date, round(median(total), 2) AS median_posts FROM totals GROUP BY date"""
+
+
+
+USER_ACTIVITY_SQL = "WITH" + _DAILY_POSTS + """
+SELECT user_id, date, posts, total AS total_past_30 FROM daily JOIN totals USING (user_id, date)"""
+
+
+MIDDLE_USERS_BY_DATE_SQL = "WITH" + _DAILY_POSTS + """
+SELECT date, user_id, total, row_number() OVER (PARTITION BY date ORDER BY total, user_id) AS rank,
+    count(*) OVER (PARTITION BY date) AS users
+FROM totals QUALIFY rank > users // 4 AND rank <= users - users // 4"""

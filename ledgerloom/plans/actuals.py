@@ -8,20 +8,22 @@ row, so a repeated seed key repeats the line.
 
 Plan: one scan of the ledger with the period filter pushed to Parquet; the
 latest-version dedupe (see ``operators.versions``); broadcast hash joins for the
-seeds (proven small); the PO header join is broadcast when proven small and
-otherwise a shuffle join whose NULL and blanket-PO skew adaptive execution
-splits.  Everything after the joins is one projection.
+seeds (proven small); the PO header join is broadcast when proven small.
+Otherwise blanket POs, which carry many lines each, are joined first by broadcasting
+their few headers, and the rest by a shuffle in which lines without a PO are spread
+evenly.  Everything after the joins is one projection.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules
-from ledgerloom.operators.lookups import maybe_broadcast, spread_null_keys
+from ledgerloom.operators.lookups import frequent_values, lookup_frequent_first, maybe_broadcast
 from ledgerloom.operators.versions import current_lines
 from ledgerloom.schemas import LEDGER_LAYOUT, names
 from ledgerloom.sources.seeds import Seeds
@@ -80,9 +82,15 @@ def with_account_and_department(lines: DataFrame, seeds: Seeds) -> DataFrame:
 
 
 def enrich_ledger(
-    lines: DataFrame, seeds: Seeds, po_headers: DataFrame, po_headers_small: bool = False
+    lines: DataFrame,
+    seeds: Seeds,
+    po_headers: DataFrame,
+    po_headers_small: bool = False,
+    frequent_pos: Sequence[str] = (),
 ) -> DataFrame:
-    """Ledger lines with every lookup the actuals layout needs, as prefixed columns."""
+    """Ledger lines with every lookup the actuals layout needs, as prefixed columns.
+    ``frequent_pos`` names POs that carry many lines; it matters only for headers too many
+    to broadcast."""
     loc = seeds.lookup("locations", *_aliased(LOCATION_COLUMNS))
     prj = seeds.lookup("projects", *_aliased(PROJECT_COLUMNS))
     po = maybe_broadcast(
@@ -93,14 +101,13 @@ def enrich_ledger(
         ),
         po_headers_small,
     )
-    # Most lines carry no PO: when the headers are joined by shuffle, NULL PO
-    # numbers are spread over all partitions instead of piling into one task.
-    po_key = (F.col("po_number") if po_headers_small
-              else spread_null_keys(F.col("po_number"), F.col("line_id")))
+    if po_headers_small:
+        lines = lines.join(po, F.col("po_number") == F.col("po_po_id"), "left")
+    else:
+        lines = lookup_frequent_first(lines, po, "po_number", "po_po_id", "line_id", frequent_pos)
     return (
         with_account_and_department(lines, seeds)
         .join(loc, F.col("location_no_hierarchy_id") == F.col("l_location_id"), "left")
-        .join(po, po_key == F.col("po_po_id"), "left")
         .join(prj, F.trim(F.col("project_code")) == F.col("p_ledger_description"), "left")
     )
 
@@ -211,8 +218,10 @@ def build_actuals(
     lines = current_lines(ledger_lines).filter(
         F.col("accounting_period_end_date") < F.lit(cutoff)
     )
-    return conform_actuals(enrich_ledger(lines, seeds, po_headers, po_headers_small),
-                           carry=carry)
+    frequent = () if po_headers_small else frequent_values(ledger_lines, "po_number")
+    return conform_actuals(
+        enrich_ledger(lines, seeds, po_headers, po_headers_small, frequent), carry=carry
+    )
 
 
 def actuals_for_period(

@@ -72,21 +72,11 @@ def consolidate_financials(
     return reclass_disposals(stacked)
 
 
-def consolidate_close(
-    actuals: DataFrame,
-    restated: DataFrame,
-    ops_archive: DataFrame,
-    year: int,
-    through_month: int,
-    label: str,
+def closed_actuals_to_unified(
+    actuals: DataFrame, year: int, through_month: int, label: str
 ) -> DataFrame:
-    """``consolidate_financials(actuals, actualize_forecast(restated, actuals, ...),
-    ops_archive)`` computed with a single pass over actuals.
-
-    Each actuals row fans out (``explode``) into its own row and, when its period
-    is a closed month, the copy the actualization appends under ``label``; the
-    restated master's ``Live`` rows take ``label`` too.  The ledger is therefore
-    deduplicated and enriched once instead of once per use."""
+    """Actuals in the unified layout: each row and, when its period is a closed month, the
+    copy that the actualization appends under ``label``."""
     start = dt.date(year, 1, 1)
     end = dt.date(year + 1, 1, 1) if through_month >= 12 else dt.date(year, through_month + 1, 1)
     period = F.col("accounting_period_end_date")
@@ -98,12 +88,30 @@ def consolidate_close(
             .otherwise(F.array(F.col("scenario")))
         ),
     )
-    stacked = (
-        ledger_to_unified(fanned)
-        .unionByName(ledger_to_unified(relabel_live(restated, label)))
-        .unionByName(archive_to_unified(ops_archive))
+    return reclass_disposals(ledger_to_unified(fanned))
+
+
+def plans_and_archive_to_unified(restated: DataFrame, ops_archive: DataFrame, label: str) -> DataFrame:
+    """The restated master, its ``Live`` rows under ``label``, and the archive."""
+    return reclass_disposals(
+        ledger_to_unified(relabel_live(restated, label)).unionByName(archive_to_unified(ops_archive))
+    )
+
+
+def consolidate_close(
+    actuals: DataFrame,
+    restated: DataFrame,
+    ops_archive: DataFrame,
+    year: int,
+    through_month: int,
+    label: str,
+) -> DataFrame:
+    """``consolidate_financials(actuals, actualize_forecast(restated, actuals, ...),
+    ops_archive)`` computed with a single pass over actuals, so the ledger is deduplicated
+    and enriched once instead of once per use."""
+    return closed_actuals_to_unified(actuals, year, through_month, label).unionByName(
+        plans_and_archive_to_unified(restated, ops_archive, label)
     )
-    return reclass_disposals(stacked)
 
 
 def summarize_financials(unified: DataFrame) -> DataFrame:

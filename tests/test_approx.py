@@ -21,7 +21,7 @@ def folder(request):
 
 def test_vendor_count_within_five_percent(spark, folder):
     est = {(r["year"], r["bucket1"]): r for r in jobs.approx_vendor_count(spark, folder).collect()}
-    unified = jobs._unified(jobs.SourceSet(spark, folder)).filter(
+    unified = jobs._unified(jobs.SourceSet(spark, folder), jobs.STANDARD).filter(
         (F.col("scenario") == "Actuals") & F.col("vendor").isNotNull()
         & F.col("accounting_period_end_date").isNotNull())
     exact = unified.groupBy(F.year("accounting_period_end_date").alias("year"), "bucket1").agg(

@@ -6,8 +6,14 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom import jobs
+from ledgerloom.plans import activity
+from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.tables import read_source
+
+from .compare import assert_same_rows
 
 PYTHON_EXEC = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -76,3 +82,19 @@ def test_po_join_without_broadcast_salts_null_keys_and_keeps_results(spark, sf_d
     shuffled = build_actuals(src.ledger_lines, src.seeds, src.po_headers, po_headers_small=False)
     assert broadcast.exceptAll(shuffled).count() == 0
     assert shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_ranks_and_series_hold_over_many_pieces(spark, sf_dir, duck, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    posts = activity.posts_from_events(read_source(spark, sf_dir, "events"))
+    middle = activity.middle_users_by_date(posts, store, pieces=13)
+    assert_same_rows(middle.collect(), duck.execute(activity.MIDDLE_USERS_BY_DATE_SQL).fetchall())
+    pieces = store.read(activity.RANKED_ACTIVITY).groupBy("date").agg(F.count_distinct("piece").alias("n"))
+    assert pieces.agg(F.max("n")).first()[0] > 1
+    everyone = activity.middle_users_by_date(posts, store, trim=0.0)
+    assert everyone.count() == activity.trailing_totals(posts).count()
+
+    series = activity.export_user_activity(posts, store, files=6)
+    spans = series.groupBy(F.input_file_name()).agg(F.min("user_id"), F.max("user_id")).collect()
+    spans = sorted((r[1], r[2]) for r in spans)
+    assert len(spans) == 6 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerloom.operators.versions import latest_versions
 from ledgerloom.plans import purchasing
 from ledgerloom.plans.actuals import build_actuals
 from ledgerloom.schemas import LEDGER_LINES, PO_HEADERS, PO_LINES
+from ledgerloom.sources.inputs import SourceSet
 
 
 def _ledger(spark, rows):
@@ -46,7 +49,6 @@ def test_a_hot_line_id_and_hot_copies_keep_exact_latest_versions(spark):
 
 
 def test_blanket_po_and_lines_without_po_join_exactly(spark, sf_dir):
-    from ledgerloom.sources.inputs import SourceSet
     seeds = SourceSet(spark, sf_dir).seeds
     rows = [(lid, 1, "1.00", "BLANKET" if lid % 3 == 0 else None if lid % 3 == 1 else f"P{lid}",
              "m") for lid in range(1, 3001)]
@@ -66,8 +68,27 @@ def test_blanket_po_and_lines_without_po_join_exactly(spark, sf_dir):
             assert contacts[f"T{lid}"] == want
 
 
+def test_lines_of_a_blanket_po_are_spread_over_tasks(spark, sf_dir):
+    seeds = SourceSet(spark, sf_dir).seeds
+    rows = [(lid, 1, "1.00", "BLANKET" if lid % 2 else f"P{lid}", "m") for lid in range(4000)]
+    # Two headers of the blanket PO repeat its lines, as in a plain join.
+    headers = spark.createDataFrame(
+        [(po, po, "open", dt.datetime(2024, 1, 1), None, None, None, owner, None)
+         for po, owner in [("BLANKET", "A"), ("BLANKET", None), *((f"P{i}", f"O{i}") for i in range(0, 4000, 4))]],
+        PO_HEADERS)
+    ledger = _ledger(spark, rows)
+    plain = build_actuals(ledger, seeds, headers, po_headers_small=True)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        acts = build_actuals(ledger, seeds, headers)
+        assert acts.exceptAll(plain).isEmpty() and plain.exceptAll(acts).isEmpty()
+        sizes = [r["count"] for r in acts.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 6000 and max(sizes) < 1500
+
+
 def test_a_po_with_most_lines_gets_the_exact_description(spark, sf_dir):
-    from ledgerloom.sources.inputs import SourceSet
     seeds = SourceSet(spark, sf_dir).seeds
     headers = spark.createDataFrame(
         [("1", "PO-1", "open", dt.datetime(2024, 1, 1), None, None, None, None, None),
