@@ -40,6 +40,15 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Co
     return F.when(d != 0, signed / scale).cast(f"decimal(38,{places})")
 
 
+def rounded_portion(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` rounded to cents, halves away from zero, computed with
+    integers. All are money of up to four places and ``whole`` is positive."""
+    a, p, w = ((F.abs(x) * F.lit(10_000)).cast("decimal(18,0)") for x in (amount, part, whole))
+    cents = _floor_div((F.lit(2) * a * p + w * F.lit(100)).cast("decimal(38,0)"), F.lit(200) * w)
+    sign = F.when((amount < 0) != (part < 0), -1).otherwise(1)
+    return (cents * sign / F.lit(100)).cast("decimal(38,2)")
+
+
 def exact_sum(amount: Column) -> Column:
     """Exact sum of a money column (decimal(38,4))."""
     return F.sum(amount.cast(MONEY_SUM)).cast(MONEY_SUM)

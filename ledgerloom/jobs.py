@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.versions import current_lines
 from ledgerloom.plans import (
-    activity, changes, close, fleet, learning, loads, proposals, purchasing, quality, reporting, workforce,
+    activity, budgets, changes, close, fleet, learning, loads, proposals, publishing, purchasing,
+    quality, reporting, workforce,
 )
 from ledgerloom.plans import actuals as actuals_plan
 from ledgerloom.plans import consolidate as consolidate_plan
@@ -175,6 +176,24 @@ def month_end_report(
     return reporting.month_end_report(store.read(close.UNIFIED), month, params.label)
 
 
+def publish_close_tables(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
+    """Run the close and publish its tables by name; report text that was too long."""
+    period_close(spark, source_dir, params)
+    return publishing.publish_close_tables(store_for(spark, source_dir))
+
+
+def roll_forecast_year(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
+    """Archive each monthly forecast cycle of the year and show how the outlook moved."""
+    src = SourceSet(spark, source_dir)
+    return budgets.roll_forecast_year(
+        _all_actuals(src), _restated(src, params), store_for(spark, source_dir), params.year
+    )
+
+
 # -- rule inspection -----------------------------------------------------
 def bucket_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bucket each (account, department) pair of the current ledger gets, with the lookup
@@ -221,6 +240,16 @@ def post_close_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def ledger_to_report_bridge(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
+    """Every step between the delivered ledger and the reported actuals, per period."""
+    src = SourceSet(spark, source_dir)
+    return changes.ledger_to_report_bridge(
+        src.ledger_lines, src.seeds, src.po_headers, params.cutoff, src.is_small("po_headers")
+    )
+
+
 # -- reports on the unified table and actuals ------------------------------
 def disposal_lines(
     spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
@@ -271,6 +300,34 @@ def top_vendors_by_spend(
     return reporting.top_vendors_by_spend(_unified(SourceSet(spark, source_dir), params))
 
 
+def allocate_workplace_costs(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
+    """Actual workplace costs split over the divisions at each site by headcount."""
+    src = SourceSet(spark, source_dir)
+    return budgets.allocate_workplace_costs(
+        _unified(src, params), workforce.headcount_by_location(src.workers, src.seeds)
+    )
+
+
+def budget_availability(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
+    """Yearly budget per department and account, less actuals and open purchase orders."""
+    src = SourceSet(spark, source_dir)
+    return budgets.budget_availability(
+        _restated(src, params), _actuals(src, params.cutoff), _report(src), params.year
+    )
+
+
+def vendor_overview(
+    spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
+) -> DataFrame:
+    """Actual spend, planned spend and purchase orders of each vendor under one name."""
+    src = SourceSet(spark, source_dir)
+    return budgets.vendor_overview(_unified(src, params), _report(src), params.year)
+
+
 def reconcile_summary_totals(
     spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
 ) -> DataFrame:

@@ -5,13 +5,12 @@ deliveries overlap, so a line may arrive as several exact copies and several
 versions.  The current ledger keeps, per ``line_id``, every distinct row whose
 ``last_modified`` is the line's greatest.
 
-Plan shape: exact copies are removed by an aggregate whose partial step runs
-before the shuffle, so a heavily repeated row costs one row per map task on the
-wire.  The greatest version per line is a second aggregate (one row per line id, so
-it grows with the ledger and is never broadcast: the join is hinted as a
-shuffled hash join, each task hashing only its share of line ids), and a
-left-semi join on (line, version) keeps the matching rows.  A line with very
-many versions only makes that join skewed, which adaptive execution splits.
+Plan shape: the greatest version per line is an aggregate of two columns (one row per
+line id, so it grows with the ledger and is never broadcast: the join is hinted as a
+shuffled hash join, each task hashing only its share of line ids).  A left-semi join on
+(line, version) keeps the matching rows.  Copies of a row meet in the same task there, so
+they are removed without another shuffle: whole rows are shuffled once.  A line with very
+many rows only makes that join skewed, which adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -23,19 +22,14 @@ from pyspark.sql import functions as F
 def latest_versions(
     rows: DataFrame, key: str = "line_id", version: str = "last_modified"
 ) -> DataFrame:
-    """Per ``key``, the distinct rows carrying the greatest ``version``."""
-    distinct_rows = rows.dropDuplicates()
+    """Per ``key``, which is never NULL, the distinct rows carrying the greatest ``version``."""
     latest = (
-        distinct_rows.groupBy(F.col(key).alias("_latest_key"))
+        rows.groupBy(F.col(key).alias("_latest_key"))
         .agg(F.max(version).alias("_latest_version"))
         .hint("shuffle_hash")
     )
-    return distinct_rows.join(
-        latest,
-        (F.col(key).eqNullSafe(F.col("_latest_key")))
-        & (F.col(version) == F.col("_latest_version")),
-        "left_semi",
-    )
+    newest = (F.col(key) == F.col("_latest_key")) & (F.col(version) == F.col("_latest_version"))
+    return rows.join(latest, newest, "left_semi").dropDuplicates()
 
 
 def current_lines(ledger_lines: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 def add_close_tables(con, spark, folder: str, work) -> None:
     """Views of the tables that the close writes for a source folder."""
-    for name, job in (("actuals", jobs.build_actuals), ("unified", jobs.consolidate_financials)):
+    tables = {"actuals": jobs.build_actuals, "forecasts": jobs.restate_scenarios, "unified": jobs.consolidate_financials}
+    for name, job in tables.items():
         job(spark, folder).write.parquet(str(work / name))
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{work / name}/*.parquet')")
 
