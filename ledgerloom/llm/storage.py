@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def new_folder(spark: SparkSession) -> str:
     """A fresh folder path below the session's checkpoint folder, which every
-    executor can reach. Only a session without one (a local run) gets a folder
-    of its own on this machine."""
+    executor can reach. Without one, a local session gets a folder of its own on this
+    machine; on a cluster the executors would not find each other's files there."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(
-            spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="ledgerloom-")
-        )
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors reach")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ledgerloom-"))
     return f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
 
 
