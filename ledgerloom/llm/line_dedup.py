@@ -33,6 +33,8 @@ MIN_CHARS = 20
 SEED = 42
 BROADCAST_ROWS = 1_000_000
 ROWS_PER_BATCH = 200_000
+# From how many pairs on it pays to compare them all at once.
+TOGETHER = 32
 
 
 def _shared(a: str, b: str) -> int:
@@ -83,6 +85,55 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return distance <= most
 
 
+def which_within_edits(line: str, others: list[str], most: np.ndarray) -> np.ndarray:
+    """``within_edits`` of one line and many, each with its own limit of up to 31. The
+    bands of all pairs move together, one 64-bit number per pair."""
+    widest = int(most.max())
+    tail = "\0" * (widest + 1)
+    own = np.frombuffer((line + tail).encode("utf-32-le"), "uint32")
+    letters, own = np.unique(own, return_inverse=True)
+    sizes = np.array([len(other) for other in others]) + len(tail)
+    columns = np.full((sizes.max(), len(others)), len(letters))
+    for i, other in enumerate(others):
+        chars = np.frombuffer((other + tail).encode("utf-32-le"), "uint32")
+        at = np.minimum(np.searchsorted(letters, chars), len(letters) - 1)
+        columns[: len(chars), i] = np.where(letters[at] == chars, at, len(letters))
+
+    band, lowest, one = np.uint64((1 << 2 * widest + 1) - 1), np.uint64(1 << 2 * widest), np.uint64(1)
+    # By letter, where it stands in the rows of the band; the last entry is for all others.
+    window = np.zeros(len(letters) + 1, "uint64")
+    for row, letter in enumerate(own[:widest]):
+        window[letter] |= np.uint64(1 << row + widest + 1)
+    pairs, near = np.arange(len(others)), np.zeros(len(others), bool)
+    rises = np.full(len(others), band & ~np.uint64((1 << widest) - 1))
+    falls, distance = np.zeros(len(others), "uint64"), np.full(len(others), widest)
+    turn = len(own) - widest
+    for column in range(len(columns)):
+        window >>= one
+        if column + widest < len(own):
+            window[own[column + widest]] |= lowest
+        equal = window[columns[column, pairs]]
+        diagonal = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+        right_up = (falls | ~(diagonal | rises)) & band
+        right_down = diagonal & rises
+        if column < turn:
+            distance += diagonal & lowest == 0
+        else:
+            row = lowest >> np.uint64(column - turn + 1)
+            distance += (right_up & row != 0).astype(int) - (right_down & row != 0)
+        rises = (right_down | ~(diagonal >> one | right_up)) & band
+        falls = diagonal >> one & right_up
+        ended = sizes[pairs] == column + 1
+        near[pairs[ended]] = distance[ended] <= most[pairs[ended]]
+        # Before the turn a distance never falls, after it by one per column at most.
+        if column % 32 == 0 or ended.any():
+            left = ~ended & (distance <= most[pairs] + sizes[pairs] - turn)
+            pairs, rises, falls, distance = pairs[left], rises[left], falls[left], distance[left]
+            if not len(pairs):
+                break
+    return near
+
+
 @cache
 def _cuts(length: int, edits: int) -> list[tuple[int, int, int]]:
     """Where a line of ``length`` may hold a segment of a line up to ``edits``
@@ -263,7 +314,12 @@ class _NearLines:
         close = np.flatnonzero(near)
         # A replacement changes two counts by one, any other edit changes one.
         near[close] = np.abs(self.counts[others[close]] - self.counts[at]).sum(axis=1) <= 2 * most[close]
-        for i in np.flatnonzero(near):
+        close = np.flatnonzero(near)
+        together = close[most[close] <= 31]
+        if len(together) >= TOGETHER:
+            near[together] = which_within_edits(lines[at], [lines[i] for i in others[together]], most[together])
+            close = close[most[close] > 31]
+        for i in close:
             near[i] = within_edits(lines[at], lines[others[i]], int(most[i]))
         return near
 

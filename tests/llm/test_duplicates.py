@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 
 from ledgerloom.llm.exact_dedup import exact_duplicates, frequent_digests
-from ledgerloom.llm.line_dedup import repeated_lines, within_edits, without_repeated_lines
+from ledgerloom.llm.line_dedup import repeated_lines, which_within_edits, within_edits, without_repeated_lines
 from ledgerloom.llm.links import classes, near_links
 from ledgerloom.llm.simhash import fingerprint, fingerprint_keys, near_documents
 
@@ -123,6 +123,26 @@ def test_banded_distance_equals_the_full_table():
         assert [within_edits(a, b, m) for m in (1, 2, 3)] == [distance(a, b) <= m for m in (1, 2, 3)]
 
 
+def test_many_pairs_at_once_equal_single_ones():
+    random.seed(8)
+    for size, letters in [(0, "ab"), (3, "ab"), (12, "ab"), (60, "abc é"), (300, "abcdef😀"), (1200, "abcdefgh")] * 12:
+        line = "".join(random.choices(letters, k=size))
+        others = []
+        for _ in range(40):
+            other = list(line)
+            for _ in range(random.randint(0, size // 30 + 4)):
+                at = random.randint(0, len(other))
+                other[at : at + random.randint(0, 2)] = random.choices(letters + "x", k=random.randint(0, 2))
+            others.append("".join(other))
+        most = np.array([random.randint(1, max(3, size // 40)) for _ in others])
+        keep = [i for i, other in enumerate(others) if abs(len(other) - size) <= most[i]]
+        others, most = [others[i] for i in keep], most[keep]
+        if others:
+            assert which_within_edits(line, others, most).tolist() == [
+                within_edits(line, other, int(m)) for other, m in zip(others, most, strict=True)
+            ]
+
+
 def test_repeated_lines_equal_brute_force(spark):
     random.seed(7)
     lines = ["".join(random.choices("abcdefgh 😀", k=random.randint(18, 40))) for _ in range(12)]
