@@ -58,17 +58,30 @@ def sharing_keys(rows: DataFrame) -> DataFrame:
 
 
 def _forest(values: list, near: Near) -> Iterator[tuple[int, int]]:
-    """Index pairs that connect what ``near`` links, directly or through others."""
+    """Index pairs that connect what ``near``, a symmetric relation, links directly or
+    through others. Each round compares the values reached last with those left, one by one
+    on the side that has fewer."""
     left = np.arange(len(values))
     while len(left) > 1:
-        reached, left = [left[0]], left[1:]
-        while reached and len(left):
-            at = reached.pop()
-            found = near(values, at, left)
-            for other in left[found]:
-                yield at, other
-            reached += list(left[found])
-            left = left[~found]
+        reached, left = left[:1], left[1:]
+        while len(reached) and len(left):
+            before, joined = left, np.zeros(len(values), bool)
+            if len(reached) <= len(left):
+                for at in reached:
+                    found = near(values, at, left)
+                    yield from ((at, other) for other in left[found])
+                    joined[left[found]] = True
+                    left = left[~found]
+                    if not len(left):
+                        break
+            else:
+                for at in left:
+                    found = near(values, at, reached)
+                    if found.any():
+                        yield reached[found.argmax()], at
+                        joined[at] = True
+                left = left[~joined[left]]
+            reached = before[joined[before]]
 
 
 def _links_in_blocks(batches: Iterator[pa.RecordBatch], near: Near) -> Iterator[pa.RecordBatch]:
