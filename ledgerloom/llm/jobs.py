@@ -20,10 +20,11 @@ def duplicate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive all pages and report what reading the archive back gives."""
+    """Archive all pages, write the archive as WARC files and report what those hold."""
     folder = new_folder(spark)
     warc.write_archive(_table(spark, source_dir, "pages"), folder, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    return warc.record_report(warc.read_archive(spark, folder))
+    warc.write_warc_files(warc.read_archive(spark, folder), f"{folder}/warc")
+    return warc.record_report(warc.read_warc_files(spark, f"{folder}/warc"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

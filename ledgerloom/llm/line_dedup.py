@@ -360,6 +360,7 @@ def repeated_lines(
     text_col: str = "text",
     edits: int = MAX_EDITS,
     min_chars: int = MIN_CHARS,
+    min_exact: int = 1,
 ) -> DataFrame:
     """The lines that repeat an earlier one: ``doc_id`` and ``repeats``, an array
     of ``line_no`` (from 0) and ``first_doc_id``, for documents that have any.
@@ -367,13 +368,14 @@ def repeated_lines(
     Lines are near when at most ``edits`` edits apart, or one per ``CHARS_PER_EDIT``
     characters of the shorter line if that is more; classes join near lines
     directly or through others. Of each class the line with the smallest id, then
-    line number, is the first. Lines under ``min_chars`` characters never count as
-    repeats, as a few edits turn them into other words. Documents without an id
-    are left alone, and rows repeated with their id count as one document. A null
-    text is empty, other columns are ignored, and no rows give no rows.
+    line number, is the first. Lines under ``min_chars`` characters count as repeats only
+    when equal, as a few edits turn them into other words, and lines under ``min_exact``
+    or without characters never do. Documents without an id are left alone, and rows
+    repeated with their id count as one document. A null text is empty, other columns are
+    ignored, and no rows give no rows.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    lines, long_enough = _lines("text", min_chars)
+    lines, long_enough = _lines("text", max(1, min_exact))
     places = stored(
         docs.select("doc_id", F.posexplode(lines).alias("line_no", "line"))
         .where(long_enough(F.col("line")))
@@ -391,10 +393,13 @@ def repeated_lines(
     )
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_exact: int = MIN_CHARS, **options
+) -> DataFrame:
     """``docs`` with the lines that ``repeated_lines`` finds taken out of the
-    text. Every row and every other column stays as it is."""
-    found = repeated_lines(docs, id_col, text_col, **options).select(
+    text. Every row and every other column stays as it is. Short lines stay too, unless
+    ``min_exact`` says otherwise: a greeting or a bracket belongs to each of its texts."""
+    found = repeated_lines(docs, id_col, text_col, min_exact=min_exact, **options).select(
         F.col("doc_id").alias("__id"), F.col("repeats.line_no").alias("__drop")
     )
     kept = F.filter(F.split(text_col, "\n"), lambda line, at: ~F.array_contains("__drop", at))

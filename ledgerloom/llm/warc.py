@@ -2,18 +2,26 @@
 
 Two tables hold it: ``payloads`` has each distinct payload once under its
 SHA-256, ``records`` the exact header of every WARC record with the address of its
-payload. Joining both gives the original records, which can be written as WARC
+payload. Joining both gives the original records, which are exchanged as WARC
 files.
 """
 
 from __future__ import annotations
 
+import gzip
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.storage import stored
 
 LINE = "\r\n"
+RECORDS_PER_FILE = 4000
+BATCH_BYTES = 1 << 24
 _HEX32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -110,12 +118,60 @@ def write_warc_files(records: DataFrame, folder: str) -> None:
     record, so Spark's text writer can put them between its rows."""
     body = F.coalesce(F.col("payload").cast("string"), F.lit(""))
     lines = records.select(F.concat("header", body).alias("value"))
-    lines.write.option("lineSep", LINE * 2).option("compression", "gzip").text(folder)
+    lines.write.options(lineSep=LINE * 2, compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE).text(folder)
+
+
+def _records(file: BinaryIO) -> Iterator[tuple[str, bytes]]:
+    """Header and payload of each record of a WARC file. Only the stated length tells
+    where a record ends, as payloads may hold anything."""
+    end = LINE.encode()
+    while line := file.readline():
+        fields = [line]
+        while (line := file.readline()) not in (end, b""):
+            fields.append(line)
+        head = b"".join([*fields, line])
+        size = re.search(rb"(?i)\r\ncontent-length: *(\d+)\r\n", head)
+        block = file.read(int(size[1])) if size else b""
+        if not size or len(block) < int(size[1]) or file.read(2 * len(end)) != 2 * end:
+            raise ValueError(f"a WARC record is broken off: {head[:200]!r}")
+        http, between, payload = block.partition(2 * end)
+        yield (head + http + between).decode(), payload
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(headers, "string"), pa.array(payloads, "binary")], ["header", "payload"])
+
+    for batch in batches:
+        for content in batch.column(0):
+            headers: list[str] = []
+            payloads: list[bytes | None] = []
+            waiting = 0
+            with gzip.open(pa.BufferReader(content.as_buffer())) as file:
+                for header, payload in _records(file):
+                    headers.append(header)
+                    payloads.append(None if f"{LINE}WARC-Type: revisit{LINE}" in header else payload)
+                    waiting += len(header) + len(payload)
+                    if waiting > BATCH_BYTES:
+                        yield rows()
+                        headers, payloads, waiting = [], [], 0
+            yield rows()
+
+
+def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the gzipped WARC files in ``folder``: ``header`` and ``payload``,
+    null for revisits. A file is held packed by one task and unpacked record by record."""
+    files = spark.read.format("binaryFile").load(folder).select("content")
+    return files.mapInArrow(_read_files, "header string, payload binary")
 
 
 def record_report(records: DataFrame) -> DataFrame:
-    """What the headers say of each page, and the size and digest of the payload:
-    measured for responses, as recorded for revisits."""
+    """Per record: ``page_id``, size and digest of the payload, ``record_type``,
+    ``refers_to`` and ``intact``.
+
+    Both figures are measured on the stored payload. A revisit has that of the response
+    it refers to, and nulls if there is none. ``intact`` tells whether the payload still
+    has the digest that the record's own header states."""
 
     def field(name: str) -> Column:
         return F.nullif(F.regexp_extract("header", rf"\r\n{name}: ([^\r]*)\r\n", 1), F.lit(""))
@@ -123,11 +179,23 @@ def record_report(records: DataFrame) -> DataFrame:
     def page(name: str) -> Column:
         return F.regexp_extract(field(name), "<urn:page:(.*)>", 1).cast("long")
 
-    size = F.regexp_extract("header", r"\r\n\r\n(?s:.*)\r\nContent-Length: ([0-9]+)\r\n", 1).cast("long")
-    return records.select(
-        page("WARC-Record-ID").alias("page_id"),
-        F.coalesce(F.octet_length("payload").cast("long"), size).alias("payload_bytes"),
-        F.coalesce(base32_sha1(F.col("payload")), F.substring(field("WARC-Payload-Digest"), 6, 32)).alias("payload_digest"),
-        field("WARC-Type").alias("record_type"),
-        page("WARC-Refers-To").alias("refers_to"),
+    seen = stored(
+        records.select(
+            page("WARC-Record-ID").alias("page_id"),
+            field("WARC-Type").alias("record_type"),
+            page("WARC-Refers-To").alias("refers_to"),
+            F.substring(field("WARC-Payload-Digest"), 6, 32).alias("stated"),
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            base32_sha1(F.col("payload")).alias("payload_digest"),
+        )
+    )
+    responses = seen.where("record_type = 'response'")
+    measured = responses.groupBy(F.col("page_id").alias("response_id"), F.col("stated").alias("response_digest")).agg(
+        F.first("payload_bytes").alias("payload_bytes"), F.first("payload_digest").alias("payload_digest")
+    )
+    shared = F.col("refers_to").eqNullSafe(F.col("response_id")) & (F.col("stated") == F.col("response_digest"))
+    revisits = seen.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(measured, shared, "left")
+    return responses.unionByName(revisits.select(*responses.columns)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        F.coalesce(F.col("payload_digest") == F.col("stated"), F.lit(False)).alias("intact"),
     )

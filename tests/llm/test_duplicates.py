@@ -152,8 +152,13 @@ def test_repeated_lines_equal_brute_force(spark):
         return random.choice([line, line[:place] + "#" + line[place:], line[:place] + line[place + 1 :], line[:place] + "##" + line[place + 3 :]])
 
     texts = ["\n".join([*(changed(random.choice(lines)) for _ in range(4)), "short", ""]) for _ in range(40)] + [None, ""]
-    places = {(d, n): line for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if len(line) >= 20}
-    firsts = connected(sorted(places), lambda a, b: distance(places[a], places[b]) <= 2)
+    places = {(d, n): line for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line}
+
+    def near(a, b):
+        a, b = places[a], places[b]
+        return a == b or min(len(a), len(b)) >= 20 and distance(a, b) <= 2
+
+    firsts = connected(sorted(places), near)
     expected = {}
     for place, first in firsts.items():
         if place != first:
@@ -164,7 +169,7 @@ def test_repeated_lines_equal_brute_force(spark):
     clean = {r.doc_id: r for r in without_repeated_lines(docs).collect()}
     assert clean[40].text is None and clean[0].row == "y" and len(clean) == len(texts)
     for d, text in enumerate(texts[:40]):
-        gone = {n for n, _ in expected.get(d, [])}
+        gone = {n for n, _ in expected.get(d, []) if len(places[d, n]) >= 20}
         assert clean[d].text == "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone)
 
 

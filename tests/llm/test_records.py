@@ -20,7 +20,10 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     warc.write_archive(table, str(tmp_path / "archive"), "2024-01-01T00:00:00Z")
     assert spark.read.parquet(str(tmp_path / "archive/payloads")).count() == 3
     records = warc.read_archive(spark, str(tmp_path / "archive"))
-    got = sorted(((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.record_report(records).collect()), key=str)
+    warc.write_warc_files(records, str(tmp_path / "files"))
+    report = warc.record_report(warc.read_warc_files(spark, str(tmp_path / "files"))).collect()
+    got = sorted((tuple(r)[:5] for r in report), key=str)
+    assert all(r.intact for r in report)
 
     def row(page, html, kind, refers=None):
         return page, len(html.encode()), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode(), kind, refers
@@ -28,7 +31,6 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     last = pages[-1][2]
     assert got == sorted([row(1, pages[0][2], "revisit", 2), row(2, pages[0][2], "response"), row(3, "", "revisit", 4), row(4, "", "response"), row(5, last, "response"), row(5, last, "revisit", 5)], key=str)
 
-    warc.write_warc_files(records, str(tmp_path / "files"))
     data = b"".join(gzip.decompress(f.read_bytes()) for f in Path(tmp_path / "files").glob("part-*"))
     payloads = []
     while data:
@@ -51,6 +53,19 @@ def test_damaged_payload_stops_the_read(spark, tmp_path):
         warc.read_archive(spark, str(tmp_path / "b")).collect()
 
 
+def test_report_notices_damage_for_revisits_too(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "text"), (2, "u", "text"), (3, "u", "other")], "page_id long, url string, html string")
+    warc.write_archive(pages, str(tmp_path / "a"), "2024-01-01T00:00:00Z")
+    damaged = warc.read_archive(spark, str(tmp_path / "a")).withColumn("payload", F.regexp_replace(F.col("payload").cast("string"), "text", "tent").cast("binary"))
+    warc.write_warc_files(damaged, str(tmp_path / "files"))
+    report = warc.record_report(warc.read_warc_files(spark, str(tmp_path / "files")))
+    assert {r.page_id: r.intact for r in report.collect()} == {1: False, 2: False, 3: True}
+
+    warc.write_archive(pages.limit(0), str(tmp_path / "none"), "2024-01-01T00:00:00Z")
+    warc.write_warc_files(warc.read_archive(spark, str(tmp_path / "none")), str(tmp_path / "no_files"))
+    assert warc.record_report(warc.read_warc_files(spark, str(tmp_path / "no_files"))).collect() == []
+
+
 def test_url_rules_and_model(spark):
     # Made-up URLs; "bets" stands for unwanted hosts.
     labelled = spark.createDataFrame([(f"http://{w}{i}.org/a", int(w == "bets")) for w in ("bets", "news") for i in range(9)], "url string, blocked int")
