@@ -331,11 +331,10 @@ def vendor_overview(
 def reconcile_summary_totals(
     spark: SparkSession, source_dir: str, params: CloseParams = STANDARD
 ) -> DataFrame:
-    """Per scenario, unified rows and totals against the summary's totals."""
-    unified = _unified(SourceSet(spark, source_dir), params)
-    return reporting.reconcile_summary_totals(
-        unified, consolidate_plan.summarize_financials(unified)
-    )
+    """Write the unified table and its summary, and compare the totals of both as stored."""
+    store, unified = store_for(spark, source_dir), consolidate_financials(spark, source_dir, params)
+    pointer = store.write(close.SUMMARY, consolidate_plan.summarize_financials(unified))
+    return reporting.reconcile_summary_totals(unified, store.read(close.SUMMARY, pointer))
 
 
 def approx_vendor_count(
@@ -380,6 +379,13 @@ def po_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report(SourceSet(spark, source_dir))
 
 
+def stored_po_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the PO tables dealt by PO number and report every PO line from them."""
+    src = SourceSet(spark, source_dir)
+    lines, headers = purchasing.store_po_tables(src.po_lines, src.po_headers)
+    return purchasing.po_line_report(lines, headers, src.seeds)
+
+
 def prepaid_pos(spark: SparkSession, source_dir: str) -> DataFrame:
     """POs tagged prepaid, with line counts and exact totals."""
     return purchasing.prepaid_pos(_report(SourceSet(spark, source_dir)))

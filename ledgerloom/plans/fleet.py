@@ -8,14 +8,14 @@ fleet records (scenario ``Actuals``) or the ``Miles`` rows of the unified table
 (archived or planned).  The two mile sources are not added together: a month
 with both gives two rows per bucket.
 
-Plan: three partial aggregates, each collapsing to one row per month (and
-scenario, bucket) before its shuffle; the scenario filter is pushed below the
-aggregates; the final join is between small aggregates.
+Plan: the unified table is read once and collapses to one row per month and bucket
+before its shuffle; a month's planned miles are then found among these few rows, and the
+fleet's monthly miles join them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import rules
@@ -58,24 +58,22 @@ def dollars_per_mile(
 ) -> DataFrame:
     """Monthly dollars per mile of each non-mileage bucket for one scenario."""
     period = F.last_day("accounting_period_end_date").alias("period")
-    plan_miles = (
-        unified.filter(F.col("bucket1") == F.lit(rules.MILES_BUCKET))
-        .groupBy(period, "scenario")
-        .agg(round_money(_unified_sum()).alias("miles"))
+    monthly = (
+        unified.filter((F.col("scenario") == F.lit(scenario)) & F.col("accounting_period_end_date").isNotNull())
+        .groupBy(period, "scenario", "bucket1")
+        .agg(_unified_sum().alias("total"))
     )
-    miles = actual_miles(fleet_mileage).unionByName(plan_miles).withColumnsRenamed(
-        {"period": "m_period", "scenario": "m_scenario"}
+    is_miles = F.col("bucket1") == F.lit(rules.MILES_BUCKET)
+    planned = F.when(is_miles, F.struct(round_money(F.col("total")).alias("miles")))
+    dollars = monthly.withColumn("planned", F.max(planned).over(Window.partitionBy("period"))).filter(~is_miles)
+    fleet = actual_miles(fleet_mileage).select(
+        F.col("period").alias("f_period"), F.col("scenario").alias("f_scenario"), F.struct("miles").alias("driven")
     )
-    dollars = (
-        unified.filter(F.col("bucket1") != F.lit(rules.MILES_BUCKET))
-        .groupBy(period, "scenario", "bucket1")
-        .agg(round_money(_unified_sum() * F.lit(1000)).alias("amount"))
+    joined = (
+        dollars.join(fleet, (F.col("period") == F.col("f_period")) & (F.col("scenario") == F.col("f_scenario")), "left")
+        .withColumn("source", F.explode(F.array_compact(F.array("driven", "planned"))))
+        .withColumns({"amount": round_money(F.col("total") * F.lit(1000)), "miles": F.col("source.miles")})
     )
-    joined = dollars.join(
-        miles,
-        (F.col("period") == F.col("m_period")) & (F.col("scenario") == F.col("m_scenario")),
-        "inner",
-    ).filter(F.col("scenario") == F.lit(scenario))
     return joined.select(
         "period",
         "scenario",

@@ -19,6 +19,7 @@ rows per map task.  The per-PO result joins back to the lines.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,29 @@ PREPAID_ACCOUNT = "1500 - Prepaids - Automated"
 PREPAID_TAG = "Prepaids"
 DESCRIPTION_SEPARATOR = "; "
 DESCRIPTION_WIDTH = 128
+PO_LINES_VIEW = "purchase_order_lines"
+PO_HEADERS_VIEW = "purchase_order_headers"
+
+
+def store_po_tables(po_lines: DataFrame, po_headers: DataFrame, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """PO lines and headers as Spark tables, both dealt into ``buckets`` by PO number and
+    sorted, so that reports on them join and group by PO without a shuffle.
+
+    ``buckets`` defaults to the session's shuffle partitions. Each call writes new tables
+    and points the views ``purchase_order_lines`` and ``purchase_order_headers`` to them;
+    tables stored before are kept for readers that still use them."""
+    spark = po_lines.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = []
+    for view, rows, key in (
+        (PO_LINES_VIEW, po_lines, "order_header_number"), (PO_HEADERS_VIEW, po_headers, "po_number"),
+    ):
+        table = f"{view}_{uuid.uuid4().hex}"
+        # Gathered first, or every task would write a file to each bucket.
+        rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")
+        stored.append(spark.table(view))
+    return stored[0], stored[1]
 
 
 def decoded_po_lines(

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import jobs
-from ledgerloom.plans import activity
+from ledgerloom.plans import activity, purchasing
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_source
 
@@ -57,6 +58,26 @@ def test_po_report_limits_descriptions_before_the_shuffle(spark, sf_dir):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("report", ["whole", "by supplier"])
+def test_stored_po_tables_join_without_a_shuffle(spark, sf_dir, duck, report):
+    src = jobs.SourceSet(spark, sf_dir)
+    lines, headers = purchasing.store_po_tables(src.po_lines, src.po_headers, buckets=5)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = purchasing.po_line_report(lines, headers, src.seeds)
+        if report == "by supplier":
+            found = purchasing.po_remaining_by_supplier(found)
+        plan = plan_of(found)
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Only the sum per supplier moves rows, one per supplier and task.
+    assert len(re.findall(r"(?m)^\(\d+\) Exchange", plan)) == (report == "by supplier")
+    sql = purchasing.PO_LINE_REPORT_SQL if report == "whole" else purchasing.PO_REMAINING_BY_SUPPLIER_SQL
+    assert_same_rows(rows, duck.execute(sql).fetchall())
+
+
 def test_top_vendors_limits_before_the_shuffle(spark, sf_dir):
     assert "WindowGroupLimit" in plan_of(jobs.top_vendors_by_spend(spark, sf_dir))
 
