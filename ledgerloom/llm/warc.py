@@ -83,7 +83,8 @@ def write_archive(pages: DataFrame, folder: str, date: str) -> None:
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     bodies = pages.select("page_id", "url", payload.alias("payload")).withColumn("address", F.unhex(F.sha2("payload", 256)))
     # Each task passes a payload on once, however many of its pages share it.
-    bodies.groupBy("address").agg(F.first("payload").alias("payload")).write.parquet(f"{folder}/payloads")
+    payloads = bodies.groupBy("address").agg(F.first("payload").alias("payload"))
+    payloads.write.option("compression", "zstd").parquet(f"{folder}/payloads")
     rows = stored(
         bodies.select(
             "page_id",
@@ -98,7 +99,7 @@ def write_archive(pages: DataFrame, folder: str, date: str) -> None:
     linked = rows.join(response, "address").select(
         *rows.columns, (F.col("row") != F.col("response.row")).alias("revisit"), F.col("response.page_id").alias("response_id")
     )
-    record_headers(linked, date).select("address", "revisit", "header").write.parquet(f"{folder}/records")
+    record_headers(linked, date).select("address", "revisit", "header").write.option("compression", "zstd").parquet(f"{folder}/records")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
