@@ -85,53 +85,64 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return distance <= most
 
 
-def which_within_edits(line: str, others: list[str], most: np.ndarray) -> np.ndarray:
-    """``within_edits`` of one line and many, each with its own limit of up to 31. The
-    bands of all pairs move together, one 64-bit number per pair."""
-    widest = int(most.max())
-    tail = "\0" * (widest + 1)
-    own = np.frombuffer((line + tail).encode("utf-32-le"), "uint32")
-    letters, own = np.unique(own, return_inverse=True)
-    sizes = np.array([len(other) for other in others]) + len(tail)
-    columns = np.full((sizes.max(), len(others)), len(letters))
-    for i, other in enumerate(others):
-        chars = np.frombuffer((other + tail).encode("utf-32-le"), "uint32")
-        at = np.minimum(np.searchsorted(letters, chars), len(letters) - 1)
-        columns[: len(chars), i] = np.where(letters[at] == chars, at, len(letters))
-
-    band, lowest, one = np.uint64((1 << 2 * widest + 1) - 1), np.uint64(1 << 2 * widest), np.uint64(1)
-    # By letter, where it stands in the rows of the band; the last entry is for all others.
-    window = np.zeros(len(letters) + 1, "uint64")
-    for row, letter in enumerate(own[:widest]):
-        window[letter] |= np.uint64(1 << row + widest + 1)
-    pairs, near = np.arange(len(others)), np.zeros(len(others), bool)
-    rises = np.full(len(others), band & ~np.uint64((1 << widest) - 1))
-    falls, distance = np.zeros(len(others), "uint64"), np.full(len(others), widest)
-    turn = len(own) - widest
-    for column in range(len(columns)):
-        window >>= one
-        if column + widest < len(own):
-            window[own[column + widest]] |= lowest
-        equal = window[columns[column, pairs]]
-        diagonal = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        right_up = (falls | ~(diagonal | rises)) & band
-        right_down = diagonal & rises
-        if column < turn:
-            distance += diagonal & lowest == 0
-        else:
-            row = lowest >> np.uint64(column - turn + 1)
-            distance += (right_up & row != 0).astype(int) - (right_down & row != 0)
-        rises = (right_down | ~(diagonal >> one | right_up)) & band
-        falls = diagonal >> one & right_up
-        ended = sizes[pairs] == column + 1
-        near[pairs[ended]] = distance[ended] <= most[pairs[ended]]
-        # Before the turn a distance never falls, after it by one per column at most.
-        if column % 32 == 0 or ended.any():
-            left = ~ended & (distance <= most[pairs] + sizes[pairs] - turn)
-            pairs, rises, falls, distance = pairs[left], rises[left], falls[left], distance[left]
-            if not len(pairs):
-                break
-    return near
+class LinePairs:
+    """Compares many pairs of the given lines at once, as ``within_edits`` does one by one.
+    The bands of all pairs move together, one 64-bit number per pair, which allows for up
+    to 31 edits."""
+
+    def __init__(self, lines: list[str]):
+        self.sizes = np.array([len(line) for line in lines])
+        chars = np.zeros((len(lines), self.sizes.max() + 32), "uint32")
+        chars[np.arange(chars.shape[1]) < self.sizes[:, None]] = np.frombuffer("".join(lines).encode("utf-32-le"), "uint32")
+        letters, codes = np.unique(chars, return_inverse=True)
+        self.n_letters, self.codes = len(letters), codes.reshape(chars.shape)
+        self.columns = np.ascontiguousarray(self.codes.T)
+
+    def within(self, left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """For each pair of line numbers, whether the lines are within its limit."""
+        widest = int(most.max())
+        some, owner = np.unique(left, return_inverse=True)
+        own, rows = self.codes[some], np.arange(len(some))
+        band, lowest, one = np.uint64((1 << 2 * widest + 1) - 1), np.uint64(1 << 2 * widest), np.uint64(1)
+        # By line and letter, where the letter stands in the rows of the band.
+        window = np.zeros((len(some), self.n_letters), "uint64")
+        for row in range(widest):
+            window[rows, own[:, row]] |= np.uint64(1 << row + widest + 1)
+        pairs, near, first = np.arange(len(left)), np.zeros(len(left), bool), owner * self.n_letters
+        # Both lines end in a tail that keeps the lowest diagonal inside.
+        turn, end = self.sizes[left] + 1, self.sizes[right] + widest + 1
+        rises = np.full(len(left), band & ~np.uint64((1 << widest) - 1))
+        falls, distance = np.zeros(len(left), "uint64"), np.full(len(left), widest)
+        first_turn, first_end = turn.min(), end.min()
+        for column in range(end.max()):
+            window >>= one
+            if column + widest < own.shape[1]:
+                window[rows, own[:, column + widest]] |= lowest
+            equal = window.ravel()[first + self.columns[column][right]]
+            diagonal = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            right_up = (falls | ~(diagonal | rises)) & band
+            right_down = diagonal & rises
+            step = diagonal & lowest == 0
+            if column >= first_turn:
+                row = lowest >> np.maximum(column - turn + 1, 0).astype("uint64")
+                step = np.where(column < turn, step, (right_up & row != 0).astype(int) - (right_down & row != 0))
+            distance += step
+            rises = (right_down | ~(diagonal >> one | right_up)) & band
+            falls = diagonal >> one & right_up
+            ended = column + 1 >= first_end
+            if ended:
+                done = end == column + 1
+                near[pairs[done]] = distance[done] <= most[done]
+            # Before the turn a distance never falls, after it by one per column at most.
+            if column % 16 == 0 or ended:
+                left_over = (end > column + 1) & (distance <= most + end - np.maximum(turn, column + 1))
+                if not left_over.all():
+                    pairs, first, right, most, turn, end, rises, falls, distance = (
+                        values[left_over] for values in (pairs, first, right, most, turn, end, rises, falls, distance)
+                    )
+                if not len(pairs):
+                    break
+        return near
 
 
 @cache
@@ -295,7 +306,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _NearLines:
-    """Tells which lines are near one of them. Sizes and counts of characters,
+    """Tells which lines are near some of them. Sizes and counts of characters,
     taken once per list of lines, rule out most before their edits are counted."""
 
     def __init__(self, edits: int):
@@ -303,24 +314,32 @@ class _NearLines:
         self.lines: list[str] | None = None
 
     def __call__(self, lines: list[str], at: int, others: np.ndarray) -> np.ndarray:
+        return self.many(lines, np.array([at]), others)[0]
+
+    def many(self, lines: list[str], some: np.ndarray, others: np.ndarray) -> np.ndarray:
         if lines is not self.lines:
-            self.lines = lines
+            self.lines, self.pairs = lines, None
             self.sizes = np.array([len(line) for line in lines])
             chars = (np.frombuffer(line.encode("utf-32-le"), "uint32") & 63 for line in lines)
             self.counts = np.array([np.bincount(c, minlength=64) for c in chars], "int32")
-        shorter = np.minimum(self.sizes[others], self.sizes[at])
+        shorter = np.minimum(self.sizes[others], self.sizes[some][:, None])
         most = np.maximum(self.edits, shorter // CHARS_PER_EDIT)
-        near = np.abs(self.sizes[others] - self.sizes[at]) <= most
-        close = np.flatnonzero(near)
-        # A replacement changes two counts by one, any other edit changes one.
-        near[close] = np.abs(self.counts[others[close]] - self.counts[at]).sum(axis=1) <= 2 * most[close]
-        close = np.flatnonzero(near)
-        together = close[most[close] <= 31]
-        if len(together) >= TOGETHER:
-            near[together] = which_within_edits(lines[at], [lines[i] for i in others[together]], most[together])
-            close = close[most[close] > 31]
-        for i in close:
-            near[i] = within_edits(lines[at], lines[others[i]], int(most[i]))
+        near = np.abs(self.sizes[others] - self.sizes[some][:, None]) <= most
+        for row, at in enumerate(some):
+            close = np.flatnonzero(near[row])
+            # A replacement changes two counts by one, any other edit changes one.
+            near[row, close] = np.abs(self.counts[others[close]] - self.counts[at]).sum(axis=1) <= 2 * most[row, close]
+        row, column = np.nonzero(near)
+        together = most[row, column] <= 31
+        if together.sum() >= TOGETHER:
+            if self.pairs is None:
+                # Lines that may differ by more edits are never compared here.
+                self.pairs = LinePairs([line if len(line) < 32 * (CHARS_PER_EDIT + 1) else "" for line in lines])
+            i, j = row[together], column[together]
+            near[i, j] = self.pairs.within(some[i], others[j], most[i, j])
+            row, column = row[~together], column[~together]
+        for i, j in zip(row, column, strict=True):
+            near[i, j] = within_edits(lines[some[i]], lines[others[j]], int(most[i, j]))
         return near
 
 

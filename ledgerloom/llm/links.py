@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.storage import stored
 
 Near = Callable[[list, int, np.ndarray], np.ndarray]
+MOST_TOGETHER = 64
 
 
 def mixed(numbers: np.ndarray) -> np.ndarray:
@@ -59,28 +60,33 @@ def sharing_keys(rows: DataFrame) -> DataFrame:
 
 def _forest(values: list, near: Near) -> Iterator[tuple[int, int]]:
     """Index pairs that connect what ``near``, a symmetric relation, links directly or
-    through others. Each round compares the values reached last with those left, one by one
-    on the side that has fewer."""
+    through others. Each round compares the values reached last with those left, taking one
+    by one the side that has fewer. If ``near`` can compare ``many`` at once, it gets more of
+    them together for as long as few are found."""
+    many = getattr(near, "many", None)
     left = np.arange(len(values))
     while len(left) > 1:
         reached, left = left[:1], left[1:]
         while len(reached) and len(left):
             before, joined = left, np.zeros(len(values), bool)
-            if len(reached) <= len(left):
-                for at in reached:
-                    found = near(values, at, left)
-                    yield from ((at, other) for other in left[found])
-                    joined[left[found]] = True
-                    left = left[~found]
-                    if not len(left):
-                        break
-            else:
-                for at in left:
-                    found = near(values, at, reached)
-                    if found.any():
-                        yield reached[found.argmax()], at
-                        joined[at] = True
-                left = left[~joined[left]]
+            outward = len(reached) <= len(left)
+            some, others = (reached, left) if outward else (left, reached)
+            start, size = 0, 1
+            while start < len(some) and len(others):
+                block = some[start : start + size]
+                start += size
+                found = many(values, block, others) if many else near(values, block[0], others)[None]
+                hits = found.any(axis=0 if outward else 1)
+                if outward:
+                    yield from zip(block[found.argmax(axis=0)[hits]], others[hits], strict=True)
+                    joined[others[hits]] = True
+                    others = others[~hits]
+                else:
+                    yield from zip(others[found.argmax(axis=1)[hits]], block[hits], strict=True)
+                    joined[block[hits]] = True
+                if many:
+                    size = min(2 * size, MOST_TOGETHER) if not outward or 8 * hits.sum() <= len(others) else 1
+            left = before[~joined[before]]
             reached = before[joined[before]]
 
 

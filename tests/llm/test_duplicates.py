@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 
 from ledgerloom.llm.exact_dedup import exact_duplicates, frequent_digests
-from ledgerloom.llm.line_dedup import repeated_lines, which_within_edits, within_edits, without_repeated_lines
+from ledgerloom.llm.line_dedup import LinePairs, repeated_lines, within_edits, without_repeated_lines
 from ledgerloom.llm.links import classes, near_links
 from ledgerloom.llm.simhash import fingerprint, fingerprint_keys, near_documents
 
@@ -138,9 +138,14 @@ def test_many_pairs_at_once_equal_single_ones():
         keep = [i for i, other in enumerate(others) if abs(len(other) - size) <= most[i]]
         others, most = [others[i] for i in keep], most[keep]
         if others:
-            assert which_within_edits(line, others, most).tolist() == [
-                within_edits(line, other, int(m)) for other, m in zip(others, most, strict=True)
-            ]
+            lines = [line, *others]
+            left, right = np.array([(i % 3, i) for i in range(1, len(lines))]).T
+            keep = np.abs(np.array([len(lines[i]) - len(lines[j]) for i, j in zip(left, right, strict=True)])) <= most
+            left, right, most = left[keep], right[keep], most[keep]
+            if len(left):
+                assert LinePairs(lines).within(left, right, most).tolist() == [
+                    within_edits(lines[i], lines[j], int(m)) for i, j, m in zip(left, right, most, strict=True)
+                ]
 
 
 def test_repeated_lines_equal_brute_force(spark):
