@@ -24,7 +24,8 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
+    # Shorter runs of digits are no cards, wherever the match begins.
+    "card": r"(?=[0-9](?:[\x20-]?[0-9]){15})[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PROPOSALS = {
@@ -32,6 +33,7 @@ PROPOSALS = {
     "phone": r"(?<![A-Za-z0-9.,-])\(?[0-9]{2,5}(?:[\x20()./-]{1,2}[0-9]{2,5}){1,5}(?![A-Za-z0-9-])",
     "card": r"(?<![A-Za-z0-9.,-])[0-9]{3,7}(?:[\x20./-]{1,3}[0-9]{3,7}){2,5}(?![A-Za-z0-9-])",
 }
+SPANS = "array<struct<kind:string,start:int,end:int,match:string,before:string>>"
 _MARKS = {"email": "[@(\\[]", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 FEATURES = ("kind_no", "digits", "groups", "longest", "dots", "hyphens", "blanks", "brackets", "luhn", "hint", "denial")
@@ -74,9 +76,12 @@ def _of_kind(spans: Column | str, kind: str) -> Column:
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches with ``kind``, ``start``, ``end``, ``match`` and the text ``before``
-    (up to 40 characters). Pieces between the matches give their places."""
+    (up to 40 characters). Pieces between the matches give their places.
+
+    An array is copied when it grows, so the matches are gathered in about as many parts
+    as each part has matches."""
     between, found = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = f"struct(0 as at, cast(array() as array<struct<kind:string,start:int,end:int,match:string,before:string>>) as spans)"
+    empty = f"struct(0 as at, cast(array() as {SPANS}) as spans)"
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["between"])
@@ -86,8 +91,23 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def gathered(pieces: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pieces))).cast("int") + 1
+
+        def add_part(state: Column, part: Column) -> Column:
+            begun = F.struct(state["at"].alias("at"), F.expr(empty)["spans"].alias("spans"))
+            return F.aggregate(
+                F.slice(pieces, part * size + 1, size),
+                begun,
+                add,
+                lambda done: F.struct(done["at"].alias("at"), F.concat(state["parts"], F.array(done["spans"])).alias("parts")),
+            )
+
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+        return F.aggregate(F.sequence(F.lit(0), size), none, add_part, lambda state: F.flatten(state["parts"]))
+
     pieces = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
-    spans = F.aggregate(pieces, F.expr(empty), add, lambda state: state["spans"])
+    spans = F.transform(F.array(pieces), gathered)[0]
     return F.when(text.rlike(_MARKS[kind]), spans).otherwise(F.expr(empty)["spans"])
 
 

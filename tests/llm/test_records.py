@@ -138,3 +138,15 @@ def test_model_adds_likely_spans_and_leaves_clean_texts(spark):
     assert [len(rows[i].added) for i in range(4)] == [1, 0, 0, 0] and len(rows[0].base) == 1
     span = F.array(F.struct(F.lit("phone").alias("kind"), F.lit(12).alias("start"), F.lit(26).alias("end")))
     assert docs.where("doc_id = 0").select(private_data.redact(F.col("text"), span)).first()[0] == "Please call [phone] or a@b.com"
+
+
+def test_places_are_right_after_very_many_numbers(spark):
+    # Made up for the test: many calls and numbers, then a card and an address.
+    rows = [f"+49 30 {1000000 + i}; {i} 12-34" for i in range(20_000)]
+    head = "\n".join(rows) + "\n"
+    text = head + "4111 1111 1111 1111 a@example.org"
+    table = spark.createDataFrame([(text,)], "text string")
+    spans = table.select(F.explode(private_data.pattern_spans(F.col("text"))).alias("s")).select("s.*").collect()
+    assert sum(s["kind"] == "phone" for s in spans) == len(rows)
+    assert all(text[s["start"] : s["end"]] == s["match"] for s in spans)
+    assert [(s["kind"], s["start"] - len(head)) for s in spans if s["kind"] != "phone"] == [("email", 20), ("card", 0)]
