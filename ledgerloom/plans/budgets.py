@@ -140,7 +140,7 @@ def roll_forecast_year(
     the forecast master, replacing earlier runs' cycles only, and report per cycle and
     bucket the closed and open amounts, the full-year outlook and its change."""
     if not store.exists(close.FORECAST_MASTER):
-        store.write(close.FORECAST_MASTER, restated, close.MASTER_PARTITIONS, {"stage": "restated"})
+        store.write(close.FORECAST_MASTER, restated, properties={"stage": "restated"})
     labels = [f"{year} {m}+{12 - m}" for m in range(1, through + 1)]
     cycles = forecast_cycles(actuals, restated, year, through).select(*names(LEDGER_LAYOUT))
     store.replace_partitions(close.FORECAST_MASTER, cycles, "scenario", labels)
