@@ -14,6 +14,7 @@ from ledgerloom.sources.store import TableStore
 
 CLOSES = {
     "whole": lambda src, store: close.period_close(src, store),
+    "of a month": lambda src, store: close.period_close(src, store, close.CloseParams.for_month(dt.date(2024, 8, 31))),
 }
 
 
