@@ -8,13 +8,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from ledgerloom.plans import close
+from ledgerloom.plans import close, publishing
 from ledgerloom.sources.inputs import SourceSet
 from ledgerloom.sources.store import TableStore
 
 CLOSES = {
     "whole": lambda src, store: close.period_close(src, store),
     "of a month": lambda src, store: close.period_close(src, store, close.CloseParams.for_month(dt.date(2024, 8, 31))),
+    "published": lambda src, store: (close.period_close(src, store), publishing.publish_close_tables(store)),
 }
 
 
