@@ -17,6 +17,7 @@ CLOSES = {
     "of a month": lambda src, store: close.period_close(src, store, close.CloseParams.for_month(dt.date(2024, 8, 31))),
     "published": lambda src, store: (close.period_close(src, store), publishing.publish_close_tables(store)),
     "resumed": lambda src, store: close.resume_period_close(src, store),
+    "restated": lambda src, store: close.restate_history(src, store),
 }
 
 
