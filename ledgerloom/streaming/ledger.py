@@ -63,9 +63,10 @@ def stream_actuals(
             return
         lines = store.read(STREAM_ACTUALS_LEDGER).filter(F.col(LINE_BUCKET).isin(touched))
         fresh = actuals_plan.build_actuals(
-            lines, seeds, po_headers, cutoff, po_headers_small, carry=(LINE_BUCKET,)
+            lines, seeds, po_headers, cutoff, po_headers_small, carry=(LINE_BUCKET,), is_current=True
         )
-        store.replace_partitions(STREAM_ACTUALS, fresh, LINE_BUCKET, touched, (LINE_BUCKET,))
+        # The merged lines lie together by range, and so do the rows made of them.
+        store.replace_partitions(STREAM_ACTUALS, fresh, LINE_BUCKET, touched)
 
     run_until_caught_up(versions, batch, checkpoint_location(store, STREAM_ACTUALS))
     return store.read(STREAM_ACTUALS).select(*names(LEDGER_LAYOUT))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from ledgerloom.plans import close, publishing
 from ledgerloom.sources.inputs import SourceSet
 from ledgerloom.sources.store import TableStore
+from ledgerloom.streaming.common import table_stream
+from ledgerloom.streaming.ledger import STREAM_ACTUALS, stream_actuals
 
 CLOSES = {
     "whole": lambda src, store: close.period_close(src, store),
@@ -54,6 +56,12 @@ def test_a_close_moves_wide_rows_only_to_gather_actuals(spark, sf_dir, tmp_path,
     assert actuals.index("BroadcastHashJoin") < actuals.index("REBALANCE")
 
 
+def test_streamed_actuals_are_made_where_their_lines_lie(spark, sf_dir, tmp_path, plans):
+    src, lines = SourceSet(spark, sf_dir), table_stream(spark, sf_dir, "ledger_lines")
+    stream_actuals(lines, TableStore(spark, str(tmp_path)), src.seeds, src.po_headers, po_headers_small=True)
+    assert not _shuffles(plans[STREAM_ACTUALS][-1])
+
+
 def test_changed_periods_compares_digests_of_whole_rows(spark, monkeypatch):
     months = [dt.date(2024, m, 1) for m in range(1, 7)]
     schema = f"{close.PERIOD} date, a string, b string, amount double"
