@@ -5,8 +5,10 @@ than the edits allowed, so a line within reach contains at least one segment
 unchanged. Each line looks up the places where the segments of lines of its own
 or a slightly smaller length could lie. Long lines within reach share a run of
 characters that no edit touches; of every run that long, both pick the same
-substring, the one with the least hash. Lines that meet are compared by a
-bit-parallel edit distance that follows only the diagonals within reach.
+substring, the one with the least hash. The run also reaches some characters beyond
+the substring on one side at least, so lines meet only if those agree too. Lines that
+meet are compared by a bit-parallel edit distance that follows only the diagonals
+within reach.
 """
 
 from __future__ import annotations
@@ -26,13 +28,20 @@ from ledgerloom.llm.storage import stored
 MAX_EDITS = 2
 CHARS_PER_EDIT = 40
 GRAM = 16
-SIZE_BITS = 24
+# How many characters beyond a substring long lines within reach share on one side at least.
+CONTEXT = 7
+# The low bits of a key hold the contexts on both sides, those of an item its place.
+LOW_BITS = 24
+SIDE_BITS = 12
+PLACE_BITS = 7
 SIZE_STEP = 1.03
 SEEDED_CHARS = 1 << 17
 MIN_CHARS = 20
 SEED = 42
 BROADCAST_ROWS = 1_000_000
 ROWS_PER_BATCH = 200_000
+# Up to how many characters times diagonals two lines are compared on all diagonals at once.
+MOST_CELLS = 1 << 21
 # From how many pairs on it pays to compare them all at once.
 TOGETHER = 32
 
@@ -46,6 +55,35 @@ def _shared(a: str, b: str) -> int:
     return low
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "uint32")
+
+
+def _reaches_end(a: str, b: str, most: int) -> bool:
+    """``within_edits`` for ``a`` at least as long as ``b``: how far into ``b`` each diagonal
+    leads with one edit more at a time. Equal characters are found for all diagonals at once."""
+    size, end = len(b), len(a) - len(b)
+    # A path that strays further from both ends needs too many edits.
+    origin = (most - end) // 2
+    around = np.zeros(len(a) + 2 * origin, "uint32")
+    around[origin : origin + len(a)] = _codes(a) + np.uint32(1)
+    equal = np.lib.stride_tricks.sliding_window_view(around, size) == _codes(b) + np.uint32(1)
+    stops = np.full((len(equal), size + 1), size, "int32")
+    stops[:, :-1] = np.where(equal, np.int32(size), np.arange(size, dtype="int32"))
+    stops = np.minimum.accumulate(stops[:, ::-1], axis=1)[:, ::-1]
+    diagonals = np.arange(len(stops))
+    # One more place on both sides stands for diagonals that are never reached.
+    reached = np.full(len(stops) + 2, -2)
+    reached[origin + 1] = stops[origin, 0]
+    for edits in range(1, most + 1):
+        if reached[origin + end + 1] == size:
+            return True
+        low, high = max(0, origin - edits), min(len(stops), origin + edits + 1)
+        further = np.maximum(np.maximum(reached[low + 1 : high + 1], reached[low + 2 : high + 2]) + 1, reached[low:high])
+        reached[low + 1 : high + 1] = stops[diagonals[low:high], np.minimum(further, size)]
+    return bool(reached[origin + end + 1] == size)
+
+
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether at most ``most`` insertions, deletions and replacements turn one
     text into the other."""
@@ -57,6 +95,8 @@ def within_edits(a: str, b: str, most: int) -> bool:
     a, b = a[start:], b[start:]
     if not b:
         return True
+    if len(b) * (most + 1) <= MOST_CELLS:
+        return _reaches_end(a, b, most)
     end = _shared(a[::-1], b[::-1])
     # An equal tail longer than the band keeps its lowest diagonal inside both texts.
     tail = "\0" * (most + 1)
@@ -172,41 +212,57 @@ def _window(length: int, edits: int) -> int:
     return -(-(CHARS_PER_EDIT - 1) * most // (most + 1)) - GRAM + 1
 
 
-def _seeds(lines: list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The least hash in each window of substrings, the number of its line and
-    where in the line the first window with it starts. Periodic text names its
-    hash again after each full window."""
+def _seeds(lines: list[str], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The first substring with the least hash in each window of substrings: its hash, the
+    number of its line, where in the line it starts and hashes of the ``CONTEXT`` characters
+    before and after it. Those that reach beyond the line mean nothing."""
     hashes = np.frombuffer("".join(lines).encode("utf-32-le"), "uint32").astype("uint64") + np.uint64(1)
     factor, step = 0x9E3779B97F4A7C15, 1
     while step < GRAM:
         hashes = hashes[:-step] * np.uint64(factor) + hashes[step:]
         factor, step = factor * factor % (1 << 64), 2 * step
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(29)
+        if step == 4:
+            fours = hashes
+    hashes = mixed(hashes)
+    low = np.uint64((1 << LOW_BITS) - 1)
+    # The place in the low bits makes the first of equal substrings the least.
+    least = hashes & ~low | np.arange(len(hashes), dtype="uint64") & low
     step = 1
     while 2 * step <= window:
-        hashes, step = np.minimum(hashes[:-step], hashes[step:]), 2 * step
+        least, step = np.minimum(least[:-step], least[step:]), 2 * step
     if step < window:
-        hashes = np.minimum(hashes[: step - window], hashes[window - step :])
+        least = np.minimum(least[: step - window], least[window - step :])
     sizes = np.array([len(line) for line in lines])
-    owners = np.repeat(np.arange(len(lines)), sizes)[: len(hashes)]
-    inside = np.arange(len(hashes)) + window + GRAM - 1 <= np.cumsum(sizes)[owners]
-    new = inside.copy()
-    new[1:] &= (hashes[1:] != hashes[:-1]) | ~inside[:-1]
-    at = np.arange(len(hashes))
-    new |= inside & ((at - np.maximum.accumulate(np.where(new, at, 0))) % window == 0)
-    starts = np.cumsum(sizes) - sizes
-    return hashes[new], owners[new], at[new] - starts[owners[new]]
+    ends = np.cumsum(sizes)
+    owners = np.repeat(np.arange(len(lines)), sizes)[: len(least)]
+    new = np.arange(len(least)) + window + GRAM - 1 <= ends[owners]
+    new[1:] &= (least[1:] != least[:-1]) | ~new[:-1]
+    first = np.flatnonzero(new)
+    owners = owners[first]
+    at = first + (least[first] - first.astype("uint64") & low).astype("int64")
+
+    def context(start: np.ndarray) -> np.ndarray:
+        pair = (fours[np.clip(start + i, 0, len(fours) - 1)] for i in (0, CONTEXT - 4))
+        return mixed(mixed(next(pair)) + next(pair))
+
+    return hashes[at], owners, at - (ends - sizes)[owners], context(at - CONTEXT), context(at + GRAM)
+
+
+def _place(sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """In ``LOW_BITS``, the step of sizes of a long line and the cells of a place in it,
+    for lines of this step and of the next. Edits move a place by one cell at most."""
+    steps = np.floor(np.log(sizes) / np.log(SIZE_STEP)).astype("int64")
+    packed = steps
+    for step in (steps, steps + 1):
+        packed = packed << PLACE_BITS | places // ((SIZE_STEP ** (step + 1) / CHARS_PER_EDIT).astype("int64") + 1)
+    return packed
 
 
 def _segments(batches: Iterator[pa.RecordBatch], edits: int, min_chars: int) -> Iterator[pa.RecordBatch]:
-    """``key`` and ``item`` of each line. The low bits of a key hold the size of a
-    long line, those of an item the place in it; both are 0 for short lines."""
+    """``key`` and ``item`` of each line. Their low bits are 0 for short lines."""
     digest = xxhash.xxh64_intdigest
     long_from = CHARS_PER_EDIT * (edits + 1)
-    low = (1 << SIZE_BITS) - 1
-    high = np.uint64((1 << 64) - 1 - low)
+    high = np.uint64((1 << 64) - (1 << LOW_BITS))
     keys: list[int] = []
     items: list[int] = []
     counts: list[int] = []
@@ -226,10 +282,17 @@ def _segments(batches: Iterator[pa.RecordBatch], edits: int, min_chars: int) ->
     def seeded(window: int) -> pa.RecordBatch:
         lines = waiting.pop(window)
         n_waiting.pop(window)
-        hashes, owners, places = _seeds(lines, window)
-        sizes = np.array([min(len(line), low) for line in lines], "uint64")
-        names = np.array([digest(line.encode(), SEED) for line in lines], "uint64")
-        return batch_of(hashes & high | sizes[owners], names[owners] & high | np.minimum(places, low).astype("uint64"))
+        hashes, owners, places, before, after = _seeds(lines, window)
+        sizes = np.array([len(line) for line in lines])[owners]
+        names = np.array([digest(line.encode(), SEED) for line in lines], "uint64")[owners]
+        # Lines never agree beyond their ends: their names differ.
+        before = np.where(places >= CONTEXT, before, names) >> np.uint64(64 - SIDE_BITS)
+        after = np.where(places + GRAM + CONTEXT <= sizes, after, names) >> np.uint64(64 - SIDE_BITS)
+        found = hashes & high | before << np.uint64(SIDE_BITS) | after
+        named = names & high | _place(sizes, places).astype("uint64")
+        # Periodic text repeats its substrings, mostly in the same cell.
+        new = np.append(True, (found[1:] != found[:-1]) | (named[1:] != named[:-1]))[: len(found)]
+        return batch_of(found[new], named[new])
 
     for batch in batches:
         seen = set()
@@ -257,22 +320,37 @@ def _segments(batches: Iterator[pa.RecordBatch], edits: int, min_chars: int) ->
         yield seeded(window)
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Which of the sorted values occur several times."""
+    same = values[1:] == values[:-1]
+    return (np.append(False, same) | np.append(same, False))[: len(values)]
+
+
 def _sets(key: np.ndarray, item: np.ndarray) -> pa.RecordBatch:
-    """The sets of items that share a key at about the same place of lines of about
-    the same size. A row joins its own cell of sizes and places and the next ones,
-    so rows of neighbouring cells meet. A set is named by its least item, so that
+    """The sets of items that share a key and a context on one side, at about the same place
+    of lines of about the same size. A row joins its own cell of sizes and places and the
+    next ones, so rows of neighbouring cells meet. A set is named by its least item, so that
     lines which meet under many keys are mostly compared once."""
-    gram, size = key >> SIZE_BITS, key & (1 << SIZE_BITS) - 1
-    item, place = item >> SIZE_BITS, item & (1 << SIZE_BITS) - 1
-    several = np.append(False, gram[1:] == gram[:-1])
-    several |= np.append(several[1:], False)
-    gram, size, item, place = (column[several] for column in (gram, size, item, place))
-    steps = np.floor(np.log(np.maximum(size, 1)) / np.log(SIZE_STEP)).astype("int64")
-    cells = []
-    for step in (steps, steps + 1):
-        width = (SIZE_STEP ** (step + 1) / CHARS_PER_EDIT).astype("int64") + 1 + CHARS_PER_EDIT - GRAM
-        cells += [mixed(mixed(mixed(gram) + step.astype("uint64")) + (place // width + i).astype("uint64")) for i in (0, 1)]
-    cell, item = np.concatenate(cells), np.tile(item, 4)
+    several = _repeated(key >> LOW_BITS)
+    key, item = key[several], item[several]
+    cells, items = [], []
+    for side in (0, 1):
+        if side:
+            # Short lines have met by their keys alone.
+            long = item & (1 << LOW_BITS) - 1 > 0
+            key, item = key[long], item[long]
+            key = key >> LOW_BITS << SIDE_BITS | key & (1 << SIDE_BITS) - 1
+            order = np.argsort(key, kind="stable")
+            key, item = key[order], item[order]
+        text = key if side else key >> SIDE_BITS
+        several = _repeated(text)
+        text, name, place = mixed(mixed(text[several]) + np.uint64(side)), item[several] >> LOW_BITS, item[several]
+        step = (place & (1 << LOW_BITS) - 1) >> 2 * PLACE_BITS
+        own, next_own = (place >> bits & (1 << PLACE_BITS) - 1 for bits in (PLACE_BITS, 0))
+        for size, at in ((step, own), (step, own + 1), (step + 1, next_own), (step + 1, next_own + 1)):
+            cells.append(mixed(mixed(text + size.astype("uint64")) + at.astype("uint64")))
+            items.append(name)
+    cell, item = np.concatenate(cells), np.concatenate(items)
     order = np.lexsort((item, cell))
     cell, item = cell[order], item[order]
     new = np.append(True, (cell[1:] != cell[:-1]) | (item[1:] != item[:-1]))[: len(cell)]
@@ -293,8 +371,8 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         new = np.append(True, (key[1:] != key[:-1]) | (item[1:] != item[:-1]))
         key, item = key[new], item[new]
-        last = np.searchsorted(key >> SIZE_BITS, key[-1] >> SIZE_BITS)
-        if waiting and (last or waiting[-1][0][-1] >> SIZE_BITS != key[0] >> SIZE_BITS):
+        last = np.searchsorted(key >> LOW_BITS, key[-1] >> LOW_BITS)
+        if waiting and (last or waiting[-1][0][-1] >> LOW_BITS != key[0] >> LOW_BITS):
             waiting.append((key[:last], item[:last]))
             yield _sets(*(np.concatenate(column) for column in zip(*waiting, strict=True)))
             waiting = []
@@ -356,7 +434,7 @@ def line_classes(docs: DataFrame, text_col: str = "text", edits: int = MAX_EDITS
     keys = docs.select(text_col).mapInArrow(
         partial(_segments, edits=edits, min_chars=min_chars), "key long, item long"
     )
-    dealt = keys.repartition(F.shiftright("key", SIZE_BITS)).sortWithinPartitions("key", "item")
+    dealt = keys.repartition(F.shiftright("key", LOW_BITS)).sortWithinPartitions("key", "item")
     met = stored(dealt.mapInArrow(_meetings, "key long, item long").distinct())
     wanted = stored(met.select("item").distinct())
     if wanted.count() <= BROADCAST_ROWS:
@@ -365,9 +443,12 @@ def line_classes(docs: DataFrame, text_col: str = "text", edits: int = MAX_EDITS
     texts = (
         docs.select(F.explode(lines).alias("value"))
         .where(long_enough(F.col("value")))
-        .withColumn("item", F.shiftright(F.xxhash64("value"), SIZE_BITS))
+        .withColumn("item", F.shiftright(F.xxhash64("value"), LOW_BITS))
         .join(wanted, "item", "left_semi")
-        .distinct()
+        # Dealt by item, as the rows that they join.
+        .groupBy("item")
+        .agg(F.collect_set("value").alias("values"))
+        .select("item", F.explode("values").alias("value"))
         .withColumn("name", F.unhex(F.md5("value")))
     )
     return classes(near_links(met, _NearLines(edits), texts))

@@ -7,8 +7,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
+from ledgerloom.llm import line_dedup
 from ledgerloom.llm.exact_dedup import exact_duplicates, frequent_digests
 from ledgerloom.llm.line_dedup import LinePairs, repeated_lines, within_edits, without_repeated_lines
 from ledgerloom.llm.links import classes, near_links
@@ -204,6 +206,28 @@ def test_long_lines_may_differ_by_more_edits(spark):
     assert got == expected
 
 
+def meetings(lines):
+    """How many rows the sets of lines that meet have."""
+    texts = pa.RecordBatch.from_arrays([pa.array(lines)], ["text"])
+    keys = pa.Table.from_batches(line_dedup._segments(iter([texts]), 2, 20)).sort_by([("key", "ascending"), ("item", "ascending")])
+    return sum(len(found) for found in line_dedup._meetings(iter(keys.combine_chunks().to_batches())))
+
+
+def test_long_lines_meet_only_where_more_than_a_phrase_agrees():
+    random.seed(10)
+
+    def noise(size):
+        return "".join(random.choices("abcdefghijklmnop", k=size))
+
+    lines = [noise(200) + "under these terms " + noise(200) for _ in range(40)]
+    assert meetings(lines) == 0
+    for line in lines:
+        for gap in (41, 60, 400):
+            near = "".join("#" if at % gap == gap - 1 else char for at, char in enumerate(line))
+            assert meetings([line, near]) > 0
+            assert meetings([line, near.replace("#", "")]) > 0
+
+
 def test_lines_of_documents_without_id_stay(spark):
     line = "the same long line in all of them"
     docs = spark.createDataFrame([(None, line), (None, line), (1, line)], "doc_id long, text string")
