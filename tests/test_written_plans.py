@@ -51,9 +51,12 @@ def test_a_close_moves_wide_rows_only_to_gather_actuals(spark, sf_dir, tmp_path,
     for name in (close.FORECAST_MASTER, close.UNIFIED):
         assert plans[name] and not any(_shuffles(plan) for plan in plans[name]), name
     (actuals,) = plans[close.ACTUALS]
+    # Whole rows are gathered once, by line, to find those in force. The other two shuffles
+    # move the greatest version of each line.
+    shuffles = _shuffles(actuals)
+    assert len(shuffles) == 3 and all(re.search(r"line_id|_latest_key", s) for s in shuffles)
     # Plans print the last step first: the seeds are looked up after the rows are gathered.
-    assert actuals.count("REBALANCE") == 1
-    assert actuals.index("BroadcastHashJoin") < actuals.index("REBALANCE")
+    assert actuals.index("BroadcastHashJoin") < actuals.index(shuffles[0])
 
 
 def test_streamed_actuals_are_made_where_their_lines_lie(spark, sf_dir, tmp_path, plans):
