@@ -31,6 +31,24 @@ def _shuffles(plan: str) -> list[str]:
     return re.findall(r"(?<!Broadcast)Exchange .*", plan)
 
 
+def _parts(plan: str) -> list[str]:
+    """The plans of the first union's parts, without what is broadcast to their joins."""
+    steps = [(re.search(r"[A-Z]", line).start(), line) for line in plan.splitlines()]
+    at = next(i for i, (_, line) in enumerate(steps) if re.search(r"[-:] Union", line))
+    parts: list[list[str]] = []
+    hidden = None
+    for depth, line in steps[at + 1 :]:
+        if depth <= steps[at][0]:
+            break
+        if depth == steps[at][0] + 3:
+            parts.append([])
+        if hidden is not None and depth > hidden:
+            continue
+        hidden = depth if "BroadcastExchange" in line else None
+        parts[-1].append(line)
+    return ["\n".join(part) for part in parts]
+
+
 @pytest.fixture
 def plans(monkeypatch) -> dict[str, list[str]]:
     """The plans of all versions written, by table."""
@@ -51,12 +69,14 @@ def test_a_close_moves_wide_rows_only_to_gather_actuals(spark, sf_dir, tmp_path,
     for name in (close.FORECAST_MASTER, close.UNIFIED):
         assert plans[name] and not any(_shuffles(plan) for plan in plans[name]), name
     (actuals,) = plans[close.ACTUALS]
-    # Whole rows are gathered once, by line, to find those in force. The other two shuffles
-    # move the greatest version of each line.
-    shuffles = _shuffles(actuals)
+    # Lines that arrived once are made into actuals where they were read: above their scan
+    # only small tables move.
+    once, others = _parts(actuals)
+    assert "BroadcastHashJoin" in once and not _shuffles(once)
+    # Whole rows of the other lines are gathered once, by line, to find those in force. The
+    # other two shuffles move the greatest version of each line.
+    shuffles = _shuffles(others)
     assert len(shuffles) == 3 and all(re.search(r"line_id|_latest_key", s) for s in shuffles)
-    # Plans print the last step first: the seeds are looked up after the rows are gathered.
-    assert actuals.index("BroadcastHashJoin") < actuals.index(shuffles[0])
 
 
 def test_streamed_actuals_are_made_where_their_lines_lie(spark, sf_dir, tmp_path, plans):
