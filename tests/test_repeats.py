@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import repeats
+from ledgerloom.plans.consolidate import summarize_financials
+from ledgerloom.schemas import SUMMARY_KEYS
 
 
 @pytest.mark.parametrize("words", [1, 1 << 19])
@@ -27,3 +29,14 @@ def test_lone_rows_are_not_moved(spark):
     table = spark.range(0, 4000, 1, 4).withColumn("part", F.spark_partition_id())
     once, others = repeats.split_repeated(table, "id")
     assert once.filter(F.col("part") == F.spark_partition_id()).count() == 4000 and others.isEmpty()
+
+
+def test_a_stored_table_has_the_same_summary(spark):
+    # Dimensions that repeat, are alone or NULL, with amounts that are NULL or end in a seventh place.
+    keys = [F.when(F.col("id") % 7 > i % 7, F.col("id") % 50).cast("string").alias(k) for i, k in enumerate(SUMMARY_KEYS)]
+    keys[1] = F.when(F.col("id") > 100, F.col("id")).cast("string").alias(SUMMARY_KEYS[1])
+    amount = F.when(F.col("id") % 5 > 0, F.col("id") * 0.1234567).alias("amount")
+    unified = spark.range(400).select(*keys, amount)
+    plain, stored = summarize_financials(unified), summarize_financials(unified, is_stored=True)
+    assert stored.schema == plain.schema and 300 < plain.count() < 400
+    assert stored.exceptAll(plain).isEmpty() and plain.exceptAll(stored).isEmpty()

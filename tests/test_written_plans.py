@@ -77,6 +77,9 @@ def test_a_close_moves_wide_rows_only_to_gather_actuals(spark, sf_dir, tmp_path,
     # other two shuffles move the greatest version of each line.
     shuffles = _shuffles(others)
     assert len(shuffles) == 3 and all(re.search(r"line_id|_latest_key", s) for s in shuffles)
+    # Unified rows alone with their dimensions are in the summary as they are.
+    alone, summed = _parts(plans[close.SUMMARY][0])
+    assert not _shuffles(alone) and len(_shuffles(summed)) == 1
 
 
 def test_streamed_actuals_are_made_where_their_lines_lie(spark, sf_dir, tmp_path, plans):
