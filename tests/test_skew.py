@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.lookups import lookup_frequent_first
 from ledgerloom.operators.versions import latest_versions
 from ledgerloom.plans import purchasing
 from ledgerloom.plans.actuals import build_actuals
@@ -88,6 +90,21 @@ def test_lines_of_a_blanket_po_are_spread_over_tasks(spark, sf_dir):
     assert sum(sizes) == 6000 and max(sizes) < 1500
 
 
+@pytest.mark.parametrize("frequent", [(), ("BLANKET",)])
+def test_only_lines_of_other_pos_move_to_their_headers(spark, frequent):
+    key = F.when(F.col("id") % 3 == 0, "BLANKET").when(F.col("id") % 3 == 1, F.concat(F.lit("P"), "id"))
+    lines = spark.range(0, 3000, 1, 4).select("id", key.alias("po"), F.spark_partition_id().alias("part"))
+    headers = spark.createDataFrame(
+        [("BLANKET", "A"), ("BLANKET", "B"), (None, "nobody"), *((f"P{i}", f"O{i}") for i in range(1, 3000, 6))],
+        "name string, owner string",
+    )
+    found = lookup_frequent_first(lines, headers, "po", "name", frequent)
+    plain = lines.join(headers, F.col("po") == F.col("name"), "left")
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+    stays = F.col("po").isNull() | F.col("po").isin(*frequent)
+    assert found.filter(stays & (F.col("part") != F.spark_partition_id())).isEmpty()
+
+
 def test_a_po_with_most_lines_gets_the_exact_description(spark, sf_dir):
     seeds = SourceSet(spark, sf_dir).seeds
     headers = spark.createDataFrame(
